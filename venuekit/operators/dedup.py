@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 from .cleaning import require_location
 
 
-def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per ``keys`` group: the row that sorts first by ``order`` (ascending, NULLs last)."""
+def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], descending: bool = False) -> DataFrame:
+    """One row per ``keys`` group: the row that sorts first by ``order`` (NULLs last).
+
+    Ascending by default; ``descending=True`` keeps the row with the largest ordering instead.
+    """
     rest = [c for c in df.columns if c not in order]
     sort_fields = []
     for i, c in enumerate(order):
-        sort_fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
-    best = F.min(F.struct(*sort_fields, F.struct(*rest).alias("_row"))).alias("_best")
+        flag = F.col(c).isNotNull() if descending else F.col(c).isNull()
+        sort_fields += [flag.alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
+    pick = F.max if descending else F.min
+    best = pick(F.struct(*sort_fields, F.struct(*rest).alias("_row"))).alias("_best")
     picked = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(best)
     out = picked.select(
         *[F.col(f"_best._v{i}").alias(c) for i, c in enumerate(order)],

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import clean_text, is_blank, number_or_null, whole_number_or_null
 from ..schemas import NOT_AVAILABLE
+from ..session import ship_package
 
 
 def cleaning_stats(cleaned: DataFrame) -> DataFrame:
@@ -102,12 +103,17 @@ def name_key(name_col):
     return _name_key(clean_text(name_col))
 
 
+def with_name_key(df: DataFrame) -> DataFrame:
+    ship_package(df.sparkSession)
+    return df.withColumn("name_key", name_key(F.col("restaurant_name")))
+
+
 def name_variant_groups(cleaned: DataFrame) -> DataFrame:
     """(name key, cleaned_address, zip) groups listed under two or more exact names."""
     per_name = (
         cleaned.groupBy("restaurant_name", "cleaned_address", "zip")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("name_key", name_key(F.col("restaurant_name")))
+        .transform(with_name_key)
     )
     return (
         per_name.groupBy("name_key", "cleaned_address", "zip")
@@ -194,3 +200,25 @@ def table_profile(store: DataFrame, order_by: str = "id") -> DataFrame:
     ).filter(F.col("value").isNotNull())
     total = store.agg(F.count(F.lit(1))).scalar()
     return cells.coalesce(1).orderBy("_pos").select(total.alias("total_rows"), "column_name", "value")
+
+
+def attribute_prevalence(options: DataFrame) -> DataFrame:
+    """Per (section_title, option_text): distinct pages offering it and distinct pages denying it."""
+    marks = options.select("section_title", "option_text", "negative", "page_id").distinct()
+    return marks.groupBy("section_title", "option_text").agg(
+        F.count_if(~F.col("negative")).alias("offered_pages"),
+        F.count_if(F.col("negative")).alias("not_offered_pages"),
+    )
+
+
+def rating_drift(store: DataFrame, current_ratings: DataFrame) -> DataFrame:
+    """Stored venues whose numeric star rating differs from their current place page's rating.
+
+    ``current_ratings`` holds (url, page_id, page_rating), one row per URL. A NULL on one side
+    counts as a difference, NULL on both does not.
+    """
+    stored = store.select("id", "google_maps_link", number_or_null(F.col("star_rating")).alias("stored_rating"))
+    joined = stored.join(current_ratings, F.col("google_maps_link") == F.col("url"))
+    return joined.filter(~F.col("stored_rating").eqNullSafe(F.col("page_rating"))).select(
+        "id", "stored_rating", "page_rating", "page_id"
+    )

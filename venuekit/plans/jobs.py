@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import address as addr
-from ..functions.text import clean_text, percent_encode
-from ..operators import cleaning, dedup, reconcile, reports
-from ..schemas import CLEANED_COLUMNS, MAPS_SEARCH_PREFIX, PLACEHOLDERS, STAGE_COLUMNS
+from ..functions.text import clean_text
+from ..operators import cleaning, dedup, enrich, extract, reconcile, reports
+from ..schemas import CLEANED_COLUMNS, SECTION_COLUMNS, STAGE_COLUMNS
 from ..session import new_run_dir
-from ..sources import stage, tables
+from ..sources import csv_stage, stage, store, tables
 from . import cleaning as clean_plan
+from . import load, pipeline
 
 
 # ---- address standardisation -------------------------------------------------------------
@@ -62,16 +63,8 @@ def clean_text_job(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("row_no", clean_text(F.col("restaurant_name")).alias("clean_name"))
 
 
-def lookup_url(df: DataFrame, search_prefix: str = MAPS_SEARCH_PREFIX) -> DataFrame:
-    """Add lookup_url: the map link when usable, else a search URL of name, raw address, city, state."""
-    link = F.col("google_maps_link")
-    usable = link.isNotNull() & (link != "") & (link != PLACEHOLDERS["google_maps_link"])
-    query = F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in ["restaurant_name", "address", "city", "state"]])
-    return df.withColumn("lookup_url", F.when(usable, link).otherwise(F.concat(F.lit(search_prefix), percent_encode(query))))
-
-
 def lookup_url_job(spark: SparkSession, folder: str) -> DataFrame:
-    return lookup_url(clean_listings_frame(spark, folder)).select("row_no", "lookup_url")
+    return enrich.with_lookup_url(clean_listings_frame(spark, folder)).select("row_no", "lookup_url")
 
 
 # ---- cleaning ------------------------------------------------------------------------------
@@ -227,3 +220,223 @@ def approx_rating_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_store_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.table_profile(tables.venue_store(spark, folder))
+
+
+# ---- archive and guide pages ---------------------------------------------------------------
+
+def _archive(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.parse_archive_pages(tables.archive_pages(spark, folder))
+
+
+def _cards(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.guide_card_rows(extract.parse_guide_pages(tables.guide_pages(spark, folder)))
+
+
+def archive_links_job(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.archive_links(_archive(spark, folder))
+
+
+def archive_cutoff_job(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.archive_cutoff(_archive(spark, folder))
+
+
+def discover_guide_urls_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the guide URL list for the extraction job; returns the list."""
+    urls = extract.discover_guide_urls(_archive(spark, folder))
+    target = os.path.join(new_run_dir(spark, "discover_guide_urls"), "guide_urls")
+    stage.write_version(urls, target)
+    return stage.read_current(spark, target)
+
+
+def listing_cards_job(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.listing_cards(_cards(spark, folder))
+
+
+def card_description_job(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.card_description(_cards(spark, folder))
+
+
+def card_links_job(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.card_links(_cards(spark, folder))
+
+
+def card_contacts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.card_contacts(_cards(spark, folder))
+
+
+def require_name_address_job(spark: SparkSession, folder: str) -> DataFrame:
+    cards = extract.listing_cards(_cards(spark, folder))
+    return cleaning.require_name_address(cards).select("page_id", "card_pos", "restaurant_name", "address")
+
+
+def guide_card_yield_job(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.guide_card_yield(extract.parse_guide_pages(tables.guide_pages(spark, folder)))
+
+
+def extract_listings_frame(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = extract.parse_guide_pages(tables.guide_pages(spark, folder))
+    return pipeline.extract_listings(parsed, tables.listing_rows(spark, folder))
+
+
+def extract_listings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Append first sightings of new cards to a raw listing stage; returns the appended rows."""
+    target = os.path.join(new_run_dir(spark, "extract_listings"), "raw_appended")
+    stage.write_version(extract_listings_frame(spark, folder), target)
+    return stage.read_current(spark, target)
+
+
+# ---- place pages ---------------------------------------------------------------------------
+
+def _places(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.parse_place_pages(tables.place_pages(spark, folder))
+
+
+def place_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.place_fields(_places(spark, folder)).select(
+        "page_id", "star_rating", "number_of_reviews", "restaurant_category", "price_range"
+    )
+
+
+def place_coordinates_job(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.place_fields(_places(spark, folder)).select("page_id", "latitude", "longitude")
+
+
+def place_sections_job(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.place_fields(_places(spark, folder)).select("page_id", *SECTION_COLUMNS)
+
+
+def place_not_offered_job(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.place_fields(_places(spark, folder)).select("page_id", "doesnt_offer")
+
+
+def place_options_job(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.place_options(_places(spark, folder))
+
+
+def first_match_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = _places(spark, folder)
+    return parsed.select("page_id", extract.first_match_text(parsed, ["place_title", "main_label"]).alias("place_name"))
+
+
+def latest_page_fetch_job(spark: SparkSession, folder: str) -> DataFrame:
+    guides = extract.latest_fetches(tables.guide_pages(spark, folder)).withColumn("source", F.lit("guide"))
+    places = extract.latest_fetches(tables.place_pages(spark, folder)).withColumn("source", F.lit("place"))
+    return guides.unionByName(places).select("source", "url", "page_id", "fetched_at", "fetch_count")
+
+
+def attribute_prevalence_job(spark: SparkSession, folder: str) -> DataFrame:
+    pages = tables.place_pages(spark, folder)
+    current = extract.latest_fetches(pages).select("page_id")
+    options = extract.place_options(extract.parse_place_pages(pages)).join(current, "page_id", "left_semi")
+    return reports.attribute_prevalence(options)
+
+
+def store_rating_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    pages = tables.place_pages(spark, folder)
+    current = extract.latest_fetches(pages).select("url", "page_id")
+    ratings = extract.place_fields(extract.parse_place_pages(pages)).select("page_id", F.col("star_rating").alias("page_rating"))
+    return reports.rating_drift(tables.venue_store(spark, folder), current.join(ratings, "page_id"))
+
+
+# ---- enrichment ----------------------------------------------------------------------------
+
+def enrich_listings_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.enrich_listings(clean_listings_frame(spark, folder), _places(spark, folder))
+
+
+def enrich_listings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the enriched stage (every cleaned row, 34 fields); returns the stage."""
+    target = os.path.join(new_run_dir(spark, "enrich_listings"), "enriched")
+    stage.write_version(enrich_listings_frame(spark, folder), target)
+    return stage.read_current(spark, target)
+
+
+def resume_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich the cleaned rows an earlier run did not finish and append them to the stage."""
+    target = os.path.join(new_run_dir(spark, "resume_enrichment"), "enriched_appended")
+    done = [tables.enriched_rows(spark, folder)]
+    rows = pipeline.resume_enrichment(clean_listings_frame(spark, folder), _places(spark, folder), done)
+    stage.write_version(rows, target)
+    return stage.read_current(spark, target)
+
+
+# ---- loading and the venue store -----------------------------------------------------------
+
+def _seeded_store(spark: SparkSession, folder: str, name: str) -> str:
+    """A store folder for this run, seeded with the stored venue table as its first version."""
+    root = os.path.join(new_run_dir(spark, name), "store")
+    store.seed_store(spark, root, tables.venue_store(spark, folder))
+    return root
+
+
+def require_name_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.require_name(tables.enriched_rows(spark, folder)).select("line_no", *STAGE_COLUMNS)
+
+
+def nullify_missing_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.nullify_missing(tables.enriched_rows(spark, folder), STAGE_COLUMNS).select("line_no", *STAGE_COLUMNS)
+
+
+def constraint_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write load rows that break the key to a quarantine table; returns them."""
+    rejects = load.constraint_check(load.scrubbed(tables.enriched_rows(spark, folder)))
+    target = os.path.join(new_run_dir(spark, "constraint_check"), "quarantine")
+    stage.write_version(rejects, target)
+    return stage.read_current(spark, target)
+
+
+def upsert_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    rows = cleaning.nullify_missing(tables.enriched_rows(spark, folder), STAGE_COLUMNS)
+    root = _seeded_store(spark, folder, "upsert_store")
+    return store.upsert(spark, root, load.upsert_batch(rows))
+
+
+def load_listings_job(spark: SparkSession, folder: str) -> DataFrame:
+    root = _seeded_store(spark, folder, "load_listings")
+    quarantine = os.path.join(os.path.dirname(root), "quarantine")
+    load.load_listings(spark, tables.enriched_rows(spark, folder), root, quarantine)
+    return store.read_store(spark, root)
+
+
+def create_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    root = _seeded_store(spark, folder, "create_store")
+    store.create_store(spark, root)
+    return store.read_store(spark, root)
+
+
+def snapshot_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    root = _seeded_store(spark, folder, "snapshot_store")
+    version = store.snapshot(spark, root)
+    return store.read_snapshot(spark, root, version)
+
+
+def store_export_csv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the store in the stage layout to CSV; returns the exported rows."""
+    rows = load.export_layout(tables.venue_store(spark, folder))
+    target = os.path.join(new_run_dir(spark, "store_export_csv"), "export")
+    csv_stage.write_csv(rows, target)
+    return rows
+
+
+def enrich_and_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich the cleaned stage, write the enriched stage and load it into the store."""
+    run = new_run_dir(spark, "enrich_and_load")
+    enriched_stage = os.path.join(run, "enriched")
+    stage.write_version(pipeline.to_stage_text(enrich_listings_frame(spark, folder), line_no="row_no"), enriched_stage)
+    root = os.path.join(run, "store")
+    store.seed_store(spark, root, tables.venue_store(spark, folder))
+    load.load_listings(spark, stage.read_current(spark, enriched_stage), root)
+    return store.read_store(spark, root)
+
+
+def refresh_venues_job(spark: SparkSession, folder: str) -> DataFrame:
+    run = new_run_dir(spark, "refresh_venues")
+    enriched = pipeline.refresh_venues(
+        _archive(spark, folder), tables.guide_pages(spark, folder), _places(spark, folder)
+    )
+    enriched_stage = os.path.join(run, "enriched")
+    stage.write_version(enriched, enriched_stage)
+    root = os.path.join(run, "store")
+    store.seed_store(spark, root, tables.venue_store(spark, folder))
+    load.load_listings(spark, stage.read_current(spark, enriched_stage), root)
+    return store.read_store(spark, root)

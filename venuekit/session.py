@@ -81,3 +81,27 @@ def spread(df):
     if df.rdd.getNumPartitions() < parallelism:
         return df.repartition(parallelism)
     return df
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``venuekit`` importable in Python workers (once per application).
+
+    Jobs with a Python step (HTML parsing, Unicode normalisation) call this; the package is
+    zipped into the shared work folder and added with ``addPyFile``, as for any cluster job.
+    """
+    import venuekit
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(venuekit.__file__))
+    target = os.path.join(work_dir(spark).removeprefix("file:"), "pyfiles", f"venuekit-{uuid.uuid4().hex[:8]}")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "venuekit")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
