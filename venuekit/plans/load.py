@@ -50,7 +50,9 @@ class LoadReport:
     rejected: int
 
 
-def load_listings(spark: SparkSession, enriched: DataFrame, store_root: str, quarantine_root: str | None = None) -> LoadReport:
+def load_listings(
+    spark: SparkSession, enriched: DataFrame, store_root: str, quarantine_root: str | None = None, tag: str | None = None
+) -> LoadReport:
     """Load the enriched stage into the store: scrub, reject, keep the latest line per key, merge.
 
     Creates the store if absent, counts rows dropped for having no name, writes rejected lines
@@ -67,7 +69,7 @@ def load_listings(spark: SparkSession, enriched: DataFrame, store_root: str, qua
     if batch.limit(1).count() == 0:
         return LoadReport(None, dropped, rejected)
     merged = store.merge(store.read_store(spark, store_root), batch)
-    version = store.publish(spark, store_root, merged)
+    version = store.publish(spark, store_root, merged, tag=tag)
     return LoadReport(version, dropped, rejected)
 
 

@@ -83,6 +83,29 @@ PLACE_FIELDS = [
 
 ENRICHED_COLUMNS = CLEANED_COLUMNS + PLACE_FIELDS
 
+CLEANED_SCHEMA = T.StructType(
+    [T.StructField(c, LINKS if c == "embedded_links" else T.LongType() if c == "row_no" else T.StringType()) for c in CLEANED_COLUMNS]
+)
+
+# Spark SQL types of the place fields attached by enrichment.
+PLACE_FIELD_TYPES = {
+    "star_rating": "double",
+    "number_of_reviews": "bigint",
+    "restaurant_category": "string",
+    "price_range": "string",
+    "latitude": "double",
+    "longitude": "double",
+    **{c: "array<string>" for c in SECTION_COLUMNS},
+    "doesnt_offer": "array<string>",
+}
+
+# Raw listing rows extracted from guide pages, with the page and card they came from.
+EXTRACTED_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in ["restaurant_name", "address", "restaurant_description", "phone", "website", "google_maps_link"]]
+    + [T.StructField("embedded_links", LINKS), T.StructField("venue_id", T.StringType()),
+       T.StructField("page_id", T.LongType()), T.StructField("card_pos", T.IntegerType())]
+)
+
 # The 34 text columns of the enriched stage file and of the venue store, in stage order.
 STAGE_COLUMNS = [
     "restaurant_name",

@@ -29,15 +29,33 @@ def version_path(stage: str, version: str) -> str:
     return os.path.join(stage, "versions", version)
 
 
+def _pointer(spark: SparkSession, stage: str) -> list[str]:
+    text = fs.read_text(spark, os.path.join(stage, POINTER))
+    return [] if text is None else text.split("\t")
+
+
 def current_version(spark: SparkSession, stage: str) -> str | None:
-    return fs.read_text(spark, os.path.join(stage, POINTER))
+    """The version readers should use, or None for a stage never written."""
+    parts = _pointer(spark, stage)
+    return parts[0] if parts else None
+
+
+def current_tag(spark: SparkSession, stage: str) -> str | None:
+    """The tag published with the current version (e.g. the last applied batch), if any."""
+    parts = _pointer(spark, stage)
+    return parts[1] if len(parts) > 1 else None
+
+
+def switch(spark: SparkSession, stage: str, version: str, tag: str | None = None) -> None:
+    """Atomically make ``version`` current, optionally with a tag."""
+    fs.write_text_atomic(spark, os.path.join(stage, POINTER), version if tag is None else f"{version}\t{tag}")
 
 
 def list_versions(spark: SparkSession, stage: str) -> list[str]:
     return fs.list_dirs(spark, os.path.join(stage, "versions"))
 
 
-def write_version(df: DataFrame, stage: str, partition_by=None) -> str:
+def write_version(df: DataFrame, stage: str, partition_by=None, tag: str | None = None) -> str:
     """Write ``df`` as a new version of ``stage`` and make it current; returns the version name."""
     spark = df.sparkSession
     version = new_version_name()
@@ -45,7 +63,7 @@ def write_version(df: DataFrame, stage: str, partition_by=None) -> str:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version_path(stage, version))
-    fs.write_text_atomic(spark, os.path.join(stage, POINTER), version)
+    switch(spark, stage, version, tag)
     return version
 
 

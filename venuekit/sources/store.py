@@ -90,7 +90,7 @@ def merge(store: DataFrame, batch: DataFrame, now=None) -> DataFrame:
     return out
 
 
-def publish(spark: SparkSession, root: str, new_store: DataFrame, check: bool = True) -> str:
+def publish(spark: SparkSession, root: str, new_store: DataFrame, check: bool = True, tag: str | None = None) -> str:
     """Write ``new_store`` as the next version and switch to it, after checking the key."""
     version = stage.new_version_name()
     path = stage.version_path(root, version)
@@ -99,7 +99,7 @@ def publish(spark: SparkSession, root: str, new_store: DataFrame, check: bool =
         written = spark.read.parquet(path)
         if key_violations(written).limit(1).count() > 0:
             raise ConstraintViolation(f"version {version} breaks the store key; not published")
-    fs.write_text_atomic(spark, os.path.join(root, stage.POINTER), version)
+    stage.switch(spark, root, version, tag)
     return version
 
 
