@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import address as addr
 from ..functions.text import clean_text
-from ..operators import cleaning, dedup, enrich, extract, reconcile, reports
+from ..operators import cleaning, dedup, enrich, extract, reconcile, reports, venues
 from ..schemas import CLEANED_COLUMNS, SECTION_COLUMNS, STAGE_COLUMNS
 from ..session import new_run_dir
 from ..sources import csv_stage, stage, store, tables
@@ -440,3 +440,13 @@ def refresh_venues_job(spark: SparkSession, folder: str) -> DataFrame:
     store.seed_store(spark, root, tables.venue_store(spark, folder))
     load.load_listings(spark, stage.read_current(spark, enriched_stage), root)
     return store.read_store(spark, root)
+
+
+# ---- venue analytics -----------------------------------------------------------------------
+
+def venue_sighting_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    return venues.sighting_clusters(_cleaned_input(spark, folder))
+
+
+def impute_category_job(spark: SparkSession, folder: str) -> DataFrame:
+    return venues.impute_category(tables.venue_store(spark, folder))
