@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.text import clean_text, is_blank, number_or_null, whole_number_or_null
 from ..schemas import NOT_AVAILABLE
@@ -93,7 +94,7 @@ def distinct_venues_by_state(cleaned: DataFrame, rsd: float = 0.005, exact_below
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _name_key(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).casefold())
 
