@@ -42,18 +42,21 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Read from ``spark.checkpoint.dir``; a local session without it gets a new private folder,
-    a cluster session without it is an error because executors cannot share a local folder.
+    Read from the session (``spark.checkpoint.dir`` or a folder set on the context); a local
+    session without one gets a new private folder, a cluster session without one is an error
+    because executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        if not _is_local(spark):
+    current = sc.getCheckpointDir()
+    if current is None:
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif _is_local(spark):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="venuekit-ckpt-"))
+        else:
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        current = tempfile.mkdtemp(prefix="venuekit-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(current)
+        current = sc.getCheckpointDir()
     return current.removeprefix("file:")
 
 
