@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import STATE_CODES
+from ..session import spread
 from .text import DIGIT, WORD, WS, empty_to_null, strip_ws
 
 ZIP = rf"{DIGIT}{{5}}(?:-{DIGIT}{{4}})?"
@@ -33,24 +34,51 @@ UNIT_NUMBER = rf"(?iu)(?:(?<!{WORD})(?:floor|fl|ste|suite)|(?<={WORD})#){WS}*({D
 
 ANY_STATE = rf"(?iu)(?<!{WORD})(?:{'|'.join(name for name, _ in STATE_CODES)})(?!{WORD})"
 
+# Names that can still match once every earlier name in the order has been replaced. 'West
+# Virginia' never can: its 'Virginia' is replaced first. No other name contains another as whole
+# words or overlaps one, so one left-to-right pass over these names replaces exactly what the
+# ordered sequence of replacements does.
+_SINGLE_PASS_NAMES = [name for name, _ in STATE_CODES if name != "West Virginia"]
+SINGLE_PASS = rf"(?iu)(?<!{WORD})({'|'.join(_SINGLE_PASS_NAMES)})(?!{WORD})"
+
 
 def state_pattern(name: str) -> str:
     """Whole-word, case-insensitive match of a state name."""
     return rf"(?iu)(?<!{WORD}){name}(?!{WORD})"
 
 
+def _ordered_replacements(address: Column) -> Column:
+    out = address
+    for name, code in STATE_CODES:
+        out = F.regexp_replace(out, state_pattern(name), code)
+    return out
+
+
+def _single_pass_replacement(address: Column):
+    """(replaced text, every match found in the code table) from one split and one extraction."""
+    codes = F.create_map(*[x for name, code in STATE_CODES for x in (F.lit(name.lower()), F.lit(code))])
+    found = F.regexp_extract_all(address, F.lit(SINGLE_PASS), 1)
+    mapped = F.transform(found, lambda m: F.try_element_at(codes, F.lower(m)))
+    between = F.split(address, SINGLE_PASS, -1)
+    pieces = F.zip_with(between, F.concat(mapped, F.array(F.lit(""))), lambda text, code: F.concat(text, F.coalesce(code, F.lit(""))))
+    return F.array_join(pieces, ""), ~F.exists(mapped, lambda c: c.isNull())
+
+
 def abbreviate_states(address: Column, states: str = "all") -> Column:
     """Replace state names by their codes, one name after another in the fixed order.
 
     ``states='all'`` rewrites every whole-word occurrence, streets and cities included
     ('Washington St' becomes 'WA St'); ``states='tail'`` only rewrites names in the last comma
     part, where the state is written, and tries longer names first so 'West Virginia' is kept whole.
+
+    Most addresses hold no state name and pay for one search. The others are rewritten in one
+    pass; a match whose lower-case form is not in the code table (a Unicode case variant) takes
+    the ordered sequence of 51 replacements instead.
     """
     if states == "all":
-        out = address
-        for name, code in STATE_CODES:
-            out = F.regexp_replace(out, state_pattern(name), code)
-        return F.when(address.rlike(ANY_STATE), out).otherwise(address)
+        fast, complete = _single_pass_replacement(address)
+        rewritten = F.when(complete, fast).otherwise(_ordered_replacements(address))
+        return F.when(address.rlike(ANY_STATE), rewritten).otherwise(address)
     if states != "tail":
         raise ValueError("states must be 'all' or 'tail'")
     head = F.regexp_extract(address, r"(?s)\A(.*,)[^,]*\z", 1)
@@ -124,7 +152,7 @@ def parse_address(df: DataFrame, address: str = "address", states: str = "all",
     NULL, empty or comma-only addresses give four NULLs; any empty result is NULL. With
     ``keep=True`` the intermediate columns (address_abbr, tokens, dc_city, rest, street) stay.
     """
-    staged = df.withColumn("address_abbr", abbreviate_states(F.col(address), states))
+    staged = spread(df).withColumn("address_abbr", abbreviate_states(F.col(address), states))
     staged = staged.withColumn("tokens", address_tokens(F.col("address_abbr")))
     staged = with_city_street(with_state_zip(staged))
     out = (

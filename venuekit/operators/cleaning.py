@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.address import parse_address
 from ..functions.text import is_blank
 from ..schemas import NOT_AVAILABLE, PLACEHOLDERS
-from ..session import spread
 
 
 def placeholders_to_null(df: DataFrame, fields=None) -> DataFrame:
@@ -71,4 +70,4 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 def parsed_listings(listings: DataFrame, states: str = "all") -> DataFrame:
     """Raw listings with placeholders as NULL and the four parsed address columns."""
-    return parse_address(spread(placeholders_to_null(listings)), "address", states)
+    return parse_address(placeholders_to_null(listings), "address", states)

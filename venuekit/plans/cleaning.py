@@ -8,11 +8,26 @@ from pyspark.sql import functions as F
 from ..operators.cleaning import parsed_listings, require_location, require_zip
 from ..operators.dedup import dedup_cascade, dedup_name_address, dedup_name_city, dedup_name_zip, fill_missing_city
 from ..schemas import CLEANED_COLUMNS
+from ..session import checkpoint_dir
+
+
+def parsed_with_zip(listings: DataFrame, states: str = "all", materialize: bool = True) -> DataFrame:
+    """Raw listings parsed, rows without zip dropped.
+
+    The parse is the costly step and its output feeds two branches (the per-zip city statistics
+    and the rows themselves), so it is written once to the session's checkpoint folder and both
+    branches read it back instead of parsing twice.
+    """
+    parsed = require_zip(parsed_listings(listings, states)).select(*CLEANED_COLUMNS)
+    if materialize:
+        checkpoint_dir(parsed.sparkSession)
+        parsed = parsed.checkpoint(eager=True)
+    return parsed
 
 
 def cleaned_input(listings: DataFrame, states: str = "all") -> DataFrame:
     """Raw listings parsed, rows without zip dropped and cities filled: the input of the dedup passes."""
-    return fill_missing_city(require_zip(parsed_listings(listings, states))).select(*CLEANED_COLUMNS)
+    return fill_missing_city(parsed_with_zip(listings, states))
 
 
 def clean_listings(listings: DataFrame, states: str = "all", fill_cities: bool = True, require_zip_code: bool = True) -> DataFrame:
@@ -21,12 +36,13 @@ def clean_listings(listings: DataFrame, states: str = "all", fill_cities: bool =
     The result does not depend on input order or partitioning: every "first row" choice is
     decided by an explicit ordering that ends in the unique row_no.
     """
-    parsed = parsed_listings(listings, states)
     if require_zip_code:
-        parsed = require_zip(parsed)
+        parsed = parsed_with_zip(listings, states)
+    else:
+        parsed = parsed_listings(listings, states).select(*CLEANED_COLUMNS)
     if fill_cities:
         parsed = fill_missing_city(parsed)
-    return dedup_cascade(parsed.select(*CLEANED_COLUMNS))
+    return dedup_cascade(parsed)
 
 
 def cleaning_step_counts(listings: DataFrame, states: str = "all") -> DataFrame:
@@ -34,8 +50,7 @@ def cleaning_step_counts(listings: DataFrame, states: str = "all") -> DataFrame:
 
     All counts come from one plan; the steps share their scans and shuffles through exchange reuse.
     """
-    parsed = parsed_listings(listings, states)
-    has_zip = require_zip(parsed).select(*CLEANED_COLUMNS)
+    has_zip = parsed_with_zip(listings, states)
     filled = fill_missing_city(has_zip)
     w1 = dedup_name_address(filled)
     w2 = dedup_name_city(w1)

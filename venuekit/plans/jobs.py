@@ -70,14 +70,20 @@ def lookup_url_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---- cleaning ------------------------------------------------------------------------------
 
 def clean_listings_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned listing stage as a lazy plan over listing_rows (nothing written)."""
-    return clean_plan.clean_listings(tables.listing_rows(spark, folder)).select(*CLEANED_COLUMNS)
+    """The cleaned listing stage computed from listing_rows, materialised once in the checkpoint folder.
+
+    Reports read the cleaned stage in several branches (estimates and exact recounts, stage
+    figures); reading one materialised copy keeps them from recomputing the cleaning plan.
+    """
+    cleaned = clean_plan.clean_listings(tables.listing_rows(spark, folder)).select(*CLEANED_COLUMNS)
+    return cleaned.checkpoint(eager=True)
 
 
 def clean_listings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the cleaning job and overwrite the cleaned listing stage; returns the stage."""
     target = os.path.join(new_run_dir(spark, "clean_listings"), "cleaned")
-    stage.write_version(clean_listings_frame(spark, folder), target)
+    cleaned = clean_plan.clean_listings(tables.listing_rows(spark, folder)).select(*CLEANED_COLUMNS)
+    stage.write_version(cleaned, target)
     return stage.read_current(spark, target)
 
 
