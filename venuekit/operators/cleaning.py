@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.address import parse_address
-from ..functions.text import is_blank
+from ..functions.text import WS_RE2, is_blank
 from ..schemas import NOT_AVAILABLE, PLACEHOLDERS
 
 
@@ -71,3 +71,27 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 def parsed_listings(listings: DataFrame, states: str = "all") -> DataFrame:
     """Raw listings with placeholders as NULL and the four parsed address columns."""
     return parse_address(placeholders_to_null(listings), "address", states)
+
+
+_RAW_TEXT = ["restaurant_name", "restaurant_description", "address", "phone", "website", "google_maps_link", "venue_id"]
+
+# Reference SQL: the placeholder of each field in place of NULL or empty values.
+FILL_DEFAULTS_SQL = "SELECT row_no, " + ", ".join(
+    f"CASE WHEN {c} IS NULL OR {c} = '' THEN '{PLACEHOLDERS[c]}' ELSE {c} END AS {c}" for c in _RAW_TEXT
+) + " FROM listing_rows"
+
+
+def _stage_columns():
+    from ..schemas import STAGE_COLUMNS
+
+    return STAGE_COLUMNS
+
+
+# Reference SQL: enriched lines that have a name, unchanged.
+REQUIRE_NAME_SQL = "SELECT line_no, " + ", ".join(_stage_columns()) + " FROM enriched_rows WHERE restaurant_name IS NOT NULL"
+
+# Reference SQL: blank and 'Not available' cells of the enriched stage as NULL.
+NULLIFY_MISSING_SQL = "SELECT line_no, " + ", ".join(
+    f"CASE WHEN regexp_full_match({c}, '{WS_RE2}*') OR {c} = '{NOT_AVAILABLE}' THEN NULL ELSE {c} END AS {c}"
+    for c in _stage_columns()
+) + " FROM enriched_rows"

@@ -49,6 +49,15 @@ def new_listings(listings: DataFrame, order: str = "row_no") -> DataFrame:
     return first_per_group(listings, ["restaurant_name", "address"], [order])
 
 
+# Reference SQL: the first sighting (smallest row_no) of every exact (name, address), NULL equal to NULL.
+NEW_LISTINGS_SQL = """
+SELECT restaurant_name, address, restaurant_description, phone, website, google_maps_link,
+       embedded_links, venue_id, row_no
+FROM listing_rows
+QUALIFY row_number() OVER (PARTITION BY restaurant_name, address ORDER BY row_no) = 1
+"""
+
+
 def missing_names(cleaned: DataFrame, enriched: DataFrame) -> DataFrame:
     """Distinct cleaned names that equal no non-NULL enriched name (EXCEPT DISTINCT on the name)."""
     names = cleaned.select("restaurant_name").distinct()

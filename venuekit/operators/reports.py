@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import clean_text, is_blank, number_or_null, whole_number_or_null
+from ..functions.text import WS_RE2, clean_text, is_blank, number_or_null, whole_number_or_null
 from ..schemas import NOT_AVAILABLE
 from ..session import ship_package
 
@@ -135,6 +135,25 @@ def category_rating_summary(store: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL: venues, rated venues, mean rating and whole-number reviews per category.
+CATEGORY_RATING_SUMMARY_SQL = f"""
+WITH t AS (
+  SELECT restaurant_category,
+         regexp_replace(star_rating, '^{WS_RE2}+|{WS_RE2}+$', '', 'g') AS r_text,
+         regexp_replace(number_of_reviews, '^{WS_RE2}+|{WS_RE2}+$', '', 'g') AS n_text
+  FROM venue_store
+), v AS (
+  SELECT restaurant_category,
+         CASE WHEN regexp_full_match(r_text, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(r_text AS DOUBLE) END AS r,
+         CASE WHEN regexp_full_match(n_text, '-?[0-9]+') THEN TRY_CAST(n_text AS BIGINT) END AS n
+  FROM t
+)
+SELECT restaurant_category, count(*) AS venues, count(r) AS rated, avg(r) AS avg_rating,
+       coalesce(sum(n), 0)::BIGINT AS total_reviews
+FROM v GROUP BY restaurant_category
+"""
+
+
 def rating_quantiles(store: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile rating per category (a bounded-size sketch per group)."""
     rated = store.select("restaurant_category", number_or_null(F.col("star_rating")).alias("r")).filter(F.col("r").isNotNull())
@@ -187,8 +206,9 @@ def table_profile(store: DataFrame, order_by: str = "id") -> DataFrame:
     def as_text(name, dtype):
         c = F.col(name)
         if dtype == "timestamp":
-            whole = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-            frac = F.date_format(c, "SSSSSS")
+            utc = F.to_utc_timestamp(c, F.current_timezone())
+            whole = F.date_format(utc, "yyyy-MM-dd HH:mm:ss")
+            frac = F.date_format(utc, "SSSSSS")
             return F.when(frac == "000000", whole).otherwise(F.concat(whole, F.lit("."), frac))
         return c.cast("string")
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import WS_RE2
 from ..operators.cleaning import nullify_missing, require_name
 from ..operators.dedup import first_per_group
 from ..schemas import NOT_AVAILABLE, PLACEHOLDERS, SECTION_COLUMNS, STAGE_COLUMNS, STORE_KEY
@@ -37,6 +38,22 @@ def constraint_check(scrubbed_rows: DataFrame, order: str = "line_no") -> DataFr
     return nulls.unionByName(superseded)
 
 
+# Reference SQL: lines that break the store key after scrubbing, with the reason.
+CONSTRAINT_CHECK_SQL = """
+WITH s AS (
+  SELECT line_no,
+         CASE WHEN regexp_full_match(restaurant_name, '{ws}*') OR restaurant_name = 'Not available' THEN NULL ELSE restaurant_name END AS n,
+         CASE WHEN regexp_full_match(cleaned_address, '{ws}*') OR cleaned_address = 'Not available' THEN NULL ELSE cleaned_address END AS a
+  FROM enriched_rows WHERE restaurant_name IS NOT NULL
+), k AS (
+  SELECT line_no, n, a, max(line_no) OVER (PARTITION BY n, a) AS latest FROM s WHERE n IS NOT NULL AND a IS NOT NULL
+)
+SELECT line_no, 'null_key' AS reason FROM s WHERE n IS NULL OR a IS NULL
+UNION ALL
+SELECT line_no, 'superseded' AS reason FROM k WHERE line_no < latest
+""".format(ws=WS_RE2)
+
+
 def upsert_batch(scrubbed_rows: DataFrame, order: str = "line_no") -> DataFrame:
     """One row per key (NULL keys dropped): the row with the largest ``order``."""
     keyed = scrubbed_rows.filter(F.col("restaurant_name").isNotNull() & F.col("cleaned_address").isNotNull())
