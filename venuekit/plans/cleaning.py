@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from ..operators.cleaning import parsed_listings, require_location, require_zip
 from ..operators.dedup import dedup_cascade, dedup_name_address, dedup_name_city, dedup_name_zip, fill_missing_city
 from ..schemas import CLEANED_COLUMNS
-from ..session import checkpoint_dir
+from ..session import materialize as write_and_read
 
 
 def parsed_with_zip(listings: DataFrame, states: str = "all", materialize: bool = True) -> DataFrame:
     """Raw listings parsed, rows without zip dropped.
 
     The parse is the costly step and its output feeds two branches (the per-zip city statistics
-    and the rows themselves), so it is written once to the session's checkpoint folder and both
-    branches read it back instead of parsing twice.
+    and the rows themselves), so it is written once to the shared work folder and both branches
+    read it back (each reading only its columns) instead of parsing twice.
     """
     parsed = require_zip(parsed_listings(listings, states)).select(*CLEANED_COLUMNS)
     if materialize:
-        checkpoint_dir(parsed.sparkSession)
-        parsed = parsed.checkpoint(eager=True)
+        parsed = write_and_read(parsed, "parsed_listings")
     return parsed
 
 

@@ -16,7 +16,7 @@ from ..functions import address as addr
 from ..functions.text import clean_text
 from ..operators import cleaning, dedup, enrich, extract, reconcile, reports, venues
 from ..schemas import CLEANED_COLUMNS, SECTION_COLUMNS, STAGE_COLUMNS
-from ..session import new_run_dir
+from ..session import materialize, new_run_dir
 from ..sources import csv_stage, stage, store, tables
 from . import cleaning as clean_plan
 from . import load, pipeline
@@ -76,7 +76,7 @@ def clean_listings_frame(spark: SparkSession, folder: str) -> DataFrame:
     figures); reading one materialised copy keeps them from recomputing the cleaning plan.
     """
     cleaned = clean_plan.clean_listings(tables.listing_rows(spark, folder)).select(*CLEANED_COLUMNS)
-    return cleaned.checkpoint(eager=True)
+    return materialize(cleaned, "cleaned_listings")
 
 
 def clean_listings_job(spark: SparkSession, folder: str) -> DataFrame:

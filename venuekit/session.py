@@ -108,3 +108,15 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "venuekit")
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet in a fresh folder of the shared work area and read it back.
+
+    Used where one costly intermediate feeds several branches: the lineage is cut like a
+    checkpoint, and unlike an RDD checkpoint each branch still reads only the columns it needs.
+    """
+    spark = df.sparkSession
+    path = os.path.join(new_run_dir(spark, label), "data")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
