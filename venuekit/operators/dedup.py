@@ -80,21 +80,53 @@ def ambiguous_zip_groups(parsed: DataFrame) -> DataFrame:
     )
 
 
+# The columns the passes look at; the rest of a row only comes back for the survivors.
+DEDUP_COLUMNS = ["restaurant_name", "cleaned_address", "city", "zip", "row_no"]
+
+
+def _pass_name_address(df: DataFrame) -> DataFrame:
+    return first_per_group(df, ["restaurant_name", "cleaned_address"], ["city", "zip", "row_no"])
+
+
+def _pass_name_city(df: DataFrame) -> DataFrame:
+    return first_per_group(df, ["restaurant_name", "city"], ["cleaned_address", "city", "zip", "row_no"])
+
+
+def _pass_name_zip(df: DataFrame) -> DataFrame:
+    return first_per_group(df, ["restaurant_name", "zip"], ["city", "cleaned_address", "zip", "row_no"])
+
+
+# The three passes of the cleaning job, in order.
+PASSES = [_pass_name_address, _pass_name_city, _pass_name_zip]
+
+
+def surviving_rows(df: DataFrame, passes) -> DataFrame:
+    """Rows of ``df`` that survive ``passes`` run in order over the dedup columns only.
+
+    The passes shuffle five narrow columns instead of whole rows (descriptions, link lists);
+    survivors are matched back to their full rows once, by the unique row_no.
+    """
+    narrow = df.select(*DEDUP_COLUMNS)
+    for step in passes:
+        narrow = step(narrow)
+    return df.join(narrow.select("row_no"), "row_no", "left_semi").select(*df.columns)
+
+
 def dedup_name_address(df: DataFrame) -> DataFrame:
     """First pass: one row per (restaurant_name, cleaned_address), first by city, zip, row_no."""
-    return first_per_group(df, ["restaurant_name", "cleaned_address"], ["city", "zip", "row_no"])
+    return surviving_rows(df, [_pass_name_address])
 
 
 def dedup_name_city(df: DataFrame) -> DataFrame:
     """Second pass: one row per (restaurant_name, city), first by cleaned_address, city, zip, row_no."""
-    return first_per_group(df, ["restaurant_name", "city"], ["cleaned_address", "city", "zip", "row_no"])
+    return surviving_rows(df, [_pass_name_city])
 
 
 def dedup_name_zip(df: DataFrame) -> DataFrame:
     """Third pass: one row per (restaurant_name, zip), first by city, cleaned_address, zip, row_no."""
-    return first_per_group(df, ["restaurant_name", "zip"], ["city", "cleaned_address", "zip", "row_no"])
+    return surviving_rows(df, [_pass_name_zip])
 
 
 def dedup_cascade(df: DataFrame) -> DataFrame:
     """The three passes in order (sequential, not a closure), then drop rows without city and zip."""
-    return require_location(dedup_name_zip(dedup_name_city(dedup_name_address(df))))
+    return surviving_rows(df, [_pass_name_address, _pass_name_city, _pass_name_zip, require_location])

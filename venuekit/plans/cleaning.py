@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import parsed_listings, require_location, require_zip
-from ..operators.dedup import dedup_cascade, dedup_name_address, dedup_name_city, dedup_name_zip, fill_missing_city
+from ..operators.dedup import DEDUP_COLUMNS, PASSES, dedup_cascade, fill_missing_city
 from ..schemas import CLEANED_COLUMNS
 from ..session import materialize as write_and_read
 
@@ -51,9 +51,10 @@ def cleaning_step_counts(listings: DataFrame, states: str = "all") -> DataFrame:
     """
     has_zip = parsed_with_zip(listings, states)
     filled = fill_missing_city(has_zip)
-    w1 = dedup_name_address(filled)
-    w2 = dedup_name_city(w1)
-    w3 = dedup_name_zip(w2)
+    narrow = filled.select(*DEDUP_COLUMNS)
+    w1 = PASSES[0](narrow)
+    w2 = PASSES[1](w1)
+    w3 = PASSES[2](w2)
     located = require_location(w3)
     steps = [
         ("input", listings), ("has_zip", has_zip), ("city_filled", filled), ("name_address", w1),

@@ -100,11 +100,11 @@ def dedup_name_address_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_name_city_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.dedup_name_city(dedup.dedup_name_address(_cleaned_input(spark, folder)))
+    return dedup.surviving_rows(_cleaned_input(spark, folder), dedup.PASSES[:2])
 
 
 def dedup_name_zip_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup.dedup_name_zip(dedup.dedup_name_city(dedup.dedup_name_address(_cleaned_input(spark, folder))))
+    return dedup.surviving_rows(_cleaned_input(spark, folder), dedup.PASSES)
 
 
 def dedup_cascade_job(spark: SparkSession, folder: str) -> DataFrame:
