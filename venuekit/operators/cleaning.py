@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.address import parse_address
 from ..functions.text import WS_RE2, is_blank
-from ..schemas import NOT_AVAILABLE, PLACEHOLDERS
+from ..schemas import NOT_AVAILABLE, PLACEHOLDERS, STAGE_COLUMNS
 
 
 def placeholders_to_null(df: DataFrame, fields=None) -> DataFrame:
@@ -81,17 +81,11 @@ FILL_DEFAULTS_SQL = "SELECT row_no, " + ", ".join(
 ) + " FROM listing_rows"
 
 
-def _stage_columns():
-    from ..schemas import STAGE_COLUMNS
-
-    return STAGE_COLUMNS
-
-
 # Reference SQL: enriched lines that have a name, unchanged.
-REQUIRE_NAME_SQL = "SELECT line_no, " + ", ".join(_stage_columns()) + " FROM enriched_rows WHERE restaurant_name IS NOT NULL"
+REQUIRE_NAME_SQL = "SELECT line_no, " + ", ".join(STAGE_COLUMNS) + " FROM enriched_rows WHERE restaurant_name IS NOT NULL"
 
 # Reference SQL: blank and 'Not available' cells of the enriched stage as NULL.
 NULLIFY_MISSING_SQL = "SELECT line_no, " + ", ".join(
     f"CASE WHEN regexp_full_match({c}, '{WS_RE2}*') OR {c} = '{NOT_AVAILABLE}' THEN NULL ELSE {c} END AS {c}"
-    for c in _stage_columns()
+    for c in STAGE_COLUMNS
 ) + " FROM enriched_rows"

@@ -9,10 +9,14 @@ from ..session import checkpoint_dir
 
 
 def _memberships(rows: DataFrame) -> DataFrame:
-    """(row_no, hub) pairs: a hub is a name together with one shared attribute value."""
+    """(row_no, hub) pairs: a hub is a name together with one shared attribute value.
+
+    A NULL name or value links nothing (NULL never equals NULL here).
+    """
+    named = F.col("restaurant_name").isNotNull()
     hubs = F.array(
         *[
-            F.when(F.col(c).isNotNull(), F.struct(F.col("restaurant_name").alias("n"), F.lit(kind).alias("k"), F.col(c).alias("v")))
+            F.when(named & F.col(c).isNotNull(), F.struct(F.col("restaurant_name").alias("n"), F.lit(kind).alias("k"), F.col(c).alias("v")))
             for kind, c in (("a", "cleaned_address"), ("c", "city"), ("z", "zip"))
         ]
     )

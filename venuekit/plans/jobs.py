@@ -293,8 +293,8 @@ def extract_listings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- place pages ---------------------------------------------------------------------------
 
-def _places(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.parse_place_pages(tables.place_pages(spark, folder))
+def _places(spark: SparkSession, folder: str, distinct: bool = True) -> DataFrame:
+    return extract.parse_place_pages(tables.place_pages(spark, folder), distinct)
 
 
 def place_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,7 +333,7 @@ def latest_page_fetch_job(spark: SparkSession, folder: str) -> DataFrame:
 def attribute_prevalence_job(spark: SparkSession, folder: str) -> DataFrame:
     pages = tables.place_pages(spark, folder)
     current = extract.latest_fetches(pages).select("page_id")
-    options = extract.place_options(extract.parse_place_pages(pages)).join(current, "page_id", "left_semi")
+    options = extract.place_options(extract.parse_place_pages(pages, distinct=False)).join(current, "page_id", "left_semi")
     return reports.attribute_prevalence(options)
 
 
@@ -347,7 +347,7 @@ def store_rating_drift_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---- enrichment ----------------------------------------------------------------------------
 
 def enrich_listings_frame(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.enrich_listings(clean_listings_frame(spark, folder), _places(spark, folder))
+    return enrich.enrich_listings(clean_listings_frame(spark, folder), _places(spark, folder, distinct=False))
 
 
 def enrich_listings_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,7 +361,7 @@ def resume_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich the cleaned rows an earlier run did not finish and append them to the stage."""
     target = os.path.join(new_run_dir(spark, "resume_enrichment"), "enriched_appended")
     done = [tables.enriched_rows(spark, folder)]
-    rows = pipeline.resume_enrichment(clean_listings_frame(spark, folder), _places(spark, folder), done)
+    rows = pipeline.resume_enrichment(clean_listings_frame(spark, folder), _places(spark, folder, distinct=False), done)
     stage.write_version(rows, target)
     return stage.read_current(spark, target)
 
@@ -438,7 +438,7 @@ def enrich_and_load_job(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_venues_job(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "refresh_venues")
     enriched = pipeline.refresh_venues(
-        _archive(spark, folder), tables.guide_pages(spark, folder), _places(spark, folder)
+        _archive(spark, folder), tables.guide_pages(spark, folder), _places(spark, folder, distinct=False)
     )
     enriched_stage = os.path.join(run, "enriched")
     stage.write_version(enriched, enriched_stage)

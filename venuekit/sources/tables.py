@@ -7,19 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Every input table of the venue pipeline, with the columns a job may read from it.
-TABLES = {
-    "archive_pages": ["page_id", "url", "html", "fetched_at"],
-    "guide_pages": ["page_id", "url", "final_url", "html", "fetched_at"],
-    "place_pages": ["page_id", "url", "final_url", "html", "fetched_at"],
-    "listing_rows": [
-        "row_no", "restaurant_name", "address", "restaurant_description", "phone", "website",
-        "google_maps_link", "embedded_links", "venue_id", "guide_url", "card_pos", "scraped_at",
-    ],
-    "enriched_rows": None,
-    "venue_store": None,
-}
-
 
 def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")

@@ -198,7 +198,7 @@ class PlaceEnrichment:
         applied = stage.current_tag(spark, self.enriched)
         if applied is not None and int(applied) >= batch_id:
             return
-        fetched = latest_per_key(place_fields(parse_place_pages(batch)), "url").select(
+        fetched = latest_per_key(place_fields(parse_place_pages(batch, distinct=False)), "url").select(
             F.col("url").alias("_url"), F.col("fetched_at").alias("_f_at"), F.col("page_id").alias("_f_id"),
             *[F.col(c).alias("_p_" + c) for c in PLACE_FIELDS],
         )
