@@ -124,3 +124,44 @@ def test_store_stream_equals_one_load(spark, sf001, scratch):
     assert out.join(kept, ["restaurant_name", "cleaned_address"]).filter(
         (out["id"] != kept["id"]) | (out["created_at"] != kept["created_at"])
     ).count() == 0
+
+
+def _split_by_time(df, parts, folder):
+    """Arrival files by fetch time: rank fetches by (fetched_at, page_id) and cut into ranges."""
+    ranked = df.withColumn("_t", F.unix_micros("fetched_at") * 1000 + F.pmod("page_id", F.lit(1000)))
+    return [p for p in _split_by(ranked, "_t", parts, folder)]
+
+
+def test_guide_stream_equals_batch(spark, sf001, scratch):
+    from venuekit.operators.extract import parse_guide_pages
+    from venuekit.plans.pipeline import extract_listings
+    from venuekit.streaming.pipelines import extract_guides
+
+    pages = spark.read.parquet(f"{sf001}/guide_pages.parquet")
+    known = spark.read.parquet(f"{sf001}/listing_rows.parquet")
+    paths = _split_by_time(pages, 3, os.path.join(scratch, "parts"))
+    landing = os.path.join(scratch, "landing")
+    _feed(paths, landing, 3)
+    schema = pages.withColumn("_t", F.lit(0).cast("long")).schema
+    out = extract_guides(spark, folder_stream(spark, landing, schema, 1), known, os.path.join(scratch, "job"))
+    batch = extract_listings(parse_guide_pages(pages), known)
+    cols = ["page_id", "card_pos", "restaurant_name", "address", "phone", "website", "venue_id"]
+    assert sorted(tuple(r) for r in out.select(*cols).collect()) == sorted(tuple(r) for r in batch.select(*cols).collect())
+
+
+def test_place_stream_equals_batch(spark, sf001, scratch):
+    from venuekit.operators.enrich import enrich_listings
+    from venuekit.operators.extract import parse_place_pages
+    from venuekit.plans.cleaning import clean_listings
+    from venuekit.streaming.pipelines import enrich_stream
+
+    pages = spark.read.parquet(f"{sf001}/place_pages.parquet")
+    cleaned = clean_listings(spark.read.parquet(f"{sf001}/listing_rows.parquet"))
+    paths = _split_by_time(pages, 3, os.path.join(scratch, "parts"))
+    landing = os.path.join(scratch, "landing")
+    _feed(paths, landing, 3)
+    schema = pages.withColumn("_t", F.lit(0).cast("long")).schema
+    out = enrich_stream(spark, cleaned, folder_stream(spark, landing, schema, 1), os.path.join(scratch, "job"))
+    batch = enrich_listings(cleaned, parse_place_pages(pages))
+    cols = ["row_no", "star_rating", "number_of_reviews", "restaurant_category", "latitude", "offerings", "doesnt_offer"]
+    assert sorted(map(repr, out.select(*cols).collect())) == sorted(map(repr, batch.select(*cols).collect()))
