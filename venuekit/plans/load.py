@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import WS_RE2
+from ..functions.text import WS_RE2, is_blank
 from ..operators.cleaning import nullify_missing, require_name
 from ..operators.dedup import first_per_group
 from ..schemas import NOT_AVAILABLE, PLACEHOLDERS, SECTION_COLUMNS, STAGE_COLUMNS, STORE_KEY
@@ -77,14 +77,21 @@ def load_listings(
     leaves the store unchanged.
     """
     store.create_store(spark, store_root)
-    dropped = enriched.filter(F.col("restaurant_name").isNull()).count()
     rows = scrubbed(enriched)
     if quarantine_root is not None:
         stage.write_version(constraint_check(rows).filter(F.col("reason") == "null_key"), quarantine_root)
-    rejected = rows.filter(F.col("restaurant_name").isNull() | F.col("cleaned_address").isNull()).count()
-    batch = upsert_batch(rows)
-    if batch.limit(1).count() == 0:
+    named = F.col("restaurant_name").isNotNull()
+    usable = ~is_blank(F.col("restaurant_name")) & (F.col("restaurant_name") != NOT_AVAILABLE)
+    usable = usable & ~is_blank(F.col("cleaned_address")) & (F.col("cleaned_address") != NOT_AVAILABLE)
+    figures = enriched.agg(
+        F.count_if(~named).alias("dropped"),
+        F.count_if(named & ~F.coalesce(usable, F.lit(False))).alias("rejected"),
+        F.count_if(named & F.coalesce(usable, F.lit(False))).alias("loadable"),
+    ).first()
+    dropped, rejected = figures["dropped"], figures["rejected"]
+    if figures["loadable"] == 0:
         return LoadReport(None, dropped, rejected)
+    batch = upsert_batch(rows)
     merged = store.merge(store.read_store(spark, store_root), batch)
     version = store.publish(spark, store_root, merged, tag=tag)
     return LoadReport(version, dropped, rejected)
