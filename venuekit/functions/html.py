@@ -39,11 +39,14 @@ class Node:
 
     def iter(self):
         """Descendant elements in document order."""
-        stack = list(reversed([c for c in self.children if isinstance(c, Node)]))
+        stack = [c for c in reversed(self.children) if c.__class__ is Node]
         while stack:
             node = stack.pop()
             yield node
-            stack.extend(reversed([c for c in node.children if isinstance(c, Node)]))
+            children = node.children
+            for i in range(len(children) - 1, -1, -1):
+                if children[i].__class__ is Node:
+                    stack.append(children[i])
 
     def find_all(self, tag: str | None = None, cls: str | None = None, pred=None) -> list[Node]:
         out = []
