@@ -279,6 +279,11 @@ def guide_card_yield_job(spark: SparkSession, folder: str) -> DataFrame:
     return extract.guide_card_yield(extract.parse_guide_pages(tables.guide_pages(spark, folder)))
 
 
+def guide_fetch_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = extract.parse_guide_pages(tables.guide_pages(spark, folder))
+    return extract.guide_fetch_coverage(_archive(spark, folder), parsed)
+
+
 def extract_listings_frame(spark: SparkSession, folder: str) -> DataFrame:
     parsed = extract.parse_guide_pages(tables.guide_pages(spark, folder))
     return pipeline.extract_listings(parsed, tables.listing_rows(spark, folder))
