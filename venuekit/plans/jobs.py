@@ -238,6 +238,10 @@ def _cards(spark: SparkSession, folder: str) -> DataFrame:
     return extract.guide_card_rows(extract.parse_guide_pages(tables.guide_pages(spark, folder)))
 
 
+def archive_frontier_job(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.archive_fetch_frontier(_archive(spark, folder))
+
+
 def archive_links_job(spark: SparkSession, folder: str) -> DataFrame:
     return extract.archive_links(_archive(spark, folder))
 
