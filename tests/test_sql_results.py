@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same tables."""
+"""Jobs against SQL that states their result, run by DuckDB over the same tables."""
 
 import math
 import os
@@ -10,7 +10,7 @@ from venuekit.functions import text
 from venuekit.operators import cleaning, extract, reconcile, reports
 from venuekit.plans import jobs, load
 
-REFERENCE = {
+RESULT_SQL = {
     "clean_text": (jobs.clean_text_job, text.CLEAN_TEXT_SQL),
     "fill_defaults": (jobs.fill_defaults_job, cleaning.FILL_DEFAULTS_SQL),
     "require_name": (jobs.require_name_job, cleaning.REQUIRE_NAME_SQL),
@@ -47,10 +47,10 @@ def _duck(folder, sql):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_job_matches_reference_sql(spark, data_dir, scale, name):
+@pytest.mark.parametrize("name", sorted(RESULT_SQL))
+def test_job_matches_result_sql(spark, data_dir, scale, name):
     folder = os.path.join(data_dir, scale)
-    job, sql = REFERENCE[name]
+    job, sql = RESULT_SQL[name]
     if name == "constraint_check":
         from venuekit.sources import tables
 

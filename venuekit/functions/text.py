@@ -60,10 +60,10 @@ def percent_encode(c: Column) -> Column:
     return F.replace(enc, F.lit("%2F"), F.lit("/"))
 
 
-# The same white-space class in RE2 syntax, for reference SQL run by DuckDB.
+# The same white-space class in RE2 syntax, for result SQL run by DuckDB.
 WS_RE2 = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
 
-# Reference SQL: clean_text of every listing name.
+# SQL stating the result (checked with DuckDB in the tests): clean_text of every listing name.
 CLEAN_TEXT_SQL = f"""
 SELECT row_no, trim(regexp_replace(coalesce(restaurant_name, ''), '{WS_RE2}+', ' ', 'g')) AS clean_name
 FROM listing_rows

@@ -75,16 +75,16 @@ def parsed_listings(listings: DataFrame, states: str = "all") -> DataFrame:
 
 _RAW_TEXT = ["restaurant_name", "restaurant_description", "address", "phone", "website", "google_maps_link", "venue_id"]
 
-# Reference SQL: the placeholder of each field in place of NULL or empty values.
+# SQL stating the result (checked with DuckDB in the tests): the placeholder of each field in place of NULL or empty values.
 FILL_DEFAULTS_SQL = "SELECT row_no, " + ", ".join(
     f"CASE WHEN {c} IS NULL OR {c} = '' THEN '{PLACEHOLDERS[c]}' ELSE {c} END AS {c}" for c in _RAW_TEXT
 ) + " FROM listing_rows"
 
 
-# Reference SQL: enriched lines that have a name, unchanged.
+# SQL stating the result (checked with DuckDB in the tests): enriched lines that have a name, unchanged.
 REQUIRE_NAME_SQL = "SELECT line_no, " + ", ".join(STAGE_COLUMNS) + " FROM enriched_rows WHERE restaurant_name IS NOT NULL"
 
-# Reference SQL: blank and 'Not available' cells of the enriched stage as NULL.
+# SQL stating the result (checked with DuckDB in the tests): blank and 'Not available' cells of the enriched stage as NULL.
 NULLIFY_MISSING_SQL = "SELECT line_no, " + ", ".join(
     f"CASE WHEN regexp_full_match({c}, '{WS_RE2}*') OR {c} = '{NOT_AVAILABLE}' THEN NULL ELSE {c} END AS {c}"
     for c in STAGE_COLUMNS

@@ -49,7 +49,7 @@ def new_listings(listings: DataFrame, order: str = "row_no") -> DataFrame:
     return first_per_group(listings, ["restaurant_name", "address"], [order])
 
 
-# Reference SQL: the first sighting (smallest row_no) of every exact (name, address), NULL equal to NULL.
+# SQL stating the result (checked with DuckDB in the tests): the first sighting (smallest row_no) of every exact (name, address), NULL equal to NULL.
 NEW_LISTINGS_SQL = """
 SELECT restaurant_name, address, restaurant_description, phone, website, google_maps_link,
        embedded_links, venue_id, row_no

@@ -135,7 +135,7 @@ def category_rating_summary(store: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL: venues, rated venues, mean rating and whole-number reviews per category.
+# SQL stating the result (checked with DuckDB in the tests): venues, rated venues, mean rating and whole-number reviews per category.
 CATEGORY_RATING_SUMMARY_SQL = f"""
 WITH t AS (
   SELECT restaurant_category,

@@ -38,7 +38,7 @@ def constraint_check(scrubbed_rows: DataFrame, order: str = "line_no") -> DataFr
     return nulls.unionByName(superseded)
 
 
-# Reference SQL: lines that break the store key after scrubbing, with the reason.
+# SQL stating the result (checked with DuckDB in the tests): lines that break the store key after scrubbing, with the reason.
 CONSTRAINT_CHECK_SQL = """
 WITH s AS (
   SELECT line_no,
