@@ -93,7 +93,7 @@ def load_listings(
         return LoadReport(None, dropped, rejected)
     batch = upsert_batch(rows)
     merged = store.merge(store.read_store(spark, store_root), batch)
-    version = store.publish(spark, store_root, merged, tag=tag)
+    version = store.publish(spark, store_root, merged, tag=tag, touched=batch)
     return LoadReport(version, dropped, rejected)
 
 

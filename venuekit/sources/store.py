@@ -90,13 +90,25 @@ def merge(store: DataFrame, batch: DataFrame, now=None) -> DataFrame:
     return out
 
 
-def publish(spark: SparkSession, root: str, new_store: DataFrame, check: bool = True, tag: str | None = None) -> str:
-    """Write ``new_store`` as the next version and switch to it, after checking the key."""
+def publish(
+    spark: SparkSession, root: str, new_store: DataFrame, check: bool = True, tag: str | None = None,
+    touched: DataFrame | None = None,
+) -> str:
+    """Write ``new_store`` as the next version and switch to it, after checking the key.
+
+    With ``touched`` (the batch's key pairs) only those keys are checked: the rest of the store
+    was valid before and passed through unchanged, so the check reads the new version's key
+    columns and groups just the touched keys instead of the whole store.
+    """
     version = stage.new_version_name()
     path = stage.version_path(root, version)
     new_store.select(*STORE_COLUMNS).write.mode("errorifexists").parquet(path)
     if check:
-        written = spark.read.parquet(path)
+        written = spark.read.parquet(path).select(*STORE_KEY)
+        if touched is not None:
+            keys = touched.select(*STORE_KEY).distinct()
+            nulls = written.filter(F.col("restaurant_name").isNull() | F.col("cleaned_address").isNull())
+            written = written.join(keys, STORE_KEY, "left_semi").unionByName(nulls)
         if key_violations(written).limit(1).count() > 0:
             raise ConstraintViolation(f"version {version} breaks the store key; not published")
     stage.switch(spark, root, version, tag)
@@ -106,7 +118,7 @@ def publish(spark: SparkSession, root: str, new_store: DataFrame, check: bool =
 def upsert(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` into the store at ``root`` as a new version; returns the new store."""
     create_store(spark, root)
-    publish(spark, root, merge(read_store(spark, root), batch))
+    publish(spark, root, merge(read_store(spark, root), batch), touched=batch)
     return read_store(spark, root)
 
 
