@@ -73,7 +73,7 @@ def top_chains(footprint: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "restaurant_name", "addresses")
 
 
-def distinct_venues_by_state(cleaned: DataFrame, rsd: float = 0.005, exact_below: int = 1000) -> DataFrame:
+def distinct_venues_by_state(cleaned: DataFrame, rsd: float = 0.005, exact_below: int = 200) -> DataFrame:
     """Estimated distinct (name, cleaned_address) venues per state.
 
     A HyperLogLog sketch per state (a few KB each, merged per task) gives the estimate; states
