@@ -11,17 +11,24 @@ from ..schemas import CLEANED_COLUMNS
 from ..session import materialize as write_and_read
 
 
-def parsed_with_zip(listings: DataFrame, states: str = "all", materialize: bool = True) -> DataFrame:
+def parsed_stage(listings: DataFrame, states: str = "all") -> DataFrame:
+    """Every raw listing with its parsed address columns, written once and read back.
+
+    Filters on parsed columns (zip present, city or zip present, rejects) are applied to this
+    read, where they become Parquet scan filters. Applied to the unmaterialised plan, the
+    optimizer would push them below the parse and evaluate the whole parse inside the filter as
+    well as in the projection.
+    """
+    return write_and_read(parsed_listings(listings, states), "parsed_listings")
+
+
+def parsed_with_zip(listings: DataFrame, states: str = "all") -> DataFrame:
     """Raw listings parsed, rows without zip dropped.
 
     The parse is the costly step and its output feeds two branches (the per-zip city statistics
-    and the rows themselves), so it is written once to the shared work folder and both branches
-    read it back (each reading only its columns) instead of parsing twice.
+    and the rows themselves); both read the materialised parsed stage, each only its columns.
     """
-    parsed = require_zip(parsed_listings(listings, states)).select(*CLEANED_COLUMNS)
-    if materialize:
-        parsed = write_and_read(parsed, "parsed_listings")
-    return parsed
+    return require_zip(parsed_stage(listings, states)).select(*CLEANED_COLUMNS)
 
 
 def cleaned_input(listings: DataFrame, states: str = "all") -> DataFrame:
@@ -38,7 +45,7 @@ def clean_listings(listings: DataFrame, states: str = "all", fill_cities: bool =
     if require_zip_code:
         parsed = parsed_with_zip(listings, states)
     else:
-        parsed = parsed_listings(listings, states).select(*CLEANED_COLUMNS)
+        parsed = parsed_stage(listings, states).select(*CLEANED_COLUMNS)
     if fill_cities:
         parsed = fill_missing_city(parsed)
     return dedup_cascade(parsed)

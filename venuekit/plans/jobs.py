@@ -112,7 +112,7 @@ def dedup_cascade_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.parsed_listings(tables.listing_rows(spark, folder))
+    return clean_plan.parsed_stage(tables.listing_rows(spark, folder))
 
 
 def require_zip_job(spark: SparkSession, folder: str) -> DataFrame:
