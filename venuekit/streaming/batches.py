@@ -51,6 +51,10 @@ class BatchLog:
         """Write (or on replay, rewrite) the rows of one batch."""
         df.write.mode("overwrite").parquet(self._path(batch_id))
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows one batch wrote."""
+        return spark.read.parquet(self._path(batch_id))
+
     def batches(self, spark: SparkSession) -> list[int]:
         return sorted(int(d.split("=", 1)[1]) for d in fs.list_dirs(spark, self.root) if d.startswith("batch_id="))
 

@@ -55,6 +55,10 @@ class ListingIngest:
     def seen(self) -> BatchLog:
         return BatchLog(os.path.join(self.root, "seen_keys"))
 
+    @property
+    def parsed(self) -> BatchLog:
+        return BatchLog(os.path.join(self.root, "parsed"))
+
     @property
     def cleaned(self) -> BatchLog:
         return BatchLog(os.path.join(self.root, "cleaned"))
@@ -70,8 +74,10 @@ class ListingIngest:
         key_schema = rows.select(*KEY).schema
         admitted = _null_safe_anti(first, self.seen.read(spark, key_schema, before=batch_id))
         self.seen.write(admitted.select(*KEY), batch_id)
-        new_rows = require_zip(parsed_listings(admitted)).select(*CLEANED_COLUMNS)
-        self.cleaned.write(new_rows, batch_id)
+        # The parsed rows are written before the zip filter is applied, so the filter reads a
+        # column instead of being pushed into the parse (which would parse every row twice).
+        self.parsed.write(parsed_listings(admitted).select(*CLEANED_COLUMNS), batch_id)
+        self.cleaned.write(require_zip(self.parsed.read_batch(spark, batch_id)), batch_id)
         if self.repair_every is not None and time.monotonic() - self._last_repair >= self.repair_every:
             self.repair(spark)
 
