@@ -156,9 +156,10 @@ FROM v GROUP BY restaurant_category
 
 def rating_quantiles(store: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile rating per category (a bounded-size sketch per group)."""
-    rated = store.select("restaurant_category", number_or_null(F.col("star_rating")).alias("r")).filter(F.col("r").isNotNull())
+    ratings = store.select("restaurant_category", number_or_null(F.col("star_rating")).alias("r"))
     q = F.percentile_approx("r", [0.5, 0.9], accuracy)
-    return rated.groupBy("restaurant_category").agg(F.count(F.lit(1)).alias("rated"), q.alias("q")).select(
+    per_category = ratings.groupBy("restaurant_category").agg(F.count("r").alias("rated"), q.alias("q"))
+    return per_category.filter(F.col("rated") > 0).select(
         "restaurant_category", "rated", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
     )
 
