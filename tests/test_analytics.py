@@ -11,6 +11,7 @@ from venuekit.operators.venues import holdout_accuracy, sighting_clusters
 
 ROWS = "row_no long, restaurant_name string, cleaned_address string, city string, zip string, state string"
 
+# Made-up sightings: links through city and zip, NULL names, case variants.
 SIGHTINGS = [
     (1, "A", "1 Elm", "Austin", "78701", "TX"),
     (2, "A", "2 Oak", "Austin", "78702", "TX"),      # city links to 1

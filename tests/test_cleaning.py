@@ -7,6 +7,7 @@ from venuekit.operators.reports import cleaning_stats, distinct_venues_by_state
 from venuekit.plans.cleaning import clean_listings, cleaning_step_counts
 from venuekit.schemas import CLEANED_SCHEMA
 
+# Rows below are made up for the tests.
 PARSED = "row_no long, restaurant_name string, cleaned_address string, city string, state string, zip string"
 
 

@@ -11,6 +11,7 @@ from venuekit.plans.load import constraint_check, load_listings, scrubbed, upser
 from venuekit.schemas import STAGE_COLUMNS, STORE_SCHEMA
 from venuekit.sources import stage, store
 
+# Rows below are made up for the tests.
 CLEANED = "row_no long, restaurant_name string, address string, cleaned_address string"
 
 
