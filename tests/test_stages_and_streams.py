@@ -165,3 +165,21 @@ def test_place_stream_equals_batch(spark, sf001, scratch):
     batch = enrich_listings(cleaned, parse_place_pages(pages))
     cols = ["row_no", "star_rating", "number_of_reviews", "restaurant_category", "latitude", "offerings", "doesnt_offer"]
     assert sorted(map(repr, out.select(*cols).collect())) == sorted(map(repr, batch.select(*cols).collect()))
+
+
+def test_replayed_store_batch_takes_effect_once(spark, sf001, scratch):
+    from venuekit.sources import stage
+    from venuekit.streaming.pipelines import StoreUpsert
+
+    enriched = spark.read.parquet(f"{sf001}/enriched_rows.parquet")
+    root = os.path.join(scratch, "store")
+    store.seed_store(spark, root, spark.read.parquet(f"{sf001}/venue_store.parquet"))
+    job = StoreUpsert(root, os.path.join(scratch, "reports"))
+    middle = enriched.approxQuantile("line_no", [0.5], 0.0)[0]
+    first = enriched.filter(F.col("line_no") <= middle)
+    job.handle(first, 0)
+    version = stage.current_version(spark, root)
+    job.handle(first, 0)
+    assert stage.current_version(spark, root) == version
+    job.handle(enriched.filter(F.col("line_no") > middle), 1)
+    assert stage.current_tag(spark, root) == "1" and stage.current_version(spark, root) != version
