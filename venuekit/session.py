@@ -8,6 +8,7 @@ cluster that folder is the shared location named by ``spark.checkpoint.dir`` (or
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -92,21 +93,17 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``venuekit`` importable in Python workers (once per application).
 
-    Jobs with a Python step (HTML parsing, Unicode normalisation) call this; the package is
-    zipped into the shared work folder and added with ``addPyFile``, as for any cluster job.
+    Jobs with a Python step (HTML parsing, Unicode normalisation) call this. The archive is built
+    in a temporary folder of the driver; ``addPyFile`` hands it to the executors.
     """
     import venuekit
 
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    import shutil
-
     package_dir = os.path.dirname(os.path.abspath(venuekit.__file__))
-    target = os.path.join(work_dir(spark).removeprefix("file:"), "pyfiles", f"venuekit-{uuid.uuid4().hex[:8]}")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    archive = shutil.make_archive(target, "zip", os.path.dirname(package_dir), "venuekit")
-    sc.addPyFile(archive)
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="venuekit-py-")), "venuekit")
+    sc.addPyFile(shutil.make_archive(target, "zip", os.path.dirname(package_dir), "venuekit"))
     _SHIPPED.add(sc.applicationId)
 
 
