@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import materialize
+from .components import connected_components
 
 
 def _memberships(rows: DataFrame) -> DataFrame:
@@ -23,34 +24,19 @@ def _memberships(rows: DataFrame) -> DataFrame:
     return rows.select("row_no", F.explode(F.filter(hubs, lambda h: h.isNotNull())).alias("hub"))
 
 
-def sighting_clusters(rows: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def sighting_clusters(rows: DataFrame) -> DataFrame:
     """Connected components of sightings linked by equal name plus a shared address, city or zip.
 
-    Label propagation on the bipartite graph of rows and hubs: each round every hub takes the
-    smallest label of its rows and every row the smallest label of its hubs, until no label
-    changes. Hub minima are partial aggregates and skewed hubs are split by adaptive execution,
-    so a chain present in a third of all rows is never gathered in one task. Each round's labels
-    are checkpointed to the shared checkpoint folder, keeping lineage and plans short.
+    Each row is linked to the first row of each of its hubs, which ties a hub together with one
+    link per row. The first rows are partial aggregates and skewed hubs are split by adaptive
+    execution, so a chain present in a third of all rows is never gathered in one task.
     """
-    spark = rows.sparkSession
-    checkpoint_dir(spark)
-    edges = _memberships(rows).checkpoint()
-    labels = rows.select("row_no", F.col("row_no").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        hub_min = edges.join(labels, "row_no").groupBy("hub").agg(F.min("label").alias("hub_label"))
-        row_min = edges.join(hub_min, "hub").groupBy("row_no").agg(F.min("hub_label").alias("best"))
-        new_labels = (
-            labels.join(row_min, "row_no", "left")
-            .select("row_no", F.least("label", F.coalesce("best", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "row_no").filter(F.col("label") != F.col("_old"))
-        done = changed.limit(1).count() == 0
-        labels = new_labels
-        if done:
-            break
-    else:
-        raise RuntimeError(f"clusters did not settle in {max_rounds} rounds")
+    members = materialize(_memberships(rows), "hubs")
+    first = members.groupBy("hub").agg(F.min("row_no").alias("first_row"))
+    components = connected_components(members.join(first, "hub").select("row_no", "first_row"))
+    labels = rows.join(components.withColumnRenamed("node", "row_no"), "row_no", "left").select(
+        "row_no", F.coalesce("component", "row_no").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("row_no", F.col("label").alias("cluster_id"), "cluster_size")
 

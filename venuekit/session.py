@@ -74,19 +74,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def spread(df):
-    """Spread a CPU-heavy stage over the session's cores when the scan gave fewer partitions.
-
-    Large inputs already arrive in many splits and pass through untouched; a small input stored
-    as one row group would otherwise run its regular expressions or HTML parsing in one task.
-    """
-    spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 _SHIPPED: set[str] = set()
 
 
