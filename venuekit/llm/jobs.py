@@ -10,11 +10,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuekit.llm import bpe, simhash
+from venuekit.llm import bpe, language_id, quality, secret_scan, simhash, url_filter
+from venuekit.llm.url_filter import UrlRule
+from venuekit.session import materialize
 from venuekit.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 
+#: Which sites to take pages from; the longest fitting rule decides.
+SITE_RULES = [
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+]
+#: Kinds of secrets that every scan reports in columns of their own.
+COUNTED_SECRETS = ("assign", "access", "hex")
+
 
 def default_vocabulary() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
@@ -47,3 +60,43 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose four-word SimHash fingerprints are linked within four bits."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
     return groups.select("doc_id", bit_string_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by its word statistics and its distance to the languages of the corpus."""
+    return quality.judge(read_table(spark, folder, "documents"))
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def spans_of(*kinds: str) -> Column:
+    return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find secrets in every document, scanning each distinct text once."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    ledger = materialize(secret_scan.scan_new(documents), "secrets")
+    located = secret_scan.locate(documents, ledger)
+    counts = [F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED_SECRETS]
+    digest = F.sha2(span_list(spans_of(*COUNTED_SECRETS)).cast("binary"), 256)
+    return located.select("doc_id", *counts, digest.alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document from profiles learned on three quarters of them.
+
+    The held-out quarter, chosen by a checksum of the id, shows how well it works.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    documents = documents.withColumn("held_out", language_id.remainder(F.col("doc_id"), 4) == 2)
+    profiles = language_id.learn_profiles(documents.filter(~F.col("held_out")))
+    return language_id.identify(documents.drop("lang"), profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Decide for every stored page whether its site is to be used."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), SITE_RULES)
