@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuekit.llm import bpe, language_id, quality, secret_scan, simhash, url_filter
+from venuekit.llm import bpe, class_lm, decontamination, language_id, quality, secret_scan, simhash, url_filter
 from venuekit.llm.url_filter import UrlRule
 from venuekit.session import materialize
 from venuekit.sources.tables import read_table
@@ -100,3 +100,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Decide for every stored page whether its site is to be used."""
     return url_filter.judge_urls(read_table(spark, folder, "pages"), SITE_RULES)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a class-based language model learned on nine tenths of them."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    documents = documents.withColumn("held_out", language_id.remainder(F.col("doc_id"), 10) == 0)
+    model = class_lm.train(documents.filter(~F.col("held_out")))
+    return class_lm.score(documents, model)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find every document that contains a benchmark item."""
+    return decontamination.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
