@@ -16,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from venuekit.llm.arrow_steps import slices
-from venuekit.session import ship_package
+from venuekit.llm.arrow_steps import with_columns
 
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.?!])\s+")
@@ -191,54 +191,39 @@ class ItemIndex:
         return {self.ids[i]: overlap for i, overlap in result.items()}
 
 
-def leaks(
+def mark_leaks(
     docs: DataFrame,
     items: DataFrame,
-    id: str = "doc_id",
     text: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
     min_score: float = 0.6,
     min_overlap: float = 0.8,
 ) -> DataFrame:
-    """(id, item_id, overlap) for each test item that a whole text contains.
+    """Add ``leaked``: a (item_id, overlap) for each test item that a row's whole text contains.
 
     An item counts as contained if one passage has at least ``min_overlap`` of its five-word
     shingles and at least half of the words of its last sentence, the answer. ``min_score`` is the
     share of the item's BM25 score that makes a passage a candidate. Case and punctuation are
-    ignored. Null and empty texts and items match nothing.
+    ignored. Null and empty texts and items match nothing. An existing column ``leaked`` is replaced.
     """
     spark = docs.sparkSession
-    ship_package(spark)
-    sources = docs.select(id, text)
-    schema = StructType([docs.schema[id], StructField(item_id, items.schema[item_id].dataType), StructField("overlap", DoubleType())])
-    types = [f.type for f in _arrow_schema(schema)]
+    kind = StructType([StructField(item_id, items.schema[item_id].dataType), StructField("overlap", DoubleType())])
+    field = StructField("leaked", ArrayType(kind))
 
     def searcher(shared):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = shared.value
-            for batch in batches:
-                for part in slices(batch, text):
-                    rows = [
-                        (doc, item, overlap)
-                        for doc, content in zip(part.column(id).to_pylist(), part.column(text).to_pylist())
-                        for item, overlap in index.contained(content or "", min_overlap).items()
-                    ]
-                    columns = zip(*rows) if rows else [[]] * 3
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=schema.names)
-
-        return run
+        def compute(texts: pa.Array) -> list[pa.Array]:
+            found = [shared.value.contained(t or "", min_overlap) for t in texts.to_pylist()]
+            return [pa.array([[{item_id: i, "overlap": o} for i, o in f.items()] for f in found], to_arrow_type(field.dataType))]
+
+        return compute
 
     rounds = math.ceil(items.count() / ITEMS_PER_INDEX)
-    found = spark.createDataFrame([], schema)
+    marked = docs.withColumn("leaked", F.array().cast(field.dataType))
     for k in range(rounds):
-        part = items.filter(F.pmod(F.xxhash64(item_text), F.lit(rounds)) == k) if rounds > 1 else items
+        part = items.filter(F.pmod(F.xxhash64(item_text), F.lit(rounds)) == k)
         index = ItemIndex([tuple(r) for r in part.select(item_id, item_text).collect()], min_score)
-        found = found.union(sources.mapInArrow(searcher(spark.sparkContext.broadcast(index)), schema))
-    return found
-
-
-def _arrow_schema(schema: StructType) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    return to_arrow_schema(schema)
+        before = marked.withColumnRenamed("leaked", "leaked_before")
+        found = with_columns(before, text, [field], searcher(spark.sparkContext.broadcast(index)))
+        marked = found.withColumn("leaked", F.concat("leaked_before", "leaked")).drop("leaked_before")
+    return marked

@@ -111,5 +111,6 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Find every document that contains a benchmark item."""
-    return decontamination.leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    """Find every document that contains a benchmark item: one row per document and item."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return decontamination.mark_leaks(documents, read_table(spark, folder, "benchmark")).select("doc_id", F.inline("leaked"))
