@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from venuekit.session import ship_package
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -11,11 +11,12 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from itertools import chain
+from itertools import chain, islice, repeat
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
 from tokenizers import pre_tokenizers
@@ -26,7 +27,7 @@ NEVER = 1 << 40
 #: Up to this many bytes a word is merged by scanning, beyond with a queue.
 SHORT_WORD = 100
 #: Pieces whose tokens a Python worker remembers; further ones are encoded each time they occur.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
 #: A space before a visible character always starts a new word.
 PIECES = re.compile(r"(?= \S)")
 
@@ -38,8 +39,8 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Codec:
-    """Encoder and decoder for one byte-level vocabulary file (its JSON text)."""
+class Encoder:
+    """Encoder for one byte-level vocabulary file (its JSON text)."""
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
@@ -64,12 +65,6 @@ class Codec:
         self.pair_keys = keys[order]
         self.pair_ranks = np.array(list(self.merges.values()), np.int64)[order]
 
-        letters = byte_letters()
-        self.text_of = [b""] * size
-        for token, i in self.ids.items():
-            self.text_of[i] = bytes(letters[c] for c in token)
-        for token, i in self.special.items():
-            self.text_of[i] = token.encode()
         self.longest = ahocorasick.Automaton()
         for token, i in self.ids.items():
             self.longest.add_word(token, i)
@@ -77,7 +72,10 @@ class Codec:
         longest_first = sorted(self.special, key=len, reverse=True)
         self.specials = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
         self.words = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-        self.known: dict[str, tuple[int, ...]] = {}
+        # Remembered pieces: their number, and the tokens of all of them one after the other.
+        self.known: dict[str, int] = {}
+        self.tokens = np.zeros(0, np.int32)
+        self.ends = np.zeros(1, np.int64)
 
     def pair_rank(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         keys = first * self.size + second
@@ -147,7 +145,8 @@ class Codec:
                     heapq.heappush(queue, (rank, x, ids[x], ids[y]))
         return [i for i in ids if i >= 0]
 
-    def encode_words(self, words: list[str]) -> dict[str, list[int]]:
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The tokens of each word, proposed by longest match and merged exactly where that fails."""
         proposed = [[i for _, i in self.longest.iter_long(w)] for w in words]
         counts = np.fromiter(map(len, proposed), np.int64, len(proposed))
         tokens = np.fromiter(chain.from_iterable(proposed), np.int64, int(counts.sum()))
@@ -157,46 +156,91 @@ class Codec:
         right = self.compatible(pairs // self.size, pairs % self.size)[where]
         for k in np.unique(word_of[inside[~right]]).tolist():
             proposed[k] = self.merge(words[k])
-        return dict(zip(words, proposed))
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The token ids of each text; a special token's string counts as that token."""
-        split = [self.specials.split(t) if self.specials else [t] for t in texts]
-        pieces = [[PIECES.split(part) if k % 2 == 0 else part for k, part in enumerate(parts)] for parts in split]
-        new = {p for parts in pieces for ps in parts[::2] for p in ps if p not in self.known}
-        words_of = {p: [w for w, _ in self.words.pre_tokenize_str(p)] for p in new}
-        tokens = self.encode_words(list({w for ws in words_of.values() for w in ws}))
-        encoded = {p: tuple(chain.from_iterable(tokens[w] for w in ws)) for p, ws in words_of.items()}
-        known = self.known
-        known.update(encoded)
-        result = []
-        for parts in pieces:
-            ids: list[int] = []
-            for k, part in enumerate(parts):
-                if k % 2:
-                    ids.append(self.special[part])
-                else:
-                    ids.extend(chain.from_iterable(map(known.__getitem__, part)))
-            result.append(ids)
-        for piece in list(encoded)[max(0, REMEMBERED - len(known) + len(encoded)) :]:
-            del known[piece]
-        return result
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.text_of.__getitem__, ids)).decode("utf-8", "replace")
-
+        return proposed
 
-_CODECS: dict[int, Codec] = {}
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        """The tokens of each piece.
 
-
-def _codec(shared) -> Codec:
-    """One codec per Python worker and vocabulary."""
-    text = shared.value
-    key = hash(text)
-    if key not in _CODECS:
-        _CODECS.clear()
-        _CODECS[key] = Codec(text)
-    return _CODECS[key]
+        Pieces that begin with a space and a visible character are split into words in one go, since
+        no word reaches over such a start. Others, as at the start of a text, are split alone.
+        """
+        joined = [p for p in pieces if PIECES.match(p)]
+        split = self.words.pre_tokenize_str("".join(joined))
+        starts = np.fromiter((start for _, (start, _) in split), np.int64, len(split))
+        ends = np.searchsorted(starts, np.cumsum([0, *map(len, joined)])).tolist()
+        words = {p: [w for w, _ in split[a:b]] for p, a, b in zip(joined, ends, ends[1:])}
+        for p in pieces:
+            if p not in words:
+                words[p] = [w for w, _ in self.words.pre_tokenize_str(p)]
+        distinct = list(dict.fromkeys(chain.from_iterable(words.values())))
+        tokens = dict(zip(distinct, self.encode_words(distinct)))
+        return [list(chain.from_iterable(tokens[w] for w in words[p])) for p in pieces]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts one after the other, and where each text's ids end, after a 0.
+
+        A special token's string counts as that token.
+        """
+        pieces: list[str] = []
+        text_ends = [0]
+        for text in texts:
+            for k, part in enumerate(self.specials.split(text) if self.specials else [text]):
+                if k % 2:
+                    pieces.append(part)
+                elif part:
+                    pieces += PIECES.split(part)
+            text_ends.append(len(pieces))
+        places = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        missing = np.flatnonzero(places < 0).tolist()
+        new: dict[str, int] = {}
+        places[missing] = [new.setdefault(pieces[i], len(self.known) + len(new)) for i in missing]
+        plain = [p for p in new if p not in self.special]
+        encoded = dict(zip(plain, self.encode_pieces(plain))) | {p: [i] for p, i in self.special.items()}
+        lists = [encoded[p] for p in new]
+        tokens = np.concatenate([self.tokens, np.fromiter(chain.from_iterable(lists), np.int32)])
+        ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, lists), np.int64))])
+        room = max(0, REMEMBERED - len(self.known))
+        if room and new:
+            self.known.update(islice(new.items(), room))
+            self.ends = ends[: len(self.known) + 1]
+            self.tokens = tokens[: self.ends[-1]]
+        sizes = ends[places + 1] - ends[places]
+        done = np.concatenate([[0], np.cumsum(sizes)])
+        ids = tokens[np.repeat(ends[places] - done[:-1], sizes) + np.arange(done[-1])]
+        return ids, done[text_ends]
+
+
+def vocabulary_bytes(vocabulary: str) -> pa.Array:
+    """The bytes that each token id stands for."""
+    spec = json.loads(vocabulary)
+    letters = byte_letters()
+    texts = {i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+    texts |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    return pa.array([texts.get(i, b"") for i in range(max(texts) + 1)], pa.large_binary())
+
+
+def decode_ids(ids: pa.Array, ends: np.ndarray, vocabulary: pa.Array) -> pa.Array:
+    """The texts of token ids laid out one after the other; bytes that are no UTF-8 are replaced."""
+    tokens = vocabulary.take(ids)
+    offsets = np.frombuffer(tokens.buffers()[1], np.int64)[tokens.offset :][ends]
+    texts = pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(offsets), tokens.buffers()[2]])
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([t.decode("utf-8", "replace") for t in texts.cast(pa.large_binary()).to_pylist()], pa.string())
+    return texts.cast(pa.string())
+
+
+_LOADED: dict[tuple, object] = {}
+
+
+def _loaded(make, shared):
+    """``make`` of the shared vocabulary, once per Python worker."""
+    key = (make.__name__, hash(shared.value))
+    if key not in _LOADED:
+        _LOADED.clear()
+        _LOADED[key] = make(shared.value)
+    return _LOADED[key]
 
 
 def _share(df: DataFrame, vocabulary_file: str):
@@ -213,10 +257,8 @@ def encode(df: DataFrame, vocabulary_file: str, text: str = "text", ids: str = "
     shared = _share(df, vocabulary_file)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        encoded = _codec(shared).encode([t or "" for t in texts.to_pylist()])
-        ends = np.cumsum([0, *map(len, encoded)])
-        flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(ends[-1]))
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
+        found, ends = _loaded(Encoder, shared).encode([t or "" for t in texts.to_pylist()])
+        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found))]
 
     return with_columns(df, text, [StructField(ids, ArrayType(IntegerType(), False))], compute)
 
@@ -226,7 +268,7 @@ def decode(df: DataFrame, vocabulary_file: str, ids: str = "token_ids", text: st
     shared = _share(df, vocabulary_file)
 
     def compute(lists: pa.Array) -> list[pa.Array]:
-        codec = _codec(shared)
-        return [pa.array([codec.decode(x or []) for x in lists.to_pylist()], pa.string())]
+        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        return [decode_ids(lists.flatten(), np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]), _loaded(vocabulary_bytes, shared))]
 
     return with_columns(df, ids, [StructField(text, StringType())], compute)
