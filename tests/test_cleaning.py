@@ -89,7 +89,7 @@ def test_distinct_venue_estimate_within_bounds(spark, sf001):
         for r in cleaned.groupBy("state", "restaurant_name", "cleaned_address").count().groupBy("state")
         .agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    est = {r.state: r.venues_est for r in distinct_venues_by_state(cleaned, exact_below=50).collect()}
+    est = {r.state: r.venues_est for r in distinct_venues_by_state(cleaned).collect()}
     assert set(est) == set(exact)
     for state, n in exact.items():
         if n < 100:

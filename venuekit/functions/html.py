@@ -106,6 +106,11 @@ class _TreeBuilder(HTMLParser):
         if node is not self.root:
             self.current = node.parent
 
+    def parse_marked_section(self, i, report=1):
+        """Skip ``<![...`` up to the next ``>``, as browsers do: to them it is a comment."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_data(self, data):
         self.current.children.append(data)
 
@@ -119,14 +124,10 @@ def _attr_dict(attrs) -> dict:
 
 
 def parse(html: str | None) -> Node:
-    """Parse a page into a tree; None or malformed input gives whatever was recognised."""
+    """Parse a page into a tree; None gives an empty one."""
     builder = _TreeBuilder()
-    if html:
-        try:
-            builder.feed(html)
-            builder.close()
-        except Exception:
-            pass
+    builder.feed(html or "")
+    builder.close()
     return builder.root
 
 

@@ -68,9 +68,9 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[normalize_column_name(c) for c in df.columns])
 
 
-def parsed_listings(listings: DataFrame, states: str = "all") -> DataFrame:
-    """Raw listings with placeholders as NULL and the four parsed address columns."""
-    return parse_address(placeholders_to_null(listings), "address", states)
+def parsed_listings(listings: DataFrame, states: str = "all", scrub: bool = True) -> DataFrame:
+    """Raw listings with the four parsed address columns; ``scrub`` turns placeholders into NULL."""
+    return parse_address(placeholders_to_null(listings) if scrub else listings, "address", states)
 
 
 _RAW_TEXT = ["restaurant_name", "restaurant_description", "address", "phone", "website", "google_maps_link", "venue_id"]

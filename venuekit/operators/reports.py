@@ -73,25 +73,14 @@ def top_chains(footprint: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "restaurant_name", "addresses")
 
 
-def distinct_venues_by_state(cleaned: DataFrame, rsd: float = 0.005, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct (name, cleaned_address) venues per state.
+def distinct_venues_by_state(cleaned: DataFrame) -> DataFrame:
+    """Distinct (name, cleaned_address) venues per state, counted exactly in two steps.
 
-    A HyperLogLog sketch per state (a few KB each, merged per task) gives the estimate; states
-    whose estimate is under ``exact_below`` are recounted exactly from their own rows, so small
-    states are exact and large ones are within a fraction of a percent.
+    Equal venues are combined within each task before the shuffle, so a large state or a frequent
+    name never lands in one task.
     """
-    venue = F.xxhash64(F.col("restaurant_name"), F.coalesce(F.col("cleaned_address"), F.lit("\u0000null")), F.col("cleaned_address").isNull())
-    est = cleaned.groupBy("state").agg(F.approx_count_distinct(venue, rsd).alias("venues_est"))
-    small = est.filter(F.col("venues_est") < exact_below).select(F.col("state").alias("_s"))
-    small_rows = cleaned.join(small, F.col("state").eqNullSafe(F.col("_s")), "left_semi")
-    exact = (
-        small_rows.groupBy("state", "restaurant_name", "cleaned_address").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("state").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return (
-        est.join(exact.withColumnRenamed("state", "_es"), F.col("state").eqNullSafe(F.col("_es")), "left")
-        .select("state", F.coalesce(F.col("_exact"), F.col("venues_est")).cast("bigint").alias("venues_est"))
-    )
+    venues = cleaned.groupBy("state", "restaurant_name", "cleaned_address").agg(F.count(F.lit(1)).alias("listings"))
+    return venues.groupBy("state").agg(F.count(F.lit(1)).alias("venues_est"))
 
 
 @F.pandas_udf(T.StringType())

@@ -11,7 +11,7 @@ from ..schemas import CLEANED_COLUMNS
 from ..session import materialize as write_and_read
 
 
-def parsed_stage(listings: DataFrame, states: str = "all") -> DataFrame:
+def parsed_stage(listings: DataFrame, states: str = "all", scrub: bool = True) -> DataFrame:
     """Every raw listing with its parsed address columns, written once and read back.
 
     Filters on parsed columns (zip present, city or zip present, rejects) are applied to this
@@ -19,21 +19,21 @@ def parsed_stage(listings: DataFrame, states: str = "all") -> DataFrame:
     optimizer would push them below the parse and evaluate the whole parse inside the filter as
     well as in the projection.
     """
-    return write_and_read(parsed_listings(listings, states), "parsed_listings")
+    return write_and_read(parsed_listings(listings, states, scrub), "parsed_listings")
 
 
-def parsed_with_zip(listings: DataFrame, states: str = "all") -> DataFrame:
+def parsed_with_zip(listings: DataFrame, states: str = "all", scrub: bool = True) -> DataFrame:
     """Raw listings parsed, rows without zip dropped.
 
     The parse is the costly step and its output feeds two branches (the per-zip city statistics
     and the rows themselves); both read the materialised parsed stage, each only its columns.
     """
-    return require_zip(parsed_stage(listings, states)).select(*CLEANED_COLUMNS)
+    return require_zip(parsed_stage(listings, states, scrub)).select(*CLEANED_COLUMNS)
 
 
-def cleaned_input(listings: DataFrame, states: str = "all") -> DataFrame:
+def cleaned_input(listings: DataFrame, states: str = "all", scrub: bool = True) -> DataFrame:
     """Raw listings parsed, rows without zip dropped and cities filled: the input of the dedup passes."""
-    return fill_missing_city(parsed_with_zip(listings, states))
+    return fill_missing_city(parsed_with_zip(listings, states, scrub))
 
 
 def clean_listings(listings: DataFrame, states: str = "all", fill_cities: bool = True, require_zip_code: bool = True) -> DataFrame:

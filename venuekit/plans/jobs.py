@@ -88,7 +88,8 @@ def clean_listings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _cleaned_input(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_plan.cleaned_input(tables.listing_rows(spark, folder))
+    """Listings with a zip and filled cities; all other columns as stored."""
+    return clean_plan.cleaned_input(tables.listing_rows(spark, folder), scrub=False)
 
 
 def fill_missing_city_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +113,8 @@ def dedup_cascade_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_plan.parsed_stage(tables.listing_rows(spark, folder))
+    """Addresses as stored with their parsed parts."""
+    return clean_plan.parsed_stage(tables.listing_rows(spark, folder).select("row_no", "address"), scrub=False)
 
 
 def require_zip_job(spark: SparkSession, folder: str) -> DataFrame:

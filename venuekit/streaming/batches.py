@@ -19,15 +19,14 @@ from ..sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table read as a file stream: new files landing in ``folder`` become new batches.
+    """A stored table, one file or a folder of part files, read as a file stream.
 
-    The schema is declared (taken from the table as stored), never inferred per batch.
+    Files that are added to the folder become new batches. The schema is taken from the table as
+    stored, never inferred per batch.
     """
     schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A stream's plain path must be a folder; a pattern may also name one file.
+    return folder_stream(spark, table_path(folder, "{%s}" % name), schema, max_files_per_trigger)
 
 
 def folder_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
