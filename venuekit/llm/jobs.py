@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuekit.llm import bpe, class_lm, decontamination, language_id, quality, secret_scan, simhash, url_filter
+from venuekit.llm import bpe, class_lm, decontamination, language_id, quality, repeated_text, secret_scan, simhash, url_filter
 from venuekit.llm.url_filter import UrlRule
 from venuekit.session import materialize
 from venuekit.sources.tables import read_table
@@ -114,3 +114,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Find every document that contains a benchmark item: one row per document and item."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return decontamination.mark_leaks(documents, read_table(spark, folder, "benchmark")).select("doc_id", F.inline("leaked"))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all text that repeats over 200 bytes or more, and digest what is left of every document."""
+    cleared = repeated_text.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return cleared.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
