@@ -130,7 +130,8 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     def file(column: pa.Array) -> list[pa.Array]:
         return [_lists([blocks(_octets(t)) for t in column.to_pylist()], BLOCK.names)]
 
-    filed = materialize(with_columns(texts, text, [StructField("blocks", ArrayType(BLOCK))], file).select("row", F.inline("blocks")), "blocks")
+    # Filing is cheaper than keeping its result, so it runs for the counts and again for the rows.
+    filed = with_columns(texts, text, [StructField("blocks", ArrayType(BLOCK))], file).select("row", F.inline("blocks"))
     marks = filed.groupBy("mark").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("mark")
     shared = materialize(filed.join(marks, "mark"), "blocks")
     sample = F.min(F.struct("row", "first", "last")).alias("sample")
