@@ -6,7 +6,7 @@ from venuekit.llm.repeated_text import LENGTH, remove_repeats
 
 def test_equals_comparing_all_strings(spark):
     rng = random.Random(12)
-    make = lambda n: "".join(rng.choices("abcé \n", k=n))
+    make = lambda n: "".join(rng.choices("abcé \n", k=n))
     shared = [make(rng.randint(150, 900)) for _ in range(6)]
     texts = [make(rng.randint(0, 500)) + rng.choice(shared)[rng.randint(0, 99) :] + make(rng.randint(0, 300)) for _ in range(60)]
     texts += [shared[0], shared[0], "a" * 1000, "ab" * 300, "x" * 199, "y" * 200, "z" * 201, "", None, make(3000), make(250) * 3]

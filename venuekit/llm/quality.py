@@ -143,8 +143,8 @@ def language_references(measured: DataFrame, language: str, rules: Rules) -> np.
     counted = measured.filter(F.col(language).isNotNull() & (F.col("n_words") >= rules.min_words_to_compare))
     chars = F.slice("histogram", 1, len(CHAR_CLASSES))
     words = F.slice("histogram", len(CHAR_CLASSES) + 1, BINS)
-    total = lambda part: F.aggregate(part, F.lit(0), lambda a, x: a + x)
-    share = lambda part: F.transform(part, lambda x: x / total(part))
+    total = lambda part: F.aggregate(part, F.lit(0), lambda a, x: a + x)
+    share = lambda part: F.transform(part, lambda x: x / total(part))
     bins = counted.select(language, F.posexplode(F.concat(share(chars), share(words))).alias("bin", "share"))
     sums = bins.groupBy(language, "bin").agg(F.avg("share").alias("share"))
     rows = sums.groupBy(language).agg(F.array_sort(F.collect_list(F.struct("bin", "share"))).alias("bins")).collect()

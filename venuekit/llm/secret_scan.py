@@ -132,5 +132,5 @@ def redact(text: Column, spans: Column) -> Column:
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
     return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)

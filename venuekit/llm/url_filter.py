@@ -109,7 +109,7 @@ def judge_urls(
         .select(id, "host", "path", F.col("fit.rule").alias("rule"), F.col("fit.verdict").alias("ruled")),
         "pages",
     )
-    tally = lambda verdict: F.count(F.when(F.col("ruled") == verdict, 1))
+    tally = lambda verdict: F.count(F.when(F.col("ruled") == verdict, 1))
     sites = ruled.groupBy("host").agg(F.count(F.lit(1)).alias("pages"), tally("allow").alias("allowed"), tally("block").alias("blocked"))
     kind = F.when(2 * F.col("allowed") > F.col("pages"), "trust").when(2 * F.col("blocked") > F.col("pages"), "distrust")
     votes = sites.select("host", kind.alias("kind"), F.greatest("allowed", "blocked").alias("votes")).filter(F.col("kind").isNotNull())
