@@ -30,7 +30,7 @@ def data_dir():
     """Folder holding sf0.001, sf0.01 and sf0.1 (required, from TEST_DATA_DIR)."""
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the test tables")
     return root
 
 

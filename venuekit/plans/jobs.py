@@ -315,7 +315,9 @@ def place_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_coordinates_job(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.place_fields(_places(spark, folder)).select("page_id", "latitude", "longitude")
+    """Coordinates need only the URL, so no page is read or parsed for them."""
+    fetches = tables.place_pages(spark, folder).select("page_id", "final_url").distinct()
+    return fetches.select("page_id", *extract.place_coordinates())
 
 
 def place_sections_job(spark: SparkSession, folder: str) -> DataFrame:
