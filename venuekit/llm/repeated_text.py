@@ -4,14 +4,13 @@ A byte goes if a string of 200 bytes that covers it also starts somewhere else.
 hashes give the hash of any stretch of a text in one step. Every string of 200 bytes is filed under
 its mark, the smallest hash among the 64-byte stretches in it; neighbouring strings mostly share one,
 so a text has one block of strings for every 70 bytes or so. Equal strings have equal marks. Blocks
-whose mark and whole hash both occur twice repeat entirely; only where blocks with one mark differ
-are their single strings compared.
+whose mark and whole hash both occur twice repeat entirely. Where blocks with one mark differ, their
+bytes are sorted as suffixes on both sides of the mark, which shows what single strings they share.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from venuekit.llm.arrow_steps import with_columns
+from venuekit.llm.suffix_sort import sort_suffixes
 from venuekit.session import materialize
 
 LENGTH = 200
@@ -99,20 +99,61 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2].astype(np.int64), edges[1::2].astype(np.int64)
 
 
+def anchor(mark: int, octets: np.ndarray) -> int:
+    """Where in the bytes of a block the stretch lies that gives it its mark."""
+    hashes = stretch_hashes(prefix_hashes(octets), STRETCH)
+    return int(np.argmax((hashes | LOW) == (np.int64(mark).view(np.uint64) | LOW)))
+
+
+def repeated_starts(marks: np.ndarray, bodies: list[bytes]) -> np.ndarray:
+    """Which strings of each block also occur in another one of its mark: a row of flags for each block.
+
+    Equal strings have the stretch of their mark at the same place. So the bytes from there on are
+    sorted as suffixes, and those before it, read backwards, as well. Strings are equal if they share
+    enough bytes in both directions, and those that do so stand together in either order.
+    """
+    count = len(bodies)
+    anchors = np.array([anchor(m, np.frombuffer(b, np.uint8)) for m, b in zip(marks.tolist(), bodies)])
+    starts = np.array([len(b) - LENGTH + 1 for b in bodies])
+    onward = sort_suffixes([b[a:] for a, b in zip(anchors, bodies)], LENGTH, marks)
+    backward = sort_suffixes([b[:a][::-1] for a, b in zip(anchors, bodies)], SPAN - 1, marks)
+    flags = np.zeros((count, SPAN), bool)
+    for before in range(SPAN):
+        key = np.zeros(count, np.int64)
+        for (order, shared), needed in ((onward, LENGTH - before), (backward, before)):
+            alike = np.empty(count, np.int64)
+            alike[order] = np.cumsum(shared < needed)
+            key = key * (count + 1) + alike
+        own = np.flatnonzero((anchors >= before) & (anchors - before < starts))
+        _, where, times = np.unique(key[own], return_inverse=True, return_counts=True)
+        flags[own, anchors[own] - before] = times[where] > 1
+    return flags
+
+
 def shared_strings(contexts: DataFrame) -> DataFrame:
     """(mark, hash, start, stop): the string starts of each block that also occur in another one of its mark."""
     ordered = contexts.repartition("mark").sortWithinPartitions("mark", "hash")
     schema = StructType([*CONTEXT.fields[:2], *RANGE.fields])
 
+    def compare(blocks: pa.Table) -> pa.RecordBatch:
+        marks, hashes = (blocks.column(c).to_numpy() for c in ("mark", "hash"))
+        flags = np.pad(repeated_starts(marks, blocks.column("bytes").to_pylist()), ((0, 0), (1, 1)))
+        edges = np.diff(flags.astype(np.int8), axis=1)
+        (row, start), (_, stop) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (marks[row], hashes[row], start, stop)], names=schema.names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for mark, group in groupby(rows, key=lambda r: r[0]):
-            own = {hash: stretch_hashes(prefix_hashes(np.frombuffer(text, np.uint8)), LENGTH) for _, hash, text in group}
-            _, where, counts = np.unique(np.concatenate(list(own.values())), return_inverse=True, return_counts=True)
-            repeated = np.split(counts[where] > 1, np.cumsum([len(h) for h in own.values()])[:-1])
-            found = [(mark, hash, a, b) for hash, flags in zip(own, repeated) for a, b in zip(*runs(flags))]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=schema.names)
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            marks = batch.column("mark").to_numpy()
+            # The last mark may go on in the next batch.
+            whole = int(np.searchsorted(marks, marks[-1])) if len(marks) else 0
+            if whole or (held and len(marks) and held[-1].column("mark")[-1].as_py() != marks[-1]):
+                yield compare(pa.Table.from_batches([*held, batch.slice(0, whole)]))
+                held = []
+            held.append(batch.slice(whole))
+        if held:
+            yield compare(pa.Table.from_batches(held))
 
     return ordered.mapInArrow(run, schema)
 
