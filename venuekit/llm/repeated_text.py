@@ -174,7 +174,8 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     # Filing is cheaper than keeping its result, so it runs for the counts and again for the rows.
     filed = with_columns(texts, text, [StructField("blocks", ArrayType(BLOCK))], file).select("row", F.inline("blocks"))
     marks = filed.groupBy("mark").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("mark")
-    shared = materialize(filed.join(marks, "mark"), "blocks")
+    # Written first: a join with the table can split a frequent mark among tasks.
+    shared = materialize(filed.join(materialize(marks, "marks"), "mark"), "blocks")
     sample = F.min(F.struct("row", "first", "last")).alias("sample")
     bodies = materialize(shared.groupBy("mark", "hash").agg(F.count(F.lit(1)).alias("times"), sample), "blocks")
     mixed = bodies.groupBy("mark").agg(F.count(F.lit(1)).alias("bodies")).filter("bodies > 1").select("mark")
