@@ -114,3 +114,25 @@ def test_key_violation_is_not_published(spark, scratch):
     with pytest.raises(store.ConstraintViolation):
         store.publish(spark, root, bad)
     assert stage.current_version(spark, root) == version
+
+
+def test_new_ids_follow_without_gaps(spark, scratch):
+    root = os.path.join(scratch, "store")
+    store.seed_store(spark, root, _store_rows(spark, [(10, "A", "1 Elm", "4.5")]))
+    for first in (0, 40):
+        lines = [(n, f"B{n}", "2 Elm", "4") for n in range(first, first + 40)] + [(99, "A", "1 Elm", "3")]
+        load_listings(spark, _enriched(spark, lines).repartition(7), root)
+    assert sorted(r.id for r in store.read_store(spark, root).collect()) == list(range(10, 91))
+
+
+def test_counts_are_reported_before_the_store_changes(spark, scratch):
+    root = os.path.join(scratch, "store")
+    store.create_store(spark, root)
+    version, seen = stage.current_version(spark, root), []
+
+    def record(report):
+        seen.append((report.dropped_no_name, report.rejected, stage.current_version(spark, root)))
+
+    load_listings(spark, _enriched(spark, [(1, None, "x", "1"), (2, " ", "x", "1"), (3, "A", "x", "1")]), root, record=record)
+    assert seen == [(1, 1, version)]
+    assert stage.current_version(spark, root) != version

@@ -2,7 +2,9 @@
 
 Every job reads whole tables, runs its operators and returns the result as a lazy DataFrame.
 Jobs whose purpose includes writing (a stage, a quarantine table, a store version) write under
-the session's work folder and return what they wrote, read back.
+the session's work folder and return what they wrote, read back. Where such a job takes the place of
+its stage or store, runs that name the same place continue each other's work. Reported counts are a
+stage of one row beside it.
 """
 
 from __future__ import annotations
@@ -79,9 +81,9 @@ def clean_listings_frame(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(cleaned, "cleaned_listings")
 
 
-def clean_listings_job(spark: SparkSession, folder: str) -> DataFrame:
+def clean_listings_job(spark: SparkSession, folder: str, cleaned_stage: str | None = None) -> DataFrame:
     """Run the cleaning job and overwrite the cleaned listing stage; returns the stage."""
-    target = os.path.join(new_run_dir(spark, "clean_listings"), "cleaned")
+    target = cleaned_stage or os.path.join(new_run_dir(spark, "clean_listings"), "cleaned")
     cleaned = clean_plan.clean_listings(tables.listing_rows(spark, folder)).select(*CLEANED_COLUMNS)
     stage.write_version(cleaned, target)
     return stage.read_current(spark, target)
@@ -189,12 +191,14 @@ def missing_listings_job(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.missing_listings(clean_listings_frame(spark, folder), tables.enriched_rows(spark, folder))
 
 
-def find_missing_listings_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Overwrite the missing-listings file with the cleaned rows whose name was never enriched."""
+def find_missing_listings_job(spark: SparkSession, folder: str, missing_stage: str | None = None) -> DataFrame:
+    """Overwrite the missing-listings stage with the cleaned rows whose name was never enriched, and count them."""
     missing = reconcile.missing_listings(clean_listings_frame(spark, folder), tables.enriched_rows(spark, folder))
-    target = os.path.join(new_run_dir(spark, "find_missing_listings"), "missing")
+    target = missing_stage or os.path.join(new_run_dir(spark, "find_missing_listings"), "missing")
     stage.write_version(missing, target)
-    return stage.read_current(spark, target)
+    written = stage.read_current(spark, target)
+    stage.report(spark, target + "_report", missing=written.count())
+    return written
 
 
 def pending_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,16 +294,16 @@ def guide_fetch_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     return extract.guide_fetch_coverage(_archive(spark, folder), parsed)
 
 
-def extract_listings_frame(spark: SparkSession, folder: str) -> DataFrame:
+def extract_listings_job(spark: SparkSession, folder: str, raw_stage: str | None = None) -> DataFrame:
+    """Append first sightings of cards new to the stored listings and the raw stage; returns the appended rows."""
+    target = raw_stage or os.path.join(new_run_dir(spark, "extract_listings"), "raw")
+    key = ["restaurant_name", "address"]
+    known = tables.listing_rows(spark, folder).select(*key)
+    earlier = stage.read_current(spark, target)
+    if earlier is not None:
+        known = known.union(earlier.select(*key))
     parsed = extract.parse_guide_pages(tables.guide_pages(spark, folder))
-    return pipeline.extract_listings(parsed, tables.listing_rows(spark, folder))
-
-
-def extract_listings_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Append first sightings of new cards to a raw listing stage; returns the appended rows."""
-    target = os.path.join(new_run_dir(spark, "extract_listings"), "raw_appended")
-    stage.write_version(extract_listings_frame(spark, folder), target)
-    return stage.read_current(spark, target)
+    return stage.append(pipeline.extract_listings(parsed, known), target)
 
 
 # ---- place pages ---------------------------------------------------------------------------
@@ -370,13 +374,13 @@ def enrich_listings_job(spark: SparkSession, folder: str) -> DataFrame:
     return stage.read_current(spark, target)
 
 
-def resume_enrichment_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Enrich the cleaned rows an earlier run did not finish and append them to the stage."""
-    target = os.path.join(new_run_dir(spark, "resume_enrichment"), "enriched_appended")
-    done = [tables.enriched_rows(spark, folder)]
+def resume_enrichment_job(spark: SparkSession, folder: str, enriched_stage: str | None = None) -> DataFrame:
+    """Enrich the cleaned rows earlier runs did not finish and append them to the stage; returns the appended rows."""
+    target = enriched_stage or os.path.join(new_run_dir(spark, "resume_enrichment"), "enriched")
+    earlier = stage.read_current(spark, target)
+    done = [tables.enriched_rows(spark, folder), *([] if earlier is None else [earlier])]
     rows = pipeline.resume_enrichment(clean_listings_frame(spark, folder), _places(spark, folder, distinct=False), done)
-    stage.write_version(rows, target)
-    return stage.read_current(spark, target)
+    return stage.append(rows, target)
 
 
 # ---- loading and the venue store -----------------------------------------------------------
@@ -388,8 +392,12 @@ def _seeded_store(spark: SparkSession, folder: str, name: str) -> str:
     return root
 
 
-def require_name_job(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.require_name(tables.enriched_rows(spark, folder)).select("line_no", *STAGE_COLUMNS)
+def require_name_job(spark: SparkSession, folder: str, report_stage: str | None = None) -> DataFrame:
+    """Enriched rows with a name; how many had none is reported."""
+    rows = tables.enriched_rows(spark, folder)
+    target = report_stage or os.path.join(new_run_dir(spark, "require_name"), "require_name_report")
+    stage.report(spark, target, dropped_no_name=rows.filter(F.col("restaurant_name").isNull()).count())
+    return cleaning.require_name(rows).select("line_no", *STAGE_COLUMNS)
 
 
 def nullify_missing_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,10 +418,19 @@ def upsert_store_job(spark: SparkSession, folder: str) -> DataFrame:
     return store.upsert(spark, root, load.upsert_batch(rows))
 
 
-def load_listings_job(spark: SparkSession, folder: str) -> DataFrame:
-    root = _seeded_store(spark, folder, "load_listings")
-    quarantine = os.path.join(os.path.dirname(root), "quarantine")
-    load.load_listings(spark, tables.enriched_rows(spark, folder), root, quarantine)
+def load_listings_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Load the enriched rows into the store, which starts as the stored venue table; returns the store.
+
+    Rejected lines and the counts of a load are stages beside the store.
+    """
+    root = store_root or os.path.join(new_run_dir(spark, "load_listings"), "store")
+    if not store.exists(spark, root):
+        store.seed_store(spark, root, tables.venue_store(spark, folder))
+
+    def record(report: load.LoadReport) -> None:
+        stage.report(spark, root + "_report", dropped_no_name=report.dropped_no_name, rejected=report.rejected)
+
+    load.load_listings(spark, tables.enriched_rows(spark, folder), root, root + "_quarantine", record=record)
     return store.read_store(spark, root)
 
 
@@ -430,11 +447,11 @@ def snapshot_store_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_export_csv_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the store in the stage layout to CSV; returns the exported rows."""
+    """Export the store in the stage layout to CSV; returns the file's rows, read back."""
     rows = load.export_layout(tables.venue_store(spark, folder))
     target = os.path.join(new_run_dir(spark, "store_export_csv"), "export")
     csv_stage.write_csv(rows, target)
-    return rows
+    return csv_stage.read_csv(spark, target, STAGE_COLUMNS)
 
 
 def enrich_and_load_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from ..functions.text import WS_RE2, is_blank
 from ..operators.cleaning import nullify_missing, require_name
 from ..operators.dedup import first_per_group
 from ..schemas import NOT_AVAILABLE, PLACEHOLDERS, SECTION_COLUMNS, STAGE_COLUMNS, STORE_KEY
+from ..session import materialize
 from ..sources import stage, store
 
 
@@ -68,13 +70,15 @@ class LoadReport:
 
 
 def load_listings(
-    spark: SparkSession, enriched: DataFrame, store_root: str, quarantine_root: str | None = None, tag: str | None = None
+    spark: SparkSession, enriched: DataFrame, store_root: str, quarantine_root: str | None = None, tag: str | None = None,
+    record: Callable[[LoadReport], None] | None = None,
 ) -> LoadReport:
     """Load the enriched stage into the store: scrub, reject, keep the latest line per key, merge.
 
     Creates the store if absent, counts rows dropped for having no name, writes rejected lines
     to the quarantine stage and publishes the merged store as a new version. An empty input
-    leaves the store unchanged.
+    leaves the store unchanged. ``record`` gets the counts before the store changes, so a load that
+    took effect has always been reported.
     """
     store.create_store(spark, store_root)
     rows = scrubbed(enriched)
@@ -89,9 +93,11 @@ def load_listings(
         F.count_if(named & F.coalesce(usable, F.lit(False))).alias("loadable"),
     ).first()
     dropped, rejected = figures["dropped"], figures["rejected"]
+    if record is not None:
+        record(LoadReport(None, dropped, rejected))
     if figures["loadable"] == 0:
         return LoadReport(None, dropped, rejected)
-    batch = upsert_batch(rows)
+    batch = materialize(upsert_batch(rows), "load")
     merged = store.merge(store.read_store(spark, store_root), batch)
     version = store.publish(spark, store_root, merged, tag=tag, touched=batch)
     return LoadReport(version, dropped, rejected)

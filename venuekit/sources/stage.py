@@ -9,13 +9,16 @@ half-written stage.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import materialize
 from . import fs
 
+LOG = logging.getLogger(__name__)
 POINTER = "_CURRENT"
 
 
@@ -67,6 +70,27 @@ def write_version(df: DataFrame, stage: str, partition_by=None, tag: str | None
     return version
 
 
+def append(df: DataFrame, stage: str) -> DataFrame:
+    """Add rows to the current version of ``stage``, creating it if absent; returns the added rows.
+
+    The rows are settled before the stage changes, so they may be computed from the stage itself.
+    """
+    spark = df.sparkSession
+    rows = materialize(df, "appended")
+    version = current_version(spark, stage)
+    if version is None:
+        write_version(rows, stage)
+    else:
+        rows.write.mode("append").parquet(version_path(stage, version))
+    return rows
+
+
+def report(spark: SparkSession, stage: str, **figures: int) -> None:
+    """Log figures of a run and publish them as the one row of ``stage``."""
+    LOG.info("%s: %s", os.path.basename(stage), figures)
+    write_version(spark.createDataFrame([tuple(figures.values())], ", ".join(f"{name} bigint" for name in figures)), stage)
+
+
 def read_current(spark: SparkSession, stage: str, schema=None) -> DataFrame | None:
     """The current version of ``stage``, or None when the stage has never been written."""
     version = current_version(spark, stage)

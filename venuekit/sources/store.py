@@ -17,10 +17,11 @@ import datetime as _dt
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schemas import STAGE_COLUMNS, STORE_COLUMNS, STORE_KEY, STORE_SCHEMA
+from ..session import materialize
 from . import fs, stage
 
 DECLARATION = "_TABLE"
@@ -65,22 +66,38 @@ def key_violations(df: DataFrame) -> DataFrame:
     return df.filter(null_key).select(*STORE_KEY).unionByName(dup.select(*STORE_KEY))
 
 
+def number_keys(keys: DataFrame) -> DataFrame:
+    """Add ``number`` to every row: 1, 2, 3 and so on without gaps.
+
+    Each partition counts its own rows; only one count per partition is summed up in order.
+    """
+    placed = materialize(keys.withColumn("_place", F.monotonically_increasing_id()), "new-keys")
+    placed = placed.withColumn("_part", F.shiftright("_place", 33))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    within = F.col("_place") - F.shiftleft("_part", 33)
+    return placed.join(offsets, "_part").select(*keys.columns, (F.col("_offset") + within + 1).alias("number"))
+
+
 def merge(store: DataFrame, batch: DataFrame, now=None) -> DataFrame:
     """Upsert ``batch`` (34 stage columns, one row per key) into ``store``.
 
     Matched keys keep id and created_at and take every batch value, NULLs included; updated_at
-    becomes ``now``. New keys get ids above the store's largest id. Unmatched store rows pass
+    becomes ``now``. New keys get the ids that follow the store's largest one. Unmatched store rows pass
     through unchanged. The join is a full outer equi-join on the key (NULL keys never match).
     """
     now = F.current_timestamp() if now is None else now
     s = store.select(*[F.col(c).alias("s_" + c) for c in STORE_COLUMNS]).withColumn("_in_store", F.lit(True))
-    b = batch.select(*[F.col(c).alias("b_" + c) for c in STAGE_COLUMNS]).withColumn("_in_batch", F.lit(True))
+    new = number_keys(batch.select(*STORE_KEY).join(store.select(*STORE_KEY), STORE_KEY, "left_anti"))
+    b = batch.join(new, STORE_KEY, "left").select(*[F.col(c).alias("b_" + c) for c in STAGE_COLUMNS], "number")
+    b = b.withColumn("_in_batch", F.lit(True))
     cond = (F.col("s_restaurant_name") == F.col("b_restaurant_name")) & (F.col("s_cleaned_address") == F.col("b_cleaned_address"))
     joined = s.join(b, cond, "full_outer")
     in_batch = F.col("_in_batch").isNotNull()
     in_store = F.col("_in_store").isNotNull()
     max_id = store.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    new_id = max_id + 1 + F.monotonically_increasing_id()
+    new_id = max_id + F.col("number")
     out = joined.select(
         F.when(in_store, F.col("s_id")).otherwise(new_id).alias("id"),
         F.when(in_store, F.col("s_created_at")).otherwise(now).alias("created_at"),

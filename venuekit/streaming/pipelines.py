@@ -20,7 +20,7 @@ from ..operators.dedup import fill_missing_city, first_per_group
 from ..operators.enrich import with_lookup_url
 from ..operators.extract import latest_per_key, parse_guide_pages, parse_place_pages, place_fields
 from ..operators.reconcile import anti_join_keys
-from ..plans.load import load_listings
+from ..plans.load import LoadReport, load_listings
 from ..plans.pipeline import EXTRACTED_COLUMNS, extract_listings
 from ..schemas import CLEANED_COLUMNS, CLEANED_SCHEMA, ENRICHED_COLUMNS, EXTRACTED_SCHEMA, PLACE_FIELD_TYPES, PLACE_FIELDS, RAW_FIELDS
 from ..sources import stage, store
@@ -142,7 +142,7 @@ class StoreUpsert:
 
     The store version published by a batch carries that batch's id; a replayed batch whose id is
     not newer than the store's is skipped, so no batch takes effect twice. Rows dropped for a
-    missing name are reported per batch.
+    missing name are reported per batch, before the store changes.
     """
 
     store_root: str
@@ -153,14 +153,17 @@ class StoreUpsert:
         applied = stage.current_tag(spark, self.store_root)
         if applied is not None and applied.isdigit() and int(applied) >= batch_id:
             return
-        report = load_listings(spark, batch, self.store_root, tag=str(batch_id))
+
+        def record(report: LoadReport) -> None:
+            rows = [(batch_id, report.dropped_no_name, report.rejected)]
+            BatchLog(self.report_root).write(
+                spark.createDataFrame(rows, "batch bigint, dropped_no_name bigint, rejected bigint"), batch_id
+            )
+
+        report = load_listings(spark, batch, self.store_root, tag=str(batch_id), record=record)
         if report.version is None:
             current = stage.current_version(spark, self.store_root)
             stage.switch(spark, self.store_root, current, str(batch_id))
-        rows = [(batch_id, report.dropped_no_name, report.rejected)]
-        BatchLog(self.report_root).write(
-            spark.createDataFrame(rows, "batch bigint, dropped_no_name bigint, rejected bigint"), batch_id
-        )
 
 
 def upsert_stream(spark: SparkSession, source: DataFrame, store_root: str, root: str) -> DataFrame:
