@@ -2,8 +2,9 @@
 
 Words are assigned to classes by exchange clustering. A text's probability is that of its classes,
 each given the one before, times that of each word within its class. Counts come from all training
-texts. Frequent words are clustered one by one; all others are clustered by how they end, so every
-word, seen or not, has a class.
+texts. The most frequent words are clustered one by one, with all others grouped by how they end.
+From there, sweeps over a table of neighbours move every word, however rare, to the class that suits
+its own neighbours best. A word that training never saw takes the class most common for its ending.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
 
 from venuekit.llm.arrow_steps import slices, with_columns
 from venuekit.session import materialize, ship_package
@@ -26,6 +28,7 @@ from venuekit.session import materialize, ship_package
 #: Stands for the end of a text; no word is empty.
 END = b""
 ADDED = 0.1
+#: Words clustered one by one, as a start for the sweeps over all words.
 CLUSTERED_WORDS = 1000
 ENDINGS = 255
 CLASSES = 64
@@ -34,6 +37,13 @@ SWEEPS = 8
 DICTIONARY_WORDS = 200_000
 #: Distinct words that a task gathers before it passes their counts on.
 GATHERED_WORDS = 400_000
+#: Tokens whose neighbours a task gathers before it passes them on.
+GATHERED_TOKENS = 2_000_000
+#: Sweeps over all words end when one gains less log-likelihood a token.
+LEAST_GAIN = 0.001
+#: Codes of a word's neighbours: the class after it, the class before it, the word itself.
+SELF = 2 * CLASSES
+CODES = SELF + 1
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -179,12 +189,268 @@ def exchange_clusters(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = S
     return own
 
 
+def rare_number(word: bytes) -> int:
+    """The number of a word outside the dictionary: even, below zero, from a 62-bit hash."""
+    return (int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True) | -(1 << 63)) & -2
+
+
+def last_bytes(word: bytes) -> int:
+    """A number for the last two bytes of a word, or for its only one."""
+    return int.from_bytes(word[-2:], "big") + (len(word) < 2) * 65536
+
+
+ENDS = 65536 + 256
+
+
+def _lists(values: np.ndarray, rows: np.ndarray, count: int) -> pa.Array:
+    """Values as lists, given the ascending row of each."""
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(count + 1)), pa.int32()), pa.array(values, pa.int64()))
+
+
+def neighbours(texts: DataFrame, text: str, numbers: dict[bytes, int]) -> DataFrame:
+    """(word, near, far): the neighbours of every word in all texts, in one row or several.
+
+    ``near`` has pairs of 32-bit integers for neighbours in the dictionary: twice the number, plus one
+    if it comes before, or -1 for the word itself; then how often. ``far`` has the number of each other
+    neighbour as often as it occurs, plus one if it comes before.
+    """
+    schema = StructType([StructField("word", LongType()), StructField("near", BinaryType()), StructField("far", ArrayType(LongType()))])
+    shared = texts.sparkSession.sparkContext.broadcast(numbers)
+    end, width = numbers[END], 2 * len(numbers) + 1
+
+    def packed(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        left, right = np.concatenate([r[:-1] for r in rows]), np.concatenate([r[1:] for r in rows])
+        twice = left != right
+        other = np.concatenate([right, left[twice]])
+        before = np.arange(len(other)) >= len(left)
+        words, own = np.unique(np.concatenate([left, right[twice]]), return_inverse=True)
+        alone = np.append(~twice, np.zeros(len(other) - len(left), bool))
+        near = alone | (other >= 0)
+        code = np.where(alone, -1, 2 * other + before)
+        keys, times = np.unique(own[near] * width + code[near] + 1, return_counts=True)
+        row, code = np.divmod(keys, width)
+        pairs = np.stack([code - 1, times], 1).astype(np.int32)
+        ends = np.searchsorted(row, np.arange(len(words) + 1)) * 8
+        order = np.argsort(own[~near], kind="stable")
+        far = _lists((other + before)[~near][order], own[~near][order], len(words))
+        near = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(pairs)])
+        batch = pa.RecordBatch.from_arrays([pa.array(words), near, far], names=schema.names)
+        yield from (batch.slice(i, 10_000) for i in range(0, len(words), 10_000))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, rows, size = dict(shared.value), [], 0
+        for batch in batches:
+            for part in slices(batch, text):
+                if len(known) > len(shared.value) + GATHERED_WORDS:
+                    known = dict(shared.value)
+                row = [end]
+                for value in part.column(text).to_pylist():
+                    words = tokens(value)
+                    for w in words:
+                        if w not in known:
+                            known[w] = rare_number(w)
+                    row.extend(map(known.__getitem__, words))
+                rows.append(np.array(row, np.int64))
+                size += len(row)
+                if size > GATHERED_TOKENS:
+                    yield from packed(rows)
+                    rows, size = [], 0
+        if rows:
+            yield from packed(rows)
+
+    return texts.select(text).mapInArrow(run, schema)
+
+
+def _table(entries: pa.Array) -> np.ndarray:
+    """Lists of (count * 256 + code) as rows of counts by code; entries below zero are left out."""
+    values = entries.flatten().to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(len(entries)), np.diff(entries.offsets.to_numpy()))[values >= 0]
+    values = values[values >= 0]
+    return np.bincount(rows * CODES + values % 256, values // 256, len(entries) * CODES).reshape(-1, CODES)
+
+
+def _entries(table: np.ndarray) -> pa.Array:
+    rows, codes = np.nonzero(table)
+    return _lists(table[rows, codes].astype(np.int64) * 256 + codes, rows, len(table))
+
+
+VECTOR = StructType([StructField("word", LongType()), StructField("state", LongType()), StructField("entries", ArrayType(LongType()))])
+STATE = StructType(VECTOR.fields[:2])
+
+
+def class_neighbours(near: DataFrame, far: DataFrame, states: DataFrame, class_of: np.ndarray) -> DataFrame:
+    """(word, state, entries): how often each class stands after and before each word.
+
+    A word's state is its class plus ``CLASSES`` times the number of its ending.
+    """
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = batch.column("near")
+            sizes = np.diff(np.frombuffer(pairs.buffers()[1], np.int32)[pairs.offset : pairs.offset + len(pairs) + 1]) // 8
+            code, times = np.frombuffer(b"".join(pairs.to_pylist()), np.int32).reshape(-1, 2).T
+            classes = np.where(code < 0, SELF, class_of[code >> 1] + CLASSES * (code & 1))
+            table = np.bincount(np.repeat(np.arange(len(pairs)), sizes) * CODES + classes, times, len(pairs) * CODES)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), _entries(table.reshape(-1, CODES))], names=["word", "entries"])
+
+    def merged(part: pa.Table) -> pa.RecordBatch:
+        words, entries = part.column("word").to_numpy(), part.column("entries").combine_chunks()
+        first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+        values = entries.flatten().to_numpy(zero_copy_only=False)
+        sizes = np.diff(entries.offsets.to_numpy())
+        rows = np.repeat(np.cumsum(np.append(False, words[1:] != words[:-1])), sizes)
+        states = np.zeros(len(first), np.int64)
+        states[rows[values < 0]] = -1 - values[values < 0]
+        return pa.RecordBatch.from_arrays([pa.array(words[first]), pa.array(states), _entries(_table(_lists(values, rows, len(first))))], names=VECTOR.names)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            words = batch.column("word").to_numpy()
+            if not len(words):
+                continue
+            # The last word may go on in the next batch.
+            whole = int(np.searchsorted(words, words[-1]))
+            if whole or (held and held[-1].column("word")[-1].as_py() != words[-1]):
+                yield merged(pa.Table.from_batches([*held, batch.slice(0, whole)]))
+                held = []
+            held.append(batch.slice(whole))
+        if held:
+            yield merged(pa.Table.from_batches(held))
+
+    schema = StructType([VECTOR["word"], VECTOR["entries"]])
+    code = F.col("state") % CLASSES + CLASSES * F.col("before")
+    distant = far.join(states.withColumnRenamed("word", "other"), "other").groupBy("word", code.alias("code")).agg(F.sum("times").alias("times"))
+    parts = near.select("word", "near").mapInArrow(project, schema)
+    parts = parts.union(distant.select("word", F.array(F.col("times") * 256 + F.col("code"))))
+    parts = parts.union(states.select("word", F.array(-1 - F.col("state"))))
+    return parts.repartition("word").sortWithinPartitions("word").mapInArrow(merge, VECTOR)
+
+
+def class_pairs(vectors: DataFrame) -> np.ndarray:
+    """How often each class follows each other one."""
+    schema = StructType([StructField("pair", LongType()), StructField("count", LongType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        between = np.zeros((CLASSES, CLASSES))
+        for batch in batches:
+            own, table = batch.column("state").to_numpy() % CLASSES, _table(batch.column("entries"))
+            member = np.eye(CLASSES)[own]
+            between += member.T @ table[:, :CLASSES] + np.diag(table[:, SELF] @ member)
+        pairs = np.flatnonzero(between)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(between.ravel()[pairs].astype(np.int64))], names=schema.names)
+
+    between = np.zeros(CLASSES * CLASSES)
+    for row in vectors.mapInArrow(run, schema).groupBy("pair").agg(F.sum("count").alias("count")).collect():
+        between[row.pair] = row["count"]
+    return between.reshape(CLASSES, CLASSES)
+
+
+def best_classes(table: np.ndarray, own: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """The class where each word makes the class sequence likeliest while all other words stay.
+
+    ``table`` has a row of neighbour counts for each word, ``own`` its class. The last class is kept
+    for the end of a text.
+    """
+    size, every = len(own), np.arange(len(own))
+    after, before, alone = table[:, :CLASSES], table[:, CLASSES:SELF], table[:, SELF]
+    gain = np.zeros((size, CLASSES))
+    for counts, others, pairs in ((after, before, between.T), (before, after, between)):
+        word, near = np.nonzero(counts)
+        if not len(word):
+            continue
+        n, old = counts[word, near], own[word]
+        # Most words share few different counts, so each step is worked out once for all of them.
+        kinds, at = np.unique(n.astype(np.int64) * CLASSES + near, return_inverse=True)
+        base, more = pairs[kinds % CLASSES], (kinds // CLASSES)[:, None]
+        steps = (_weight(base + more) - _weight(base))[at]
+        # Without the word itself, its own class has fewer pairs.
+        left = pairs[near, old] - n
+        steps[np.arange(len(word)), old] = _weight(left + n) - _weight(left)
+        inner = np.flatnonzero(near == old)
+        base = pairs[old[inner]] - others[word[inner]]
+        base[np.arange(len(inner)), old[inner]] -= n[inner] + alone[word[inner]]
+        steps[inner] = _weight(base + n[inner, None]) - _weight(base)
+        first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        gain[word[first]] += np.add.reduceat(steps, first)
+    corner = np.tile(np.diag(between), (size, 1))
+    corner[every, own] -= after[every, own] + before[every, own] + alone
+    gain += _weight(corner + after + before + alone[:, None]) - _weight(corner + after) - _weight(corner + before) + _weight(corner)
+    for counts, totals in ((after, between.sum(1)), (before, between.sum(0))):
+        n = counts.sum(1) + alone
+        rest = np.tile(totals, (size, 1))
+        rest[every, own] -= n
+        gain -= _weight(rest + n[:, None]) - _weight(rest)
+    return gain[:, :-1].argmax(1)
+
+
+def takes_turn(words: np.ndarray, turn: int) -> np.ndarray:
+    """Which words may move in a sweep: another half each time."""
+    mixed = (words.view(np.uint64) + np.uint64(turn << 32)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed >> np.uint64(63) == 1
+
+
+def sweep(vectors: DataFrame, between: np.ndarray, turn: int) -> DataFrame:
+    """(word, state) with the best class of every second word; the end of a text stays.
+
+    If all words moved at once, those that attract each other would keep changing places.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
+                states = part.column("state").to_numpy()
+                own = states % CLASSES
+                new, moving = own.copy(), np.flatnonzero(takes_turn(part.column("word").to_numpy(), turn) & (own != CLASSES - 1))
+                new[moving] = best_classes(_table(part.column("entries"))[moving], own[moving], between)
+                yield pa.RecordBatch.from_arrays([part.column("word"), pa.array(states - own + new)], names=STATE.names)
+
+    return vectors.mapInArrow(run, STATE)
+
+
+def likelihood(between: np.ndarray) -> float:
+    """Log-likelihood of all words under their classes, up to a constant."""
+    return float(_weight(between).sum() - _weight(between.sum(0)).sum() - _weight(between.sum(1)).sum())
+
+
+def dictionary_classes(states: DataFrame, size: int) -> np.ndarray:
+    found = states.filter("word >= 0").select("word", (F.col("state") % CLASSES).alias("class")).toPandas()
+    class_of = np.full(size, CLASSES - 1)
+    class_of[found["word"].to_numpy(np.int64)] = found["class"].to_numpy(np.int64)
+    return class_of
+
+
+def cluster_all(texts: DataFrame, text: str, numbers: dict[bytes, int], states: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Move words in parallel, half of them in each sweep, until the likelihood hardly grows.
+
+    Returns the best states, the classes of the dictionary and how often each class follows each other one.
+    """
+    links = materialize(neighbours(texts, text, numbers), "neighbours")
+    before = F.pmod("far", F.lit(2))
+    distant = links.select("word", F.explode("far").alias("far")).select("word", (F.col("far") - before).alias("other"), before.alias("before"))
+    far = materialize(distant.groupBy("word", "other", "before").agg(F.count(F.lit(1)).alias("times")), "neighbours")
+    best = None
+    for k in range(2 * SWEEPS + 1):
+        class_of = dictionary_classes(states, len(numbers))
+        vectors = materialize(class_neighbours(links, far, states, class_of), "classes")
+        between = class_pairs(vectors)
+        reached = likelihood(between)
+        gain = reached - best[0] if best else np.inf
+        if gain > 0:
+            best = reached, states, class_of, between
+        if k == 2 * SWEEPS or gain <= LEAST_GAIN * between.sum():
+            break
+        states = materialize(sweep(vectors, between, k), "classes")
+    return best[1:]
+
+
 @dataclass
 class Model:
-    """What scoring needs besides the counts of rare words."""
+    """What scoring needs besides the counts and classes of rare words."""
 
-    symbols: Symbols
     class_of: np.ndarray
+    ending_class: np.ndarray
     transition: np.ndarray
     class_total: np.ndarray
     dictionary: dict[bytes, int]
@@ -198,24 +464,41 @@ def train(texts: DataFrame, text: str = "text") -> Model:
     """Learn counts and classes from all rows of ``texts``; null texts count as empty."""
     counts = materialize(word_counts(texts, text), "words")
     dictionary = most_frequent(counts, DICTIONARY_WORDS)
-    ranked = sorted(dictionary.items(), key=lambda x: (-x[1], x[0]))[:CLUSTERED_WORDS]
-    symbols = Symbols(dict(ranked))
-    pairs = symbol_pairs(texts, text, symbols)
-    class_of = exchange_clusters(pairs)
-    member = np.eye(CLASSES)[class_of]
-    between = member.T @ pairs @ member
+    ranked = sorted(dictionary.items(), key=lambda x: (-x[1], x[0]))
+    symbols = Symbols(dict(ranked[:CLUSTERED_WORDS]))
+    start = exchange_clusters(symbol_pairs(texts, text, symbols))
+    numbers = {w: i for i, w in enumerate([*(w for w, _ in ranked), END])}
+    shared = counts.sparkSession.sparkContext.broadcast(numbers)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = shared.value.get
+        for batch in batches:
+            words = batch.column("word").to_pylist()
+            own = [rare_number(w) if (n := find(w)) is None else n for w in words]
+            states = [int(start[symbols.of(w)]) + CLASSES * last_bytes(w) for w in words]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (own, states)] + [batch.column(c) for c in ("word", "count")], names=["number", "state", "bytes", "count"])
+
+    numbered = counts.mapInArrow(number, "number long, state long, bytes binary, count long")
+    # Words with equal numbers share a class.
+    states = materialize(numbered.groupBy(F.col("number").alias("word")).agg(F.min("state").alias("state")), "classes")
+    states, class_of, between = cluster_all(texts, text, numbers, states)
     transition = np.log10((between + ADDED) / (between.sum(1, keepdims=True) + ADDED * CLASSES))
-    total = counts.agg(F.sum("count").alias("tokens"), F.count(F.lit(1)).alias("words")).first()
+    classes = states.select("word", (F.col("state") % CLASSES).cast("int").alias("class"), F.expr(f"state div {CLASSES}").alias("ending"))
     # Each class leaves room for the words that it has and for one unseen word.
-    frequent = counts.sparkSession.createDataFrame([(w, i) for w, i in symbols.number.items()], "word binary, symbol int")
-    group = F.crc32(F.substring("word", F.greatest(F.length("word") - 1, F.lit(1)), F.lit(2))) % ENDINGS + symbols.endings
-    sizes = counts.join(F.broadcast(frequent), "word", "left").groupBy(F.coalesce("symbol", group).alias("symbol")).agg(F.count(F.lit(1)).alias("words"))
     words = np.ones(CLASSES)
-    for row in sizes.collect():
-        words[class_of[row.symbol]] += row.words
-    class_total = np.log10(pairs.sum(0) @ member + ADDED * words)
-    symbols_end = {END: int(pairs[:, symbols.end].sum())} if pairs.any() else {}
-    return Model(symbols, class_of, transition, class_total, dictionary | symbols_end, int(total.tokens or 0), int(total.words), counts)
+    for row in classes.groupBy("class").agg(F.count(F.lit(1)).alias("words")).collect():
+        words[row["class"]] += row.words
+    ending_class = np.full(ENDS + 1, words[:-1].argmax())
+    by_ending = classes.filter(F.col("class") < CLASSES - 1).groupBy("ending", "class").agg(F.count(F.lit(1)).alias("words"))
+    for row in by_ending.groupBy("ending").agg(F.max(F.struct("words", "class")).alias("most")).collect():
+        ending_class[row.ending] = row.most["class"]
+    class_total = np.log10(between.sum(0) + ADDED * words)
+    total = counts.agg(F.sum("count").alias("tokens"), F.count(F.lit(1)).alias("words")).first()
+    ends = int(between[:, -1].sum())
+    rare = numbered.filter("number < 0").join(classes.withColumnRenamed("word", "number"), "number").select(F.col("bytes").alias("word"), "count", "class")
+    known = dictionary | ({END: ends} if ends else {})
+    order = [numbers[w] for w in known]
+    return Model(class_of[order], ending_class, transition, class_total, known, int(total.tokens or 0), int(total.words), materialize(rare, "words"))
 
 
 class Scorer:
@@ -223,27 +506,42 @@ class Scorer:
 
     def __init__(self, model: Model):
         self.model = model
-        words = list(model.dictionary)
-        self.place = {w: i for i, w in enumerate(words)}
-        self.classes = model.class_of[[model.symbols.of(w) for w in words]] if words else np.zeros(0, np.int64)
-        self.logs = np.log10(np.array([model.dictionary[w] for w in words], float) + ADDED)
+        self.place = {w: i for i, w in enumerate(model.dictionary)}
+        self.logs = np.log10(np.array(list(model.dictionary.values()), float) + ADDED)
+
+    def score(self, text: str | None) -> tuple[int, int, float, float, list[bytes], list[int], np.ndarray]:
+        """(tokens, known tokens, log counts, log of the class part, rare words, their numbers, open steps).
 
-    def score(self, text: str | None) -> tuple[int, int, float, float, list[bytes], list[int]]:
-        """(tokens, known tokens, log counts, log of the class part, rare words, their numbers)."""
+        Steps from class to class that involve a rare word stay open: first come the number of rare words and
+        the class of each if it is unseen, then both sides of each step, a rare word as ``CLASSES`` plus its place.
+        """
         model, words = self.model, tokens(text)
         find = self.place.get
         places = np.fromiter((find(w, -1) for w in words), np.int64, len(words))
         known = places >= 0
-        classes = np.empty(len(words), np.int64)
-        classes[known] = self.classes[places[known]]
-        other = np.flatnonzero(~known)
-        rare = [words[i] for i in other.tolist()]
-        if rare:
-            classes[other] = model.class_of[[model.symbols.of(w) for w in rare]]
-        before = np.concatenate([[model.class_of[-1]], classes[:-1]])
-        path = model.transition[before, classes].sum() - model.class_total[classes].sum()
+        sides = np.empty(len(words) + 1, np.int64)
+        sides[0] = CLASSES - 1
+        sides[1:][known] = model.class_of[places[known]]
+        rare = [words[i] for i in np.flatnonzero(~known).tolist()]
         numbers = Counter(rare)
-        return len(words), int(known.sum()), float(self.logs[places[known]].sum()), float(path), list(numbers), list(numbers.values())
+        at = {w: CLASSES + i for i, w in enumerate(numbers)}
+        sides[1:][~known] = [at[w] for w in rare]
+        before, classes = sides[:-1], sides[1:]
+        closed = (before < CLASSES) & known
+        path = model.transition[before[closed], classes[closed]].sum() - model.class_total[classes[known]].sum()
+        unseen = [model.ending_class[last_bytes(w)] for w in numbers]
+        steps = np.concatenate([[len(numbers)], unseen, np.stack([before, classes], 1)[~closed].ravel()]).astype(np.int32)
+        return len(words), int(known.sum()), float(self.logs[places[known]].sum()), float(path), list(numbers), list(numbers.values()), steps
+
+
+def open_steps(found: np.ndarray, steps: np.ndarray, transition: np.ndarray, class_total: np.ndarray) -> float:
+    """The log of the steps that scoring left open, with the (place * CLASSES + class) found for rare words."""
+    rare = steps[0]
+    classes = np.concatenate([np.arange(CLASSES), steps[1 : rare + 1]])
+    classes[CLASSES + found // CLASSES] = found % CLASSES
+    sides = steps[rare + 1 :].reshape(-1, 2)
+    before, after = classes[sides].T
+    return float(transition[before, after].sum() - class_total[after[sides[:, 1] >= CLASSES]].sum())
 
 
 _SCORERS: dict[str, Scorer] = {}
@@ -254,8 +552,8 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     ``base_score`` is the log10 probability under plain word frequencies, ``score`` under the class
     model. Perplexity is 10 ** (-score / n_tokens). Null and empty texts consist of the end alone.
-    Existing columns of these names are replaced. Counts of words outside the dictionary are looked
-    up by a join, so every count is exact however large the vocabulary.
+    Existing columns of these names are replaced. Counts and classes of words outside the dictionary
+    are looked up by a join, so every count is exact however large the vocabulary.
     """
     spark = docs.sparkSession
     counts, model.counts = model.counts, None
@@ -268,19 +566,31 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
             _SCORERS.clear()
             _SCORERS[key] = Scorer(shared.value)
         scored = zip(*map(_SCORERS[key].score, texts.to_pylist()))
-        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
+        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.int32())]
         return [pa.array(column, kind) for column, kind in zip(scored, kinds)]
 
     fields = [StructField(n, LongType()) for n in ("n_tokens", "n_known")] + [StructField(n, DoubleType()) for n in ("logs", "path")]
-    fields += [StructField("rare", ArrayType(BinaryType())), StructField("numbers", ArrayType(LongType()))]
+    fields += [StructField("rare", ArrayType(BinaryType())), StructField("numbers", ArrayType(LongType())), StructField("steps", ArrayType(IntegerType()))]
     own = docs.drop("train_tokens", "base_score", "score", "row")
     scored = with_columns(own, text, fields, compute).drop(text).withColumn("row", F.monotonically_increasing_id())
     scored = materialize(scored, "scores")
-    rare = scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("numbers").alias("number"))))
+    rare = scored.select("row", F.posexplode(F.arrays_zip(F.col("rare").alias("word"), F.col("numbers").alias("number"))).alias("place", "rare"))
+    rare = rare.select("row", "place", "rare.*")
     found = rare.join(counts, "word").groupBy("row").agg(
-        F.sum("number").alias("found"), F.sum(F.col("number") * F.log10(F.col("count") + ADDED)).alias("found_logs")
+        F.sum("number").alias("found"),
+        F.sum(F.col("number") * F.log10(F.col("count") + ADDED)).alias("found_logs"),
+        F.collect_list(F.col("place") * CLASSES + F.col("class")).alias("classes"),
     )
     joined = scored.drop("rare", "numbers").join(found, "row", "left").fillna(0, ["found", "found_logs"])
+    classes = F.coalesce("classes", F.array().cast("array<int>"))
+    joined = joined.withColumn("steps", F.concat(F.array(F.size(classes)), classes, "steps")).drop("classes")
+    transition, class_total = model.transition, model.class_total
+
+    def close(column: pa.Array) -> list[pa.Array]:
+        rows = np.split(column.flatten().to_numpy(), np.cumsum(np.diff(column.offsets.to_numpy()))[:-1])
+        return [pa.array([open_steps(r[1 : r[0] + 1], r[r[0] + 1 :], transition, class_total) for r in rows], pa.float64())]
+
+    joined = with_columns(joined, "steps", [StructField("rest", DoubleType())], close)
     n_known = F.col("n_known") + F.col("found")
     logs = F.col("logs") + F.col("found_logs") + (F.col("n_tokens") - n_known) * float(np.log10(ADDED))
     denominator = float(np.log10(model.train_tokens + ADDED * (model.train_words + 1)))
@@ -290,5 +600,5 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         n_known.alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * denominator).alias("base_score"),
-        (logs + F.col("path")).alias("score"),
+        (logs + F.col("path") + F.col("rest")).alias("score"),
     )
