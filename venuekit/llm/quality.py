@@ -3,8 +3,8 @@
 Each document gets two histograms: of character classes and of common function words. They are
 compared with the average histograms of every language in the corpus by Jensen-Shannon distance.
 Running prose in a known language is close to one of them; tables, shouting, symbol noise and
-machine output are far from all. Short texts scatter too much to judge, so a minimum length guards
-each comparison.
+machine output are far from all. Short texts scatter more: the allowed distance of common words widens
+as texts get shorter, and a minimum length guards the comparison of characters.
 """
 
 from __future__ import annotations
@@ -68,7 +68,11 @@ class Rules:
     max_char_distance: float = 0.25
     max_word_distance: float = 0.305
     min_chars_to_compare: int = 500
+    #: Languages are learned from texts of this many words; shorter ones may be farther from them.
     min_words_to_compare: int = 150
+    #: How fast the square of the allowed word distance grows with 1 / words in shorter texts. Of prose cut
+    #: to 50 words, about one text in 200 lies beyond.
+    word_scatter: float = 1.4
 
 
 def repeated_words(words: list[str]) -> int:
@@ -157,7 +161,7 @@ def judge(
     """The ``keep`` columns, the statistics, both distances, ``base_failed`` and ``kept`` for each document.
 
     ``base_failed``: too few words, or too many of them in repeated windows. ``kept``: neither that
-    nor, where the text is long enough to compare, farther than allowed from every language. Without
+    nor farther than allowed for its length from every language. Without
     any language to compare with, distances are 0.
     """
     columns = list(dict.fromkeys([*keep, language, text]))
@@ -178,7 +182,8 @@ def judge(
         100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
     )
     odd_chars = (F.col("word_chars") >= rules.min_chars_to_compare) & (F.col("char_distance") > rules.max_char_distance)
-    odd_words = (F.col("n_words") >= rules.min_words_to_compare) & (F.col("word_distance") > rules.max_word_distance)
+    shortness = 1 / F.least(F.greatest("n_words", F.lit(1)), F.lit(rules.min_words_to_compare)) - 1 / rules.min_words_to_compare
+    odd_words = F.col("word_distance") > F.sqrt(rules.max_word_distance**2 + rules.word_scatter * shortness)
     return compared.select(
         *keep, *STATS, "char_distance", "word_distance", failed.alias("base_failed"), (~(failed | odd_chars | odd_words)).alias("kept")
     )
