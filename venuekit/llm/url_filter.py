@@ -64,12 +64,12 @@ def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
     return linked.filter(outward).groupBy("source", "target").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, follow: float = 0.85, rounds: int = 12) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float, follow: float = 0.85) -> DataFrame:
     """(kind, host, rank): personalised PageRank of both kinds of seeds, as far as links carry it.
 
     ``seeds`` has a kind (trust or distrust), a host and its share of that kind. Trust follows the
-    links, distrust goes against them. After ``rounds`` steps, what is left to move is under a
-    seventh of the start. Each step is written to the shared work folder.
+    links, distrust goes against them. Steps go on until all that is left to add to the ranks together
+    is under ``tolerance``. Each step is written to the shared work folder.
     """
     forward = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "weight")
     backward = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "weight")
@@ -81,11 +81,15 @@ def spread(links: DataFrame, seeds: DataFrame, follow: float = 0.85, rounds: int
     start = seeds.select("kind", "host", (F.col("share") * (1 - follow)).alias("rank"))
     if steps.isEmpty():
         return start
-    ranks = seeds.select("kind", "host", F.col("share").alias("rank"))
-    for _ in range(rounds):
-        moved = ranks.join(steps, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("rank") * F.col("share") * follow).alias("rank"))
-        ranks = materialize(moved.union(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "hosts")
-    return ranks
+    # What arrived in the last step is what moves on in the next one.
+    ranks, moving = start.withColumn("moving", F.col("rank")), 1.0
+    while moving * follow / (1 - follow) >= tolerance:
+        arriving = F.col("moving") * F.col("share") * follow
+        moved = ranks.filter("moving > 0").join(steps, ["kind", "host"]).select("kind", F.col("to").alias("host"), arriving.alias("rank"), arriving.alias("moving"))
+        summed = ranks.withColumn("moving", F.lit(0.0)).union(moved).groupBy("kind", "host")
+        ranks = materialize(summed.agg(F.sum("rank").alias("rank"), F.sum("moving").alias("moving")), "hosts")
+        moving = ranks.agg(F.sum("moving")).first()[0] or 0.0
+    return ranks.drop("moving")
 
 
 def judge_urls(
@@ -115,9 +119,11 @@ def judge_urls(
     votes = sites.select("host", kind.alias("kind"), F.greatest("allowed", "blocked").alias("votes")).filter(F.col("kind").isNotNull())
     votes = votes.join(votes.groupBy("kind").agg(F.sum("votes").alias("all_votes")), "kind")
     seeds = votes.select("kind", "host", (F.col("votes") / F.col("all_votes")).alias("share"))
-    ranks = spread(host_links(pages.select(host.alias("host"), html), html), seeds)
+    hosts = listed.count()
+    # A hundredth of the rank that decides.
+    tolerance = 0.01 * max(least_share, 0.001) / max(hosts, 1)
+    ranks = spread(host_links(pages.select(host.alias("host"), html), html), seeds, tolerance)
     ranked = ranks.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == k, F.col("rank")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")])
-    hosts = listed.agg(F.count(F.lit(1))).first()[0]
     judged = ruled.join(ranked, "host", "left").fillna(0.0, ["trust", "distrust"])
     blocked = (F.col("distrust") > F.col("trust")) & (F.col("distrust") * hosts >= least_share) & (F.col("host") != "")
     verdict = F.coalesce("ruled", F.when(blocked, "block").otherwise("allow"))
