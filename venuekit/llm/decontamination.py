@@ -11,6 +11,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from venuekit.llm.arrow_steps import with_columns
+from venuekit.session import materialize, ship_package
 
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.?!])\s+")
@@ -40,6 +42,17 @@ def shingles(words: list[str]) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + SHINGLE_WORDS]) for i in range(max(1, len(words) - SHINGLE_WORDS + 1))}
 
 
+@dataclass(frozen=True)
+class Totals:
+    """What BM25 needs to know about all items together."""
+
+    items: int
+    words: int
+    longest: int
+    #: How many items contain each word.
+    frequency: dict[str, int]
+
+
 class Postings:
     """The items that contain one word, with the share of each item's own BM25 score that it brings."""
 
@@ -59,9 +72,12 @@ class Postings:
 
 
 class ItemIndex:
-    """Inverted index of test items given as (id, text), for finding ``threshold`` of an item's score."""
+    """Inverted index of test items given as (id, text), for finding ``threshold`` of an item's score.
+
+    If these are only some of the items, ``totals`` describes all of them.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float):
+    def __init__(self, items: list[tuple[int, str]], threshold: float, totals: Totals | None = None):
         self.threshold = threshold
         self.ids, self.whole, self.answers, counts = [], [], [], []
         for id, text in items:
@@ -72,13 +88,14 @@ class ItemIndex:
                 self.answers.append(set(WORD.findall(SENTENCE_END.split(text.strip())[-1].lower())))
                 counts.append(Counter(words))
         lengths = [sum(c.values()) for c in counts]
-        self.span = max(lengths, default=1)
-        average = sum(lengths) / max(1, len(lengths))
-        frequency = Counter(w for c in counts for w in c)
+        totals = totals or Totals(len(counts), sum(lengths), max(lengths, default=1), Counter(w for c in counts for w in c))
+        self.span = totals.longest
+        average = totals.words / max(1, totals.items)
+        frequency = totals.frequency
         entries = defaultdict(list)
         for i, (words, length) in enumerate(zip(counts, lengths)):
             weights = {
-                w: math.log(1 + (len(counts) - frequency[w] + 0.5) / (frequency[w] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * length / average))
+                w: math.log(1 + (totals.items - frequency[w] + 0.5) / (frequency[w] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * length / average))
                 for w, n in words.items()
             }
             own = sum(weights.values())
@@ -191,6 +208,22 @@ class ItemIndex:
         return {self.ids[i]: overlap for i, overlap in result.items()}
 
 
+def item_words(items: DataFrame, text: str, part: str) -> DataFrame:
+    """(part, word, length): each different word of every item; a null word has the item's length."""
+    ship_package(items.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, value in zip(batch.column(part).to_pylist(), batch.column(text).to_pylist()):
+                words = WORD.findall((value or "").lower())
+                if words:
+                    own = [None, *set(words)]
+                    columns = [pa.array([i] * len(own), pa.int64()), pa.array(own, pa.string()), pa.array([len(words)] * len(own), pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, names=["part", "word", "length"])
+
+    return items.select(part, text).mapInArrow(run, "part long, word string, length long")
+
+
 def mark_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -220,9 +253,17 @@ def mark_leaks(
 
     rounds = math.ceil(items.count() / ITEMS_PER_INDEX)
     marked = docs.withColumn("leaked", F.array().cast(field.dataType))
+    parts = items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text"), F.pmod(F.xxhash64(item_text), F.lit(max(1, rounds))).alias("part"))
+    if rounds > 1:
+        words = materialize(item_words(parts, "text", "part"), "items")
+        whole = words.filter("word IS NULL").agg(F.count(F.lit(1)), F.sum("length"), F.max("length")).first()
+        frequency = materialize(words.filter("word IS NOT NULL").groupBy("word").agg(F.count(F.lit(1)).alias("items")), "items")
     for k in range(rounds):
-        part = items.filter(F.pmod(F.xxhash64(item_text), F.lit(rounds)) == k)
-        index = ItemIndex([tuple(r) for r in part.select(item_id, item_text).collect()], min_score)
+        totals = None
+        if rounds > 1:
+            own = frequency.join(words.filter(F.col("part") == k), "word", "left_semi")
+            totals = Totals(whole[0], whole[1] or 0, whole[2] or 1, {r.word: r["items"] for r in own.collect()})
+        index = ItemIndex([tuple(r) for r in parts.filter(F.col("part") == k).select("id", "text").collect()], min_score, totals)
         before = marked.withColumnRenamed("leaked", "leaked_before")
         found = with_columns(before, text, [field], searcher(spark.sparkContext.broadcast(index)))
         marked = found.withColumn("leaked", F.concat("leaked_before", "leaked")).drop("leaked_before")
