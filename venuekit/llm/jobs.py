@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuekit.llm import bpe, class_lm, decontamination, language_id, quality, repeated_text, secret_scan, simhash, url_filter
+from venuekit.llm import (
+    bpe, class_lm, decontamination, fill_in_middle, language_id, line_dedup, quality, repeated_text, secret_scan, simhash, url_filter,
+)
 from venuekit.llm.url_filter import UrlRule
 from venuekit.session import materialize
 from venuekit.sources.tables import read_table
@@ -127,3 +129,26 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange half of the documents for fill-in-the-middle training, restore them, and digest both."""
+    changed = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents").select("doc_id", "text"))
+    original = fill_in_middle.restored(F.col("text"), F.col("fim.form"))
+    return changed.select(
+        "doc_id",
+        F.col("fim.units").alias("n"),
+        "fim.form",
+        "fim.prefix_chars",
+        "fim.middle_chars",
+        F.sha2(F.col("text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(original.cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop lines of 40 characters or more that five documents share from all but one, and digest what stays."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    kept = line_dedup.drop_shared_lines(documents.withColumn("n_lines", line_dedup.count_lines(F.col("text"))))
+    kept_text = F.coalesce("text", F.lit(""))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(kept_text.cast("binary"), 256).alias("kept_sha256"))
