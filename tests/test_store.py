@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from venuekit.operators.reconcile import missing_listings, new_listings, pending_enrichment
 from venuekit.plans.load import constraint_check, load_listings, scrubbed, upsert_batch
 from venuekit.schemas import STAGE_COLUMNS, STORE_SCHEMA
-from venuekit.sources import stage, store
+from venuekit.sources import buckets, stage, store
 
 # Rows below are made up for the tests.
 CLEANED = "row_no long, restaurant_name string, address string, cleaned_address string"
@@ -136,3 +136,35 @@ def test_counts_are_reported_before_the_store_changes(spark, scratch):
     load_listings(spark, _enriched(spark, [(1, None, "x", "1"), (2, " ", "x", "1"), (3, "A", "x", "1")]), root, record=record)
     assert seen == [(1, 1, version)]
     assert stage.current_version(spark, root) != version
+
+
+def _files(root):
+    return {os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names if name.endswith(".parquet")}
+
+
+def test_a_small_load_leaves_other_buckets_alone(spark, scratch):
+    root = os.path.join(scratch, "store")
+    store.seed_store(spark, root, _store_rows(spark, [(n, f"N{n}", "1 Elm", "4") for n in range(1, 200)]), n_buckets=8)
+    before = buckets.read_manifest(spark, root)
+    first, files = stage.current_version(spark, root), _files(root)
+    assert len(set(before.homes)) == 1 and len(files) == 8
+    load_listings(spark, _enriched(spark, [(1, "N7", "1 Elm", "5"), (2, "N7", "1 Elm", None)]), root)
+    after = buckets.read_manifest(spark, root)
+    assert len(buckets.differing(before, after)) == 1
+    assert files < _files(root) and len(_files(root)) == 9
+    rows = {r.id: r.star_rating for r in store.read_store(spark, root).collect()}
+    assert rows == {n: None if n == 7 else "4" for n in range(1, 200)}
+    assert {r.star_rating for r in store.read_store(spark, root, first).collect()} == {"4"}
+    changed = store.changes(spark, root, first, stage.current_version(spark, root)).collect()
+    assert [tuple(r) for r in changed] == [("N7", "1 Elm", "updated", ["star_rating"])]
+
+
+def test_a_store_can_be_split_anew(spark, scratch):
+    root = os.path.join(scratch, "store")
+    store.seed_store(spark, root, _store_rows(spark, [(n, f"N{n}", "1 Elm", "4") for n in range(1, 50)]), n_buckets=2)
+    first = stage.current_version(spark, root)
+    store.seed_store(spark, root, store.read_store(spark, root), n_buckets=5)
+    load_listings(spark, _enriched(spark, [(1, "new", "1 Elm", "5")]), root)
+    assert sorted(r.id for r in store.read_store(spark, root).collect()) == list(range(1, 51))
+    changed = store.changes(spark, root, first, stage.current_version(spark, root)).collect()
+    assert [tuple(r) for r in changed] == [("new", "1 Elm", "inserted", [])]

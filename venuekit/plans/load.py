@@ -98,9 +98,7 @@ def load_listings(
     if figures["loadable"] == 0:
         return LoadReport(None, dropped, rejected)
     batch = materialize(upsert_batch(rows), "load")
-    merged = store.merge(store.read_store(spark, store_root), batch)
-    version = store.publish(spark, store_root, merged, tag=tag, touched=batch)
-    return LoadReport(version, dropped, rejected)
+    return LoadReport(store.load(spark, store_root, batch, tag), dropped, rejected)
 
 
 # Fields whose missing value the compatibility export writes as 'Not available'.
