@@ -26,7 +26,8 @@ ZIP = rf"{DIGIT}{{5}}(?:-{DIGIT}{{4}})?"
 DC_ZIP = rf"\AD\.C\.{WS}*({ZIP})\z"
 STATE_ZIP = rf"\A([A-Z]{{2}}){WS}*({ZIP})\z"
 ZIP_WORD = rf"(?<!{WORD})({ZIP})(?!{WORD})"
-TWO_UPPER = r"\A\p{Lu}{2}\z"
+# Two characters, one an upper-case letter and none a lower-case one: 'TX' and 'A1', not '12' or 'Tx'.
+STATE_CODE = r"(?s)\A(?=.?\p{Lu})\P{Ll}{2}\z"
 NUMBER_RANGE = rf"({DIGIT}+){WS}*&{WS}*({DIGIT}+[A-Za-z]?)"
 UNIT_NUMBER = rf"(?iu)(?:(?<!{WORD})(?:floor|fl|ste|suite)|(?<={WORD})#){WS}*({DIGIT}+)"
 
@@ -104,14 +105,14 @@ def with_state_zip(df: DataFrame, tokens: str = "tokens") -> DataFrame:
         F.when(last.rlike(DC_ZIP), 1)
         .when(last.rlike(STATE_ZIP), 2)
         .when(zip_in_part != "", 3)
-        .when(last.rlike(TWO_UPPER), 4)
+        .when(last.rlike(STATE_CODE), 4)
     )
     staged = df.withColumn("_last", last).withColumn("_rule", rule)
     last_c, rule_c = F.col("_last"), F.col("_rule")
     state = (
         F.when(rule_c == 1, F.lit("DC"))
         .when(rule_c == 2, F.regexp_extract(last_c, STATE_ZIP, 1))
-        .when((rule_c == 3) & state_rest.rlike(TWO_UPPER), state_rest)
+        .when((rule_c == 3) & state_rest.rlike(STATE_CODE), state_rest)
         .when(rule_c == 4, last_c)
     )
     zip_code = (

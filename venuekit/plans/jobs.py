@@ -9,7 +9,9 @@ stage of one row beside it.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,9 @@ from ..schemas import CLEANED_COLUMNS, SECTION_COLUMNS, STAGE_COLUMNS
 from ..session import materialize, new_run_dir
 from ..sources import csv_stage, stage, store, tables
 from . import cleaning as clean_plan
-from . import load, pipeline
+from . import load, pipeline, refresh
+
+MID_2025 = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
 # ---- address standardisation -------------------------------------------------------------
@@ -379,7 +383,7 @@ def resume_enrichment_job(spark: SparkSession, folder: str, enriched_stage: str
     target = enriched_stage or os.path.join(new_run_dir(spark, "resume_enrichment"), "enriched")
     earlier = stage.read_current(spark, target)
     done = [tables.enriched_rows(spark, folder), *([] if earlier is None else [earlier])]
-    rows = pipeline.resume_enrichment(clean_listings_frame(spark, folder), _places(spark, folder, distinct=False), done)
+    rows = pipeline.resume_enrichment(clean_listings_frame(spark, folder), tables.place_pages(spark, folder), done)
     return stage.append(rows, target)
 
 
@@ -434,6 +438,14 @@ def load_listings_job(spark: SparkSession, folder: str, store_root: str | None =
     return store.read_store(spark, root)
 
 
+def load_report_job(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Load the enriched rows as ``load_listings_job`` does; returns how many were dropped, rejected, superseded and so on."""
+    root = store_root or os.path.join(new_run_dir(spark, "load_report"), "store")
+    if not store.exists(spark, root):
+        store.seed_store(spark, root, tables.venue_store(spark, folder))
+    return load.load_outcomes(spark, tables.enriched_rows(spark, folder), root)
+
+
 def create_store_job(spark: SparkSession, folder: str) -> DataFrame:
     root = _seeded_store(spark, folder, "create_store")
     store.create_store(spark, root)
@@ -478,6 +490,23 @@ def refresh_venues_job(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_store(spark, root)
 
 
+def incremental_refresh_job(
+    spark: SparkSession, folder: str, root: str | None = None, as_of: Sequence[dt.datetime | None] = (MID_2025, None)
+) -> DataFrame:
+    """Refresh once for each of the times, with the pages fetched before it (None: all); returns all rows enriched so far.
+
+    The stages under ``root`` start as the stored ones and are continued by every later call.
+    """
+    stages = refresh.VenueStages(root or new_run_dir(spark, "incremental_refresh"))
+    refresh.start(
+        spark, stages, tables.listing_rows(spark, folder), tables.enriched_rows(spark, folder), tables.venue_store(spark, folder)
+    )
+    for moment in as_of:
+        seen = F.lit(True) if moment is None else F.col("fetched_at") < F.lit(moment)
+        refresh.run(spark, stages, tables.guide_pages(spark, folder).filter(seen), tables.place_pages(spark, folder).filter(seen))
+    return refresh.refreshed(spark, stages)
+
+
 # ---- venue analytics -----------------------------------------------------------------------
 
 def venue_sighting_clusters_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,8 @@ class LoadReport:
     version: str | None
     dropped_no_name: int
     rejected: int
+    superseded: int = 0
+    loaded: int = 0
 
 
 def load_listings(
@@ -98,7 +101,47 @@ def load_listings(
     if figures["loadable"] == 0:
         return LoadReport(None, dropped, rejected)
     batch = materialize(upsert_batch(rows), "load")
-    return LoadReport(store.load(spark, store_root, batch, tag), dropped, rejected)
+    loaded = batch.count()
+    version = store.load(spark, store_root, batch, tag)
+    return LoadReport(version, dropped, rejected, figures["loadable"] - loaded, loaded)
+
+
+def load_outcomes(spark: SparkSession, enriched: DataFrame, store_root: str) -> DataFrame:
+    """Load the enriched stage and count what became of its rows, as (outcome, rows).
+
+    'no_name' and 'null_key' rows were not loaded, 'superseded' ones gave way to a later row of their key. The others are
+    'inserted', 'updated' or 'unchanged', by whether one of the 34 data columns changed in the store.
+    """
+    store.create_store(spark, store_root)
+    before = stage.current_version(spark, store_root)
+    report = load_listings(spark, enriched, store_root)
+    changed = {}
+    if report.version is not None:
+        counts = store.changes(spark, store_root, before, report.version).groupBy("change").count()
+        changed = {row["change"]: row["count"] for row in counts.collect()}
+    inserted, updated = changed.get("inserted", 0), changed.get("updated", 0)
+    rows = {
+        "no_name": report.dropped_no_name, "null_key": report.rejected, "superseded": report.superseded,
+        "inserted": inserted, "updated": updated, "unchanged": report.loaded - inserted - updated,
+    }
+    return spark.createDataFrame(list(rows.items()), "outcome string, rows bigint")
+
+
+def load_history(spark: SparkSession, loads: Iterable[DataFrame], store_root: str) -> DataFrame:
+    """Load several stages one after the other, and list what each changed in the store.
+
+    One row for each key that a load inserted or updated: the key, the load's number (from 1) as ``version``, ``change`` and
+    ``changed_columns`` as in ``store.changes``. Each load leaves a version of the store; comparing two
+    of them reads only the buckets that the later one wrote.
+    """
+    store.create_store(spark, store_root)
+    parts = []
+    for number, rows in enumerate(loads, 1):
+        before = stage.current_version(spark, store_root)
+        report = load_listings(spark, rows, store_root)
+        changes = store.changes(spark, store_root, before, report.version or before)
+        parts.append(changes.select(*STORE_KEY, F.lit(number).alias("version"), "change", "changed_columns"))
+    return reduce(DataFrame.union, parts)
 
 
 # Fields whose missing value the compatibility export writes as 'Not available'.
