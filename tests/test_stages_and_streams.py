@@ -58,7 +58,7 @@ def test_failed_overwrite_keeps_earlier_content(spark, scratch):
 
 def _split_by(df, column, parts, folder):
     """Write ``df`` as ``parts`` Parquet files in ascending ``column`` ranges (arrival order)."""
-    bounds = df.approxQuantile(column, [i / parts for i in range(1, parts)], 0.0)
+    bounds = df.approxQuantile(column, [i / parts for i in range(1, parts)], 0.0) if parts > 1 else []
     edges = [None, *bounds, None]
     paths = []
     for i in range(parts):
@@ -183,3 +183,45 @@ def test_replayed_store_batch_takes_effect_once(spark, sf001, scratch):
     assert stage.current_version(spark, root) == version
     job.handle(enriched.filter(F.col("line_no") > middle), 1)
     assert stage.current_tag(spark, root) == "1" and stage.current_version(spark, root) != version
+
+
+def test_weekly_cards_do_not_depend_on_batches(spark, scratch):
+    """Made-up sightings, counted one by one and in streams cut into one and into five arrival files."""
+    import datetime as dt
+    import random
+
+    from venuekit.streaming.pipelines import count_weekly_cards
+
+    rng = random.Random(8)
+    start = dt.datetime(2025, 1, 6, tzinfo=dt.timezone.utc)
+    rows = [(n, start + dt.timedelta(hours=n * 5 - rng.choice([0, 0, 1, 330, 336, 340, 900])), rng.choice(["a", "b", "c", None])) for n in range(300)]
+    rows += [(300, start + dt.timedelta(days=100), "a"), (301, start + dt.timedelta(days=86), "b"), (302, start + dt.timedelta(days=86, seconds=-1), "c")]
+    latest, weeks = None, {}
+    for _, at, guide in rows:
+        week = weeks.setdefault((at - dt.timedelta(days=at.weekday())).date(), [0, set(), 0])
+        late = latest is not None and latest - at > dt.timedelta(days=14)
+        week[2 if late else 0] += 1
+        week[1] |= set() if late or guide is None else {guide}
+        latest = max(latest or at, at)
+    wanted = sorted((week, cards, len(guides), late) for week, (cards, guides, late) in weeks.items())
+    assert sum(row[3] for row in wanted) > 20
+
+    table = spark.createDataFrame(rows, "row_no long, scraped_at timestamp, guide_url string")
+    for parts in (1, 5):
+        folder, landing = os.path.join(scratch, str(parts)), os.path.join(scratch, f"landing-{parts}")
+        paths = _split_by(table, "row_no", parts, folder)
+        for upto in (2, parts):
+            _feed(paths, landing, upto)
+            got = count_weekly_cards(spark, folder_stream(spark, landing, table.schema, 1), os.path.join(folder, "job"))
+        assert sorted(tuple(r) for r in got.collect()) == wanted
+
+
+def test_streams_resume_on_the_same_root(spark, sf001, scratch):
+    from venuekit.streaming import jobs
+
+    for name in ("stream_ingest_listings_job", "stream_extract_guides_job", "stream_upsert_store_job", "stream_place_enrichment_job"):
+        root = os.path.join(scratch, name)
+        first = getattr(jobs, name)(spark, sf001, root)
+        rows = sorted(map(repr, first.collect()))
+        assert rows and sorted(map(repr, getattr(jobs, name)(spark, sf001, root).collect())) == rows
+        assert os.listdir(os.path.join(root, "checkpoint", "commits")).count("1") == 0

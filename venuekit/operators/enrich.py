@@ -24,13 +24,18 @@ def current_place_fields(parsed_places: DataFrame) -> DataFrame:
     return latest_per_key(place_fields(parsed_places), "url")
 
 
-def enrich_listings(cleaned: DataFrame, parsed_places: DataFrame) -> DataFrame:
-    """Every cleaned listing plus the fields of its current place page (all NULL without one).
+def with_place_fields(cleaned: DataFrame, places: DataFrame) -> DataFrame:
+    """Every cleaned listing plus the fields of its place page (all NULL without one); ``places`` has a row per URL.
 
-    A left join on the lookup URL keeps the row count. The place side has one row per URL; the
-    optimizer broadcasts it when its measured size is small and otherwise sort-merges, splitting
+    A left join on the lookup URL keeps the row count. The
+    optimizer broadcasts the places when their measured size is small and otherwise sort-merges, splitting
     skewed lookup URLs (many listings of a chain sharing one map link).
     """
-    places = current_place_fields(parsed_places).select(F.col("url").alias("_place_url"), *PLACE_FIELDS)
+    pages = places.select(F.col("url").alias("_place_url"), *PLACE_FIELDS)
     listings = with_lookup_url(cleaned)
-    return listings.join(places, F.col("lookup_url") == F.col("_place_url"), "left").select(*CLEANED_COLUMNS, *PLACE_FIELDS)
+    return listings.join(pages, F.col("lookup_url") == F.col("_place_url"), "left").select(*CLEANED_COLUMNS, *PLACE_FIELDS)
+
+
+def enrich_listings(cleaned: DataFrame, parsed_places: DataFrame) -> DataFrame:
+    """Every cleaned listing plus the fields of the latest fetch of its place page."""
+    return with_place_fields(cleaned, current_place_fields(parsed_places))

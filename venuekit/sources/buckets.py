@@ -53,7 +53,7 @@ def read_manifest(spark: SparkSession, root: str, version: str | None = None) ->
     return None if version is None else Manifest(**json.loads(fs.read_text(spark, _manifest_path(root, version))))
 
 
-def read(spark: SparkSession, root: str, schema: StructType, manifest: Manifest, only: Collection[int] | None = None) -> DataFrame:
+def read(spark: SparkSession, root: str, schema: StructType | str, manifest: Manifest, only: Collection[int] | None = None) -> DataFrame:
     """The rows of all buckets, or ``only`` of some."""
     chosen = range(len(manifest.homes)) if only is None else sorted(only)
     paths = [os.path.join(stage.version_path(root, manifest.homes[n]), f"{BUCKET}={n}") for n in chosen if manifest.homes[n]]

@@ -9,6 +9,7 @@ only includes earlier batches, so a replay sees exactly what the first attempt s
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..sources import fs
 from ..sources.tables import table_path
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stored table, one file or a folder of part files, read as a file stream.
@@ -71,15 +77,42 @@ class BatchLog:
         return df.drop("batch_id")
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None = None) -> None:
+def first_sightings(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key of a batch its first row so far, by ``order``, and whether the key is new; NULL equals NULL.
+
+    The keys seen so far are kept in Spark's state store, split by key, so a batch costs as much after many others as
+    at the start. It is an aggregation: each task sends one row for a key, however often that occurs. Give the
+    stream to ``run_available`` with output mode 'update' and its batches to ``new_rows``.
+    """
+    timed = stream.select(F.struct(*order, F.struct(*stream.columns).alias("row")).alias("seen"), F.current_timestamp().alias("at"))
+    grouped = timed.groupBy(*[F.col(f"seen.row.{key}").alias(f"key_{n}") for n, key in enumerate(keys)])
+    # All rows of a batch carry its time, which a replay repeats.
+    return grouped.agg(F.min("seen").alias("first"), (F.min("at") == F.max("at")).alias("new"))
+
+
+def new_rows(batch: DataFrame) -> DataFrame:
+    """From a batch of ``first_sightings`` the rows whose key no earlier batch had."""
+    return batch.filter("new").select("first.row.*")
+
+
+def run_available(stream: DataFrame, handler, checkpoint: str, name: str | None = None, output_mode: str = "append") -> None:
     """Process everything available now in micro-batches through ``handler(df, batch_id)``, then stop.
 
-    The checkpoint records progress, so a later run continues after the last committed batch.
+    The checkpoint records progress, so a later run continues after the last committed batch. State is kept on
+    the executors' disks and only its changes are saved with each batch.
     """
+    spark = stream.sparkSession
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
+    try:
+        query = writer.outputMode(output_mode).start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -1,38 +1,42 @@
 """Streaming versions of the incremental jobs, built on ``foreachBatch``.
 
-Each job keeps what it must remember across batches (seen keys, the store, the current place
-of each listing) in tables under its own folder and reads only earlier batches' entries, so a
-batch replayed after a failure produces exactly what its first attempt would have. Progress is
-in the query checkpoint: a stopped job restarts after its last committed batch.
+What a job must remember across batches is split by key, so that a batch pays for its own keys only: keys
+seen so far are in Spark's state store, the venue store and the current place pages in tables in buckets. A batch
+replayed after a failure produces exactly what its first attempt would have. Progress is in the
+query checkpoint: a stopped job restarts after its last committed batch.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.cleaning import parsed_listings, require_zip
-from ..operators.dedup import fill_missing_city, first_per_group
-from ..operators.enrich import with_lookup_url
+from ..operators.dedup import fill_missing_city
+from ..operators.enrich import with_place_fields
 from ..operators.extract import latest_per_key, parse_guide_pages, parse_place_pages, place_fields
 from ..operators.reconcile import anti_join_keys
 from ..plans.load import LoadReport, load_listings
-from ..plans.pipeline import EXTRACTED_COLUMNS, extract_listings
-from ..schemas import CLEANED_COLUMNS, CLEANED_SCHEMA, ENRICHED_COLUMNS, EXTRACTED_SCHEMA, PLACE_FIELD_TYPES, PLACE_FIELDS, RAW_FIELDS
-from ..sources import stage, store
-from .batches import BatchLog, run_available
+from ..plans.pipeline import EXTRACTED_COLUMNS, usable_cards
+from ..schemas import CLEANED_COLUMNS, CLEANED_SCHEMA, EXTRACTED_SCHEMA, PLACE_FIELD_TYPES, RAW_FIELDS
+from ..session import materialize
+from ..sources import buckets, stage, store
+from .batches import BatchLog, first_sightings, new_rows, run_available
 
 KEY = ["restaurant_name", "address"]
-
-
-def _null_safe_anti(df: DataFrame, seen: DataFrame) -> DataFrame:
-    s = seen.select(*[F.col(k).alias("_s_" + k) for k in KEY])
-    cond = F.col(KEY[0]).eqNullSafe(F.col("_s_" + KEY[0])) & F.col(KEY[1]).eqNullSafe(F.col("_s_" + KEY[1]))
-    return df.join(s, cond, "left_anti")
+PLACE_TYPES = {"url": "string", "fetched_at": "timestamp", "page_id": "bigint", **PLACE_FIELD_TYPES}
+PLACE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in PLACE_TYPES.items())
+LATEST_SCHEMA = T.StructType([T.StructField("latest", T.TimestampType())])
+GUIDE_SCHEMA = T.StructType([T.StructField("week_start", T.DateType()), T.StructField("guide_url", T.StringType())])
+COUNT_SCHEMA = T.StructType([
+    T.StructField("week_start", T.DateType()), T.StructField("cards", T.LongType()), T.StructField("too_late", T.LongType()),
+])
 
 
 # ---- raw listings -> cleaned stage ---------------------------------------------------------
@@ -41,8 +45,7 @@ def _null_safe_anti(df: DataFrame, seen: DataFrame) -> DataFrame:
 class ListingIngest:
     """Admit first sightings of (name, address) by row_no, parse them and keep those with a zip.
 
-    ``seen`` remembers every key seen (admitted or not) per batch; ``cleaned`` is the append-only
-    cleaned stage. With ``repair_every`` seconds set, the city fill is rerun over everything
+    It takes batches of ``first_sightings``. ``cleaned`` is the append-only cleaned stage. With ``repair_every`` seconds set, the city fill is rerun over everything
     ingested so far at most that often, always from the parsed cities, and written as a new
     version of ``repaired``.
     """
@@ -51,10 +54,6 @@ class ListingIngest:
     repair_every: float | None = None
     _last_repair: float = field(default=0.0, init=False)
 
-    @property
-    def seen(self) -> BatchLog:
-        return BatchLog(os.path.join(self.root, "seen_keys"))
-
     @property
     def parsed(self) -> BatchLog:
         return BatchLog(os.path.join(self.root, "parsed"))
@@ -69,14 +68,9 @@ class ListingIngest:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*RAW_FIELDS, "row_no")
-        first = first_per_group(rows, KEY, ["row_no"])
-        key_schema = rows.select(*KEY).schema
-        admitted = _null_safe_anti(first, self.seen.read(spark, key_schema, before=batch_id))
-        self.seen.write(admitted.select(*KEY), batch_id)
         # The parsed rows are written before the zip filter is applied, so the filter reads a
         # column instead of being pushed into the parse (which would parse every row twice).
-        self.parsed.write(parsed_listings(admitted).select(*CLEANED_COLUMNS), batch_id)
+        self.parsed.write(parsed_listings(new_rows(batch)).select(*CLEANED_COLUMNS), batch_id)
         self.cleaned.write(require_zip(self.parsed.read_batch(spark, batch_id)), batch_id)
         if self.repair_every is not None and time.monotonic() - self._last_repair >= self.repair_every:
             self.repair(spark)
@@ -96,7 +90,8 @@ class ListingIngest:
 def ingest_listings(spark: SparkSession, source: DataFrame, root: str, repair_every: float | None = None) -> ListingIngest:
     """Run the ingest stream over everything available; with repairs, a final repair at the end."""
     job = ListingIngest(root, repair_every)
-    run_available(source, job.handle, os.path.join(root, "checkpoint"))
+    first = first_sightings(source.select(*RAW_FIELDS, "row_no"), KEY, ["row_no"])
+    run_available(first, job.handle, os.path.join(root, "checkpoint"), output_mode="update")
     if repair_every is not None:
         job.repair(spark)
     return job
@@ -108,8 +103,8 @@ def ingest_listings(spark: SparkSession, source: DataFrame, root: str, repair_ev
 class GuideExtraction:
     """Append first sightings of cards from arriving guide pages to the raw stage.
 
-    A card is new if its (name, address) is neither in ``known`` (the raw stage as it stood) nor
-    appended by an earlier batch.
+    It takes batches of ``first_sightings`` and leaves out cards whose (name, address) is in ``known``, the
+    raw stage as it stood.
     """
 
     root: str
@@ -120,17 +115,14 @@ class GuideExtraction:
         return BatchLog(os.path.join(self.root, "raw_appended"))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = extract_listings(parse_guide_pages(batch))
-        earlier = self.appended.read(spark, first.schema, before=batch_id).select(*KEY)
-        new = anti_join_keys(anti_join_keys(first, self.known, KEY), earlier, KEY)
-        self.appended.write(new.select(*EXTRACTED_COLUMNS), batch_id)
+        self.appended.write(anti_join_keys(new_rows(batch), self.known, KEY).select(*EXTRACTED_COLUMNS), batch_id)
 
 
 def extract_guides(spark: SparkSession, source: DataFrame, known: DataFrame, root: str) -> DataFrame:
     """Run the extraction stream over everything available; returns all rows appended so far."""
     job = GuideExtraction(root, known)
-    run_available(source, job.handle, os.path.join(root, "checkpoint"))
+    first = first_sightings(usable_cards(parse_guide_pages(source)), KEY, ["fetched_at", "page_id", "card_pos"])
+    run_available(first, job.handle, os.path.join(root, "checkpoint"), output_mode="update")
     return job.appended.read(spark, EXTRACTED_SCHEMA)
 
 
@@ -177,56 +169,99 @@ def upsert_stream(spark: SparkSession, source: DataFrame, store_root: str, root:
 
 @dataclass
 class PlaceEnrichment:
-    """Keep the enriched listings current as place fetches arrive.
+    """Keep the current fetch of every place page, as fetches arrive.
 
-    The enriched stage holds, per listing, the place fields and the (fetched_at, page_id) of the
-    fetch they came from. A batch replaces the fields of listings whose lookup URL received a newer
-    fetch; the new stage version is tagged with the batch id, so a replay is skipped.
+    ``places`` holds one row per URL in buckets, so a batch reads and writes only the buckets of its own URLs. Its
+    versions are tagged with the batch id, so a replay is skipped.
     """
 
     root: str
 
+    @property
+    def places(self) -> str:
+        return os.path.join(self.root, "places")
+
     @property
     def enriched(self) -> str:
         return os.path.join(self.root, "enriched")
 
-    def start(self, cleaned: DataFrame) -> None:
-        """Publish the initial stage: every listing with its lookup URL and no place yet."""
-        spark = cleaned.sparkSession
-        if stage.current_version(spark, self.enriched) is not None:
-            return
-        nulls = [F.lit(None).cast(t).alias(c) for c, t in PLACE_FIELD_TYPES.items()]
-        initial = with_lookup_url(cleaned).select(
-            *CLEANED_COLUMNS, "lookup_url", *nulls,
-            F.lit(None).cast("timestamp").alias("_used_fetched_at"), F.lit(None).cast("bigint").alias("_used_page_id"),
-        )
-        stage.write_version(initial, self.enriched, tag="-1")
+    def start(self, spark: SparkSession) -> None:
+        if stage.current_version(spark, self.places) is None:
+            empty = spark.createDataFrame([], PLACE_SCHEMA)
+            buckets.publish(spark, self.places, *buckets.write(empty, self.places, buckets.Manifest(["url"], [None] * buckets.BUCKETS)), tag="-1")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        applied = stage.current_tag(spark, self.enriched)
-        if applied is not None and int(applied) >= batch_id:
+        if int(stage.current_tag(spark, self.places)) >= batch_id:
             return
-        fetched = latest_per_key(place_fields(parse_place_pages(batch, distinct=False)), "url").select(
-            F.col("url").alias("_url"), F.col("fetched_at").alias("_f_at"), F.col("page_id").alias("_f_id"),
-            *[F.col(c).alias("_p_" + c) for c in PLACE_FIELDS],
-        )
-        current = stage.read_current(spark, self.enriched)
-        newer = F.struct("_f_at", "_f_id") > F.struct("_used_fetched_at", "_used_page_id")
-        touched = current.join(fetched, F.col("lookup_url") == F.col("_url")).filter(F.col("_used_page_id").isNull() | newer)
-        updated = touched.select(
-            *CLEANED_COLUMNS, "lookup_url", *[F.col("_p_" + c).alias(c) for c in PLACE_FIELDS],
-            F.col("_f_at").alias("_used_fetched_at"), F.col("_f_id").alias("_used_page_id"),
-        )
-        kept = current.join(updated.select(F.col("row_no").alias("_r")), F.col("row_no") == F.col("_r"), "left_anti")
-        stage.write_version(kept.unionByName(updated), self.enriched, tag=str(batch_id))
-
-    def result(self, spark: SparkSession) -> DataFrame:
-        return stage.read_current(spark, self.enriched).select(*ENRICHED_COLUMNS)
+        manifest = buckets.read_manifest(spark, self.places)
+        fetched = materialize(latest_per_key(place_fields(parse_place_pages(batch, distinct=False)), "url").select(*PLACE_TYPES), "places")
+        only = buckets.touched(manifest, fetched)
+        current = buckets.read(spark, self.places, PLACE_SCHEMA, manifest, only).union(fetched)
+        version, manifest = buckets.write(latest_per_key(current, "url"), self.places, manifest, only)
+        buckets.publish(spark, self.places, version, manifest, tag=str(batch_id))
+
+    def publish(self, cleaned: DataFrame) -> DataFrame:
+        """Write the enriched stage: every listing with the fields of its current place page."""
+        spark = cleaned.sparkSession
+        places = buckets.read(spark, self.places, PLACE_SCHEMA, buckets.read_manifest(spark, self.places))
+        stage.write_version(with_place_fields(cleaned, places), self.enriched)
+        return stage.read_current(spark, self.enriched)
 
 
 def enrich_stream(spark: SparkSession, cleaned: DataFrame, source: DataFrame, root: str) -> DataFrame:
+    """Take in all place fetches available and publish the enriched stage, which is returned."""
     job = PlaceEnrichment(root)
-    job.start(cleaned)
+    job.start(spark)
+    run_available(source, job.handle, os.path.join(root, "checkpoint"))
+    return job.publish(cleaned)
+
+
+# ---- listings -> weekly figures ------------------------------------------------------------
+
+@dataclass
+class WeeklyCards:
+    """Count cards and guides per week of their sighting, leaving out those that arrive too late.
+
+    A card is too late if an earlier one (by row_no) was seen more than ``patience`` after it. That is decided row by row,
+    not by a watermark that moves once a batch, so the figures don't depend on how the stream is cut. Each batch writes
+    its latest sighting, its counts and guides per week, and the late rows in a table of their own.
+    """
+
+    root: str
+    patience: dt.timedelta
+
+    def log(self, name: str) -> BatchLog:
+        return BatchLog(os.path.join(self.root, name))
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("row_no", "scraped_at", "guide_url").repartitionByRange("row_no").withColumn("_part", F.spark_partition_id())
+        rows = materialize(rows, "arrivals")
+        parts = rows.groupBy("_part").agg(F.max("scraped_at").alias("_latest"))
+        before = self.log("latest").read(spark, LATEST_SCHEMA, before=batch_id).agg(F.max("latest")).first()[0]
+        earlier_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        earlier_rows = Window.partitionBy("_part").orderBy("row_no").rowsBetween(Window.unboundedPreceding, -1)
+        marks = parts.select("_part", F.greatest(F.max("_latest").over(earlier_parts), F.lit(before).cast("timestamp")).alias("_mark"))
+        mark = F.greatest("_mark", F.max("scraped_at").over(earlier_rows))
+        late = F.coalesce(F.col("scraped_at") < mark - F.lit(self.patience), F.lit(False))
+        week = F.to_date(F.date_trunc("week", "scraped_at")).alias("week_start")
+        judged = materialize(rows.join(marks, "_part").select("row_no", "scraped_at", "guide_url", week, late.alias("late")), "judged")
+        self.log("too_late").write(judged.filter("late").drop("late"), batch_id)
+        self.log("guides").write(judged.filter("not late and guide_url is not null").select("week_start", "guide_url").distinct(), batch_id)
+        counts = judged.groupBy("week_start").agg(F.count_if(~F.col("late")).alias("cards"), F.count_if("late").alias("too_late"))
+        self.log("counts").write(counts, batch_id)
+        self.log("latest").write(parts.agg(F.max("_latest").alias("latest")), batch_id)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """(week_start, cards, guides, too_late) over all batches so far."""
+        counts = self.log("counts").read(spark, COUNT_SCHEMA).groupBy("week_start").agg(F.sum("cards").alias("cards"), F.sum("too_late").alias("too_late"))
+        guides = self.log("guides").read(spark, GUIDE_SCHEMA).distinct().groupBy("week_start").agg(F.count(F.lit(1)).alias("guides"))
+        joined = counts.join(guides, "week_start", "left")
+        return joined.select("week_start", "cards", F.coalesce("guides", F.lit(0)).alias("guides"), "too_late")
+
+
+def count_weekly_cards(spark: SparkSession, source: DataFrame, root: str, patience: dt.timedelta = dt.timedelta(days=14)) -> DataFrame:
+    job = WeeklyCards(root, patience)
     run_available(source, job.handle, os.path.join(root, "checkpoint"))
     return job.result(spark)
