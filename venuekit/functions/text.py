@@ -47,6 +47,12 @@ def whole_number_or_null(c: Column) -> Column:
     return F.when(t.rlike(WHOLE_NUMBER_TEXT), t.try_cast("bigint"))
 
 
+def count_or_null(c: Column) -> Column:
+    """The value as a bigint if, trimmed, it consists of digits."""
+    t = strip_ws(c)
+    return F.when(t.rlike(r"\A[0-9]+\z"), t.try_cast("bigint"))
+
+
 def percent_encode(c: Column) -> Column:
     """Percent-encode UTF-8 text, keeping letters, digits, '_.-~' and '/' and writing a space as %20.
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.text import WS_RE2, clean_text, is_blank, number_or_null, whole_number_or_null
+from ..functions.text import WS_RE2, clean_text, count_or_null, is_blank, number_or_null, whole_number_or_null
 from ..schemas import NOT_AVAILABLE
 from ..session import ship_package
 
@@ -112,15 +112,71 @@ def name_variant_groups(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def category_rating_summary(store: DataFrame) -> DataFrame:
-    """Venues, rated venues, mean rating and total whole-number reviews per category."""
+def _rating_figures() -> list[Column]:
     rating = number_or_null(F.col("star_rating"))
     reviews = whole_number_or_null(F.col("number_of_reviews"))
-    return store.groupBy("restaurant_category").agg(
+    return [
         F.count(F.lit(1)).alias("venues"),
         F.count(rating).alias("rated"),
         F.avg(rating).alias("avg_rating"),
         F.coalesce(F.sum(reviews), F.lit(0)).cast("bigint").alias("total_reviews"),
+    ]
+
+
+def category_rating_summary(store: DataFrame) -> DataFrame:
+    """Venues, rated venues, mean rating and total whole-number reviews per category."""
+    return store.groupBy("restaurant_category").agg(*_rating_figures())
+
+
+def store_totals(store: DataFrame) -> DataFrame:
+    """The figures of ``category_rating_summary`` for all venues, each state and each city, as a whole and by category.
+
+    All six groupings come from one pass. ``place_level`` and ``by_category`` tell a NULL in the data from
+    a column that the grouping leaves out.
+    """
+    state, city, category = map(F.col, ("state", "city", "restaurant_category"))
+    places = [[], [state], [state, city]]
+    totals = store.groupingSets([*places, *[[*place, category] for place in places]], state, city, category).agg(
+        F.when(F.grouping("city") == 0, "city").when(F.grouping("state") == 0, "state").otherwise("all").alias("place_level"),
+        (F.grouping("restaurant_category") == 0).alias("by_category"),
+        *_rating_figures(),
+    )
+    # Without any venue the grand total would be a row of zeros.
+    return totals.filter("venues > 0").select(
+        "place_level", "by_category", "state", "city", "restaurant_category", "venues", "rated", "avg_rating", "total_reviews"
+    )
+
+
+def top_venues_by_city(store: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` best-rated venues of each (state, city), by rating, then reviews, then smallest id.
+
+    Ranks above ``count`` are dropped within each task before the shuffle, so a city that holds a third of
+    all venues sends only a few rows from each.
+    """
+    rated = store.select(
+        "state", "city", "id", "restaurant_name",
+        number_or_null(F.col("star_rating")).alias("star_rating"), count_or_null(F.col("number_of_reviews")).alias("number_of_reviews"),
+    ).filter(F.col("city").isNotNull() & F.col("star_rating").isNotNull())
+    order = Window.partitionBy("state", "city").orderBy(F.desc("star_rating"), F.desc_nulls_last("number_of_reviews"), "id")
+    ranked = rated.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count)
+    return ranked.select("state", "city", "rank", "id", "restaurant_name", "star_rating", "number_of_reviews")
+
+
+def chain_city_coverage(cleaned: DataFrame, enriched: DataFrame) -> DataFrame:
+    """Per name at two or more addresses: its cities, and those where the enriched stage has a row of it."""
+    named = cleaned.filter(F.col("restaurant_name").isNotNull())
+    addresses = named.filter(F.col("cleaned_address").isNotNull()).select("restaurant_name", "cleaned_address").distinct()
+    chains = addresses.groupBy("restaurant_name").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).drop("n")
+    place = ["restaurant_name", "state", "city"]
+    cities = named.filter(F.col("city").isNotNull()).select(*place).distinct()
+    covered = enriched.select(*[F.col(c).alias(f"_{c}") for c in place]).distinct()
+    same = (F.col("_restaurant_name") == F.col("restaurant_name")) & (F.col("_city") == F.col("city")) & F.col("_state").eqNullSafe(F.col("state"))
+    counts = cities.join(covered, same, "left").groupBy("restaurant_name").agg(
+        F.count(F.lit(1)).alias("cities"), F.count("_city").alias("covered_cities")
+    )
+    filled = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("cities", "covered_cities")]
+    return chains.join(counts, "restaurant_name", "left").select(
+        "restaurant_name", *filled, (F.col("covered_cities") / F.col("cities")).alias("coverage")
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions import address as addr
 from ..functions.text import clean_text
-from ..operators import cleaning, dedup, enrich, extract, reconcile, reports, venues
+from ..operators import cleaning, dedup, enrich, extract, nearby, reconcile, reports, sightings, typed, venues
 from ..schemas import CLEANED_COLUMNS, SECTION_COLUMNS, STAGE_COLUMNS
 from ..session import materialize, new_run_dir
 from ..sources import csv_stage, stage, store, tables
@@ -268,6 +268,16 @@ def discover_guide_urls_job(spark: SparkSession, folder: str) -> DataFrame:
     return stage.read_current(spark, target)
 
 
+def plan_next_fetches_job(spark: SparkSession, folder: str, fetch_list: str | None = None) -> DataFrame:
+    """Write the list of pages that the next crawl has to fetch; returns it."""
+    target = fetch_list or os.path.join(new_run_dir(spark, "plan_next_fetches"), "fetches")
+    archive = materialize(_archive(spark, folder), "archive")
+    lookups = enrich.with_lookup_url(clean_listings_frame(spark, folder)).select("lookup_url")
+    waiting = extract.next_fetches(archive, tables.guide_pages(spark, folder), tables.place_pages(spark, folder), lookups)
+    stage.write_version(waiting, target)
+    return stage.read_current(spark, target)
+
+
 def listing_cards_job(spark: SparkSession, folder: str) -> DataFrame:
     return extract.listing_cards(_cards(spark, folder))
 
@@ -509,6 +519,65 @@ def incremental_refresh_job(
 
 # ---- venue analytics -----------------------------------------------------------------------
 
+def store_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.store_totals(tables.venue_store(spark, folder))
+
+
+def top_venues_by_city_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_venues_by_city(tables.venue_store(spark, folder))
+
+
+def nearest_venues_job(spark: SparkSession, folder: str) -> DataFrame:
+    return nearby.nearest(tables.venue_store(spark, folder))
+
+
+def typed_venues_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the typed venue table, and its unreadable cells to a quarantine stage beside it; returns the table."""
+    target = target or os.path.join(new_run_dir(spark, "typed_venues"), "typed")
+    venue_rows = tables.venue_store(spark, folder)
+    stage.write_version(typed.typed_venues(venue_rows), target)
+    written = stage.read_current(spark, target)
+    stage.write_version(typed.unreadable_cells(venue_rows, written), target + "_quarantine")
+    return written
+
+
+def chain_city_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.chain_city_coverage(clean_listings_frame(spark, folder), tables.enriched_rows(spark, folder))
+
+
+def _parsed_sightings(spark: SparkSession, folder: str) -> DataFrame:
+    """All listing rows with their address parts, before any filter."""
+    columns = ["row_no", "restaurant_name", "address", "google_maps_link", "guide_url", "scraped_at"]
+    return clean_plan.parsed_stage(tables.listing_rows(spark, folder).select(*columns))
+
+
+def venue_guide_mentions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return sightings.venue_guide_mentions(_parsed_sightings(spark, folder))
+
+
+def rolling_distinct_venues_job(spark: SparkSession, folder: str, monthly_stage: str | None = None) -> DataFrame:
+    """Store one sketch of the venues seen per month, and count the last one, three and twelve months from them."""
+    target = monthly_stage or os.path.join(new_run_dir(spark, "rolling_distinct_venues"), "monthly")
+    stage.write_version(sightings.monthly_venues(_parsed_sightings(spark, folder)), target)
+    return sightings.rolling_venues(stage.read_current(spark, target))
+
+
+def rating_at_sighting_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sighting with the place page that was current then, and its rating and reviews."""
+    rows = materialize(enrich.with_lookup_url(_parsed_sightings(spark, folder)).select("row_no", "lookup_url", "scraped_at"), "lookups")
+    pages = extract.place_fields(_places(spark, folder, distinct=False))
+    current = sightings.as_of(
+        rows, pages.withColumnRenamed("url", "lookup_url"), "lookup_url", "scraped_at", "fetched_at",
+        ["page_id", "star_rating", "number_of_reviews"], "row_no",
+    )
+    return rows.join(current, "row_no").select("row_no", "lookup_url", "page_id", "fetched_at", "star_rating", "number_of_reviews")
+
+
+def place_fetch_staleness_job(spark: SparkSession, folder: str) -> DataFrame:
+    cleaned = enrich.with_lookup_url(clean_listings_frame(spark, folder))
+    return sightings.place_staleness(cleaned, tables.listing_rows(spark, folder), tables.place_pages(spark, folder))
+
+
 def venue_sighting_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
     return venues.sighting_clusters(_cleaned_input(spark, folder))
 
