@@ -62,7 +62,8 @@ def learn_profiles(
     known = labelled.filter(F.col(text).isNotNull() & F.col(language).isNotNull()).select(id, text, language)
     sizes = known.groupBy(language).agg(F.count(F.lit(1)).alias("size"))
     place = F.pmod(F.xxhash64(F.col(id)), F.lit(1 << 30)) / float(1 << 30)
-    sample = known.join(sizes, language).filter(place * F.col("size") < sample_per_language).select(language, text)
+    # One row for each language, so the texts stay where they are.
+    sample = known.join(F.broadcast(sizes), language).filter(place * F.col("size") < sample_per_language).select(language, text)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         counted = [gram_counts(t) for t in texts.to_pylist()]

@@ -158,11 +158,11 @@ def language_references(measured: DataFrame, language: str, rules: Rules) -> np.
 def judge(
     docs: DataFrame, text: str = "text", language: str = "lang", rules: Rules = Rules(), keep: tuple[str, ...] = ("doc_id",)
 ) -> DataFrame:
-    """The ``keep`` columns, the statistics, both distances, ``base_failed`` and ``kept`` for each document.
+    """The ``keep`` columns, the statistics, ``base_failed``, ``kept`` and both distances for each document.
 
     ``base_failed``: too few words, or too many of them in repeated windows. ``kept``: neither that
     nor farther than allowed for its length from every language. Without
-    any language to compare with, distances are 0.
+    any language to compare with, distances are 0. Null texts have no words and fail; repeated rows each give a row.
     """
     columns = list(dict.fromkeys([*keep, language, text]))
     measured = materialize(add_measures(docs.select(*columns), text).drop(text), "quality")
@@ -185,5 +185,5 @@ def judge(
     shortness = 1 / F.least(F.greatest("n_words", F.lit(1)), F.lit(rules.min_words_to_compare)) - 1 / rules.min_words_to_compare
     odd_words = F.col("word_distance") > F.sqrt(rules.max_word_distance**2 + rules.word_scatter * shortness)
     return compared.select(
-        *keep, *STATS, "char_distance", "word_distance", failed.alias("base_failed"), (~(failed | odd_chars | odd_words)).alias("kept")
+        *keep, *STATS, failed.alias("base_failed"), (~(failed | odd_chars | odd_words)).alias("kept"), "char_distance", "word_distance"
     )

@@ -41,6 +41,8 @@ RULES = (
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40, ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 1, ("PRIVATE KEY-----",)),
 )
+#: While findings are joined to files; no column of theirs has this name.
+BLOB = "__secret_scan_blob"
 SPAN = "struct<start:int,kind_no:int,kind:string,end:int>"
 
 
@@ -106,20 +108,21 @@ def scan_new(files: DataFrame, ledger: DataFrame | None = None, text: str = "tex
 def locate(files: DataFrame, ledger: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``spans`` to every file version: the findings of the given rule versions in its blob.
 
-    Spans are ordered by start, then by the order of the rules. Files without a finding get an
-    empty array; an existing column ``spans`` is replaced.
+    A ledger row's findings count only where it was made with the present version of their rule. Spans are ordered
+    by start, then by the order of the rules. Null texts count as empty and repeated rows each get their findings. Files without
+    a finding get an empty array; an existing column ``spans`` is replaced.
     """
-    current = F.array(*[F.lit(r.kind) for r in rules])
+    version = F.create_map(*[part for r in rules for part in (F.lit(r.kind), F.lit(r.key))])
     found = (
-        ledger.filter(F.arrays_overlap("rules", F.array(*[F.lit(r.key) for r in rules])) & (F.size("spans") > 0))
-        .select("blob", F.explode("spans").alias("span"))
-        .filter(F.array_contains(current, F.col("span.kind")))
-        .groupBy("blob")
+        ledger.filter(F.size("spans") > 0)
+        .select("blob", "rules", F.explode("spans").alias("span"))
+        .filter(F.array_contains("rules", F.coalesce(version[F.col("span.kind")], F.lit(""))))
+        .groupBy(F.col("blob").alias(BLOB))
         .agg(F.array_sort(F.collect_set("span")).alias("spans"))
     )
-    marked = files.drop("spans").withColumn("blob", blob_of(F.col(text)))
+    marked = files.drop("spans").withColumn(BLOB, blob_of(F.col(text)))
     none = F.array().cast(f"array<{SPAN}>")
-    return marked.join(found, "blob", "left").withColumn("spans", F.coalesce("spans", none)).drop("blob")
+    return marked.join(found, BLOB, "left").withColumn("spans", F.coalesce("spans", none)).drop(BLOB)
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -55,11 +55,14 @@ def host_rules(hosts: DataFrame, rules: list[UrlRule]) -> DataFrame:
 
 
 def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
-    """(source, target, weight): how many links lead from one host to another, own links left out."""
+    """(source, target, weight): how many links lead from one host to another, own links left out.
+
+    Hosts are written as in page URLs, with a port or user name if there is one.
+    """
     linked = pages.select(
         F.col("host").alias("source"), F.explode(F.regexp_extract_all(html, F.lit(LINKS), F.lit(1))).alias("target")
     )
-    linked = linked.select("source", F.regexp_replace(F.translate("target", UPPER, LOWER), r"^.*@|:\d*$", "").alias("target"))
+    linked = linked.select("source", F.translate("target", UPPER, LOWER).alias("target"))
     outward = (F.col("source") != F.col("target")) & (F.col("source") != "") & (F.col("target") != "")
     return linked.filter(outward).groupBy("source", "target").agg(F.count(F.lit(1)).alias("weight"))
 
