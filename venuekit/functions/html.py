@@ -4,26 +4,46 @@ Built on the standard library's ``html.parser``: entities are decoded in text an
 values, void elements never take children, and an end tag closes the innermost open element of
 that name (stray end tags are ignored), as lenient HTML parsers do. Only what the page jobs need
 is offered: descendant search by tag and class, attributes and descendant text.
+
+Most pages are plain markup, without comments, scripts or stray angle brackets. One regular expression cuts those
+into tags and text, several times as fast; ``html.parser`` reads all others. Both give the same tree.
 """
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
 )
+DOCTYPE = re.compile(r"(?i)<!doctype[^<>]*>")
+#: Elements whose content is not markup; a title without any is as good as others.
+RAW_TAGS = frozenset("script style textarea xmp iframe noembed noframes noscript plaintext".split())
+ATTRIBUTE = r"""[ \t\n]+([a-zA-Z][a-zA-Z0-9:_-]*)(?:="([^"<>]*)")?"""
+PLAIN_TAG = re.compile(rf"<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:{re.sub(r'[(](?=[^?])', '(?:', ATTRIBUTE)})*)[ \t\n]*(/?)>")
+ATTRIBUTES = re.compile(ATTRIBUTE)
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    """An element; its attributes are read when first asked for."""
+
+    __slots__ = ("tag", "_attrs", "children", "parent")
 
-    def __init__(self, tag: str, attrs: dict, parent: Node | None):
+    def __init__(self, tag: str, attrs: dict | str, parent: Node | None):
         self.tag = tag
-        self.attrs = attrs
+        self._attrs = attrs
         self.children: list = []
         self.parent = parent
 
+    @property
+    def attrs(self) -> dict:
+        if self._attrs.__class__ is str:
+            found = [(m[1].lower(), None if m[2] is None else unescape(m[2])) for m in ATTRIBUTES.finditer(self._attrs)]
+            self._attrs = _attr_dict(found)
+        return self._attrs
+
     def get(self, name: str, default=None):
         """Attribute value; an attribute written without a value reads as ''."""
         if name not in self.attrs:
@@ -34,8 +54,13 @@ class Node:
     def classes(self) -> list[str]:
         return (self.get("class") or "").split()
 
+    def mentions(self, text: str) -> bool:
+        """False if no attribute can have ``text`` in its value; quick, as most elements are passed over."""
+        attrs = self._attrs
+        return attrs.__class__ is not str or text in attrs or "&" in attrs
+
     def has_class(self, name: str) -> bool:
-        return name in self.classes()
+        return self.mentions(name) and name in self.classes()
 
     def iter(self):
         """Descendant elements in document order."""
@@ -123,14 +148,51 @@ def _attr_dict(attrs) -> dict:
     return out
 
 
-def parse(html: str | None) -> Node:
-    """Parse a page into a tree; None gives an empty one."""
+def _parse_plain(html: str) -> Node | None:
+    """The tree of a page that is plain markup, else None."""
+    start = DOCTYPE.match(html)
+    if start:
+        html = html[start.end() :]
+    parts = PLAIN_TAG.split(html)
+    names = [name.lower() for name in parts[2::5]]
+    if len(names) != html.count("<") or not RAW_TAGS.isdisjoint(names):
+        return None
+    opened_title = False
+    current = root = Node("#document", {}, None)
+    if parts[0]:
+        root.children.append(unescape(parts[0]))
+    for closing, tag, attrs, empty, text in zip(parts[1::5], names, parts[3::5], parts[4::5], parts[5::5]):
+        if opened_title and not (closing and tag == "title"):
+            return None
+        opened_title = tag == "title" and not closing
+        if closing:
+            node = current
+            while node is not root and node.tag != tag:
+                node = node.parent
+            if node is not root:
+                current = node.parent
+        else:
+            node = Node(tag, attrs, current)
+            current.children.append(node)
+            if not empty and tag not in VOID_TAGS:
+                current = node
+        if text:
+            current.children.append(unescape(text))
+    return None if opened_title else root
+
+
+def _parse_any(html: str) -> Node:
     builder = _TreeBuilder()
-    builder.feed(html or "")
+    builder.feed(html)
     builder.close()
     return builder.root
 
 
+def parse(html: str | None) -> Node:
+    """Parse a page into a tree; None gives an empty one."""
+    return _parse_plain(html or "") or _parse_any(html or "")
+
+
 def stripped_text(node: Node | None) -> str | None:
     """Descendant text stripped of white space at both ends; None for a missing node."""
     return None if node is None else node.text().strip()
