@@ -72,10 +72,11 @@ def _with_text(df: DataFrame) -> DataFrame:
 
 def predict_categories(model, rows: DataFrame) -> DataFrame:
     """Add predicted_category, always one of the categories the model was trained on."""
-    labels = model.stages[0].labels
+    from pyspark.ml.feature import IndexToString
+
+    names = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=model.stages[0].labels)
     scored = model.transform(_with_text(rows).withColumn("restaurant_category", F.lit(None).cast("string")))
-    lookup = F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)
-    return scored.withColumn("predicted_category", lookup)
+    return names.transform(scored)
 
 
 def impute_category(store: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions import address as addr
 from ..functions.text import clean_text
-from ..operators import cleaning, dedup, enrich, extract, nearby, reconcile, reports, sightings, typed, venues
+from ..operators import cleaning, dedup, enrich, extract, identity, nearby, reconcile, reports, sightings, typed, venues
 from ..schemas import CLEANED_COLUMNS, SECTION_COLUMNS, STAGE_COLUMNS
 from ..session import materialize, new_run_dir
 from ..sources import csv_stage, stage, store, tables
@@ -541,6 +541,18 @@ def typed_venues_job(spark: SparkSession, folder: str, target: str | None = None
     return written
 
 
+def master_venues_job(spark: SparkSession, folder: str, membership_stage: str | None = None) -> DataFrame:
+    """Write which venue each listing row belongs to, and return one record per venue."""
+    target = membership_stage or os.path.join(new_run_dir(spark, "master_venues"), "membership")
+    parsed = clean_plan.parsed_stage(tables.listing_rows(spark, folder))
+    stage.write_version(identity.venue_of_sightings(parsed), target)
+    return identity.master_venues(parsed, stage.read_current(spark, target))
+
+
+def match_listings_to_store_job(spark: SparkSession, folder: str) -> DataFrame:
+    return identity.stored_venue_of_listings(tables.listing_rows(spark, folder), tables.venue_store(spark, folder))
+
+
 def chain_city_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.chain_city_coverage(clean_listings_frame(spark, folder), tables.enriched_rows(spark, folder))
 
