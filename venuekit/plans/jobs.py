@@ -558,9 +558,9 @@ def chain_city_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed_sightings(spark: SparkSession, folder: str) -> DataFrame:
-    """All listing rows with their address parts, before any filter."""
+    """All listing rows with the parts of their address as stored, before any filter; other placeholders are NULL."""
     columns = ["row_no", "restaurant_name", "address", "google_maps_link", "guide_url", "scraped_at"]
-    return clean_plan.parsed_stage(tables.listing_rows(spark, folder).select(*columns))
+    return cleaning.placeholders_to_null(clean_plan.parsed_stage(tables.listing_rows(spark, folder).select(*columns), scrub=False))
 
 
 def venue_guide_mentions_job(spark: SparkSession, folder: str) -> DataFrame:

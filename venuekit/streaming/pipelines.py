@@ -221,7 +221,7 @@ def enrich_stream(spark: SparkSession, cleaned: DataFrame, source: DataFrame, ro
 
 @dataclass
 class WeeklyCards:
-    """Count cards and guides per week of their sighting, leaving out those that arrive too late.
+    """Count cards and guides per week (UTC, from Monday) of their sighting, leaving out those that arrive too late.
 
     A card is too late if an earlier one (by row_no) was seen more than ``patience`` after it. That is decided row by row,
     not by a watermark that moves once a batch, so the figures don't depend on how the stream is cut. Each batch writes
@@ -245,7 +245,7 @@ class WeeklyCards:
         marks = parts.select("_part", F.greatest(F.max("_latest").over(earlier_parts), F.lit(before).cast("timestamp")).alias("_mark"))
         mark = F.greatest("_mark", F.max("scraped_at").over(earlier_rows))
         late = F.coalesce(F.col("scraped_at") < mark - F.lit(self.patience), F.lit(False))
-        week = F.to_date(F.date_trunc("week", "scraped_at")).alias("week_start")
+        week = F.to_date(F.date_trunc("week", F.to_utc_timestamp("scraped_at", F.current_timezone()))).alias("week_start")
         judged = materialize(rows.join(marks, "_part").select("row_no", "scraped_at", "guide_url", week, late.alias("late")), "judged")
         self.log("too_late").write(judged.filter("late").drop("late"), batch_id)
         self.log("guides").write(judged.filter("not late and guide_url is not null").select("week_start", "guide_url").distinct(), batch_id)
