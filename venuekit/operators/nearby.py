@@ -19,6 +19,8 @@ from ..session import materialize
 EARTH_RADIUS = 6371008.8
 #: The narrowest cubes are about 12 metres wide.
 FINEST = 20
+#: Cubes up to this level cover the globe with fewer than 100,000, however many venues there are.
+COARSEST = 6
 CUBE = ["level", "x", "y", "z"]
 
 
@@ -50,9 +52,12 @@ def _place(axis: Column, level: Column) -> Column:
 def _closest(queries: DataFrame, cubes: DataFrame, count: int) -> DataFrame:
     """(spot, neighbour, metres): the first venues in the cubes of each query, by distance and id.
 
-    The ranking is cut to ``count`` within each task before rows are shuffled.
+    Cubes of levels that no query looks at stay behind. The ranking is cut to ``count`` within each task before rows are
+    shuffled.
     """
-    others = cubes.select(*CUBE, F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "ids")
+    queries = materialize(queries, "queries")
+    used = cubes.join(F.broadcast(queries.select("level").distinct()), "level", "left_semi")
+    others = used.select(*CUBE, F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "ids")
     near = queries.join(others, CUBE).select(
         "spot", distance(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon")).alias("metres"), F.explode("ids").alias("neighbour")
     )
@@ -78,8 +83,10 @@ def nearest(venues: DataFrame, count: int = 5) -> DataFrame:
         leveled.select("spot", "latitude", "longitude", "ids", "level", *[_place(F.get("u", F.lit(n)), F.col("level")).alias(c) for n, c in enumerate("xyz")]),
         "cubes",
     )
-    enough = cubes.groupBy(*CUBE).agg(F.sum(F.size("ids")).alias("n")).filter(F.col("n") > count).drop("n")
-    own = cubes.join(enough, CUBE).groupBy("spot").agg(F.max("level").alias("level"))
+    enough = materialize(cubes.groupBy(*CUBE).agg(F.sum(F.size("ids")).alias("n")).filter(F.col("n") > count).drop("n"), "full-cubes")
+    coarse = F.col("level") <= COARSEST
+    inside = [cubes.filter(coarse).join(F.broadcast(enough.filter(coarse)), CUBE), cubes.filter(~coarse).join(enough.filter(~coarse), CUBE)]
+    own = inside[0].union(inside[1]).groupBy("spot").agg(F.max("level").alias("level"))
     reach = _closest(cubes.join(own, ["spot", "level"]).drop("ids"), cubes, count + 1).groupBy("spot").agg(F.max("metres").alias("reach"))
 
     # A metre more than the rounded distance; without enough venues the ball is the whole globe.
