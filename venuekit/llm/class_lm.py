@@ -2,22 +2,28 @@
 
 Words are assigned to classes by exchange clustering. A text's probability is that of its classes,
 each given the one before, times that of each word within its class. Counts come from all training
-texts. The most frequent words are clustered one by one, with all others grouped by how they end.
-From there, sweeps over a table of neighbours move every word, however rare, to the class that suits
-its own neighbours best. A word that training never saw takes the class most common for its ending.
+texts. Clustering goes from frequent to rare words:
+
+1. The most frequent words are exchanged one by one.
+2. The other words of the dictionary join the class that suits their neighbours in the dictionary best, and
+   half of them may move in each sweep until the likelihood hardly grows.
+3. All words outside the dictionary do the same with all of their neighbours.
+
+So every word, however rare, is placed by its own neighbours. A word that training never saw takes the
+class most common for its ending.
 """
 
 from __future__ import annotations
 
 import uuid
-import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructField, StructType
@@ -28,9 +34,8 @@ from venuekit.session import materialize, ship_package
 #: Stands for the end of a text; no word is empty.
 END = b""
 ADDED = 0.1
-#: Words clustered one by one, as a start for the sweeps over all words.
+#: Words exchanged one by one, as a start for the sweeps over all others.
 CLUSTERED_WORDS = 1000
-ENDINGS = 255
 CLASSES = 64
 SWEEPS = 8
 #: The most frequent words, whose counts each Python worker keeps at hand; others are looked up by a join.
@@ -39,11 +44,13 @@ DICTIONARY_WORDS = 200_000
 GATHERED_WORDS = 400_000
 #: Tokens whose neighbours a task gathers before it passes them on.
 GATHERED_TOKENS = 2_000_000
-#: Sweeps over all words end when one gains less log-likelihood a token.
+#: Sweeps end when one gains less log-likelihood a token.
 LEAST_GAIN = 0.001
 #: Codes of a word's neighbours: the class after it, the class before it, the word itself.
 SELF = 2 * CLASSES
 CODES = SELF + 1
+#: A packed neighbour has its number in the lower bits and how often it occurs in the others.
+BITS = 20
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -53,10 +60,6 @@ def tokens(text: str | None) -> list[bytes]:
     return words
 
 
-def ending(word: bytes) -> int:
-    return zlib.crc32(word[-2:]) % ENDINGS
-
-
 def word_counts(texts: DataFrame, text: str) -> DataFrame:
     """(word, count) over all texts, summed up within each task first."""
     ship_package(texts.sparkSession)
@@ -84,9 +87,9 @@ def word_counts(texts: DataFrame, text: str) -> DataFrame:
 def most_frequent(counts: DataFrame, size: int) -> dict[bytes, int]:
     """The words above the lowest count that leaves at most ``size`` of them."""
     steps = counts.filter(F.col("word") != F.lit(END)).groupBy("count").agg(F.count(F.lit(1)).alias("words"))
-    # Words with a count of n are at most (all tokens / n), so there are few distinct high counts.
+    # Each count has a word at least, so the first ``size`` counts are enough.
     taken, least = 0, None
-    for row in sorted(steps.collect(), key=lambda r: -r["count"]):
+    for row in steps.orderBy(F.desc("count")).limit(size + 1).collect():
         taken += row.words
         if taken > size:
             break
@@ -97,52 +100,6 @@ def most_frequent(counts: DataFrame, size: int) -> dict[bytes, int]:
     return {bytes(r.word): r["count"] for r in chosen.toLocalIterator()}
 
 
-class Symbols:
-    """Numbers of the units that are clustered: frequent words, endings of all others, the end of a text."""
-
-    def __init__(self, frequent: dict[bytes, int]):
-        self.number = {w: i for i, w in enumerate(sorted(frequent, key=lambda w: (-frequent[w], w)))}
-        self.endings = len(self.number)
-        self.end = self.endings + ENDINGS
-        self.size = self.end + 1
-        self.number[END] = self.end
-
-    def of(self, word: bytes) -> int:
-        found = self.number.get(word)
-        return self.endings + ending(word) if found is None else found
-
-
-def symbol_pairs(texts: DataFrame, text: str, symbols: Symbols) -> np.ndarray:
-    """How often each symbol follows each other one in all texts, as a matrix of fixed size."""
-    size = symbols.size
-    schema = StructType([StructField("pair", LongType()), StructField("count", LongType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size * size, np.int64)
-        known = dict(symbols.number)
-        for batch in batches:
-            for part in slices(batch, text):
-                if len(known) > GATHERED_WORDS:
-                    known = dict(symbols.number)
-                row = [symbols.end]
-                for value in part.column(text).to_pylist():
-                    words = tokens(value)
-                    for w in words:
-                        if w not in known:
-                            known[w] = symbols.of(w)
-                    row.extend(map(known.__getitem__, words))
-                row = np.array(row, np.int64)
-                pairs, found = np.unique(row[:-1] * size + row[1:], return_counts=True)
-                counts[pairs] += found
-        pairs = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts[pairs])], names=schema.names)
-
-    summed = texts.select(text).mapInArrow(run, schema).groupBy("pair").agg(F.sum("count").alias("count")).toPandas()
-    matrix = np.zeros(size * size)
-    matrix[summed["pair"].to_numpy(np.int64)] = summed["count"].to_numpy(float)
-    return matrix.reshape(size, size)
-
-
 def _weight(n: np.ndarray) -> np.ndarray:
     return n * np.log(np.maximum(n, 1))
 
@@ -207,34 +164,40 @@ def _lists(values: np.ndarray, rows: np.ndarray, count: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(rows, np.arange(count + 1)), pa.int32()), pa.array(values, pa.int64()))
 
 
-def neighbours(texts: DataFrame, text: str, numbers: dict[bytes, int]) -> DataFrame:
-    """(word, near, far): the neighbours of every word in all texts, in one row or several.
+LINKS = StructType([StructField("word", LongType()), StructField("near", BinaryType()), StructField("far", ArrayType(LongType()))])
+
+
+def _links(words: np.ndarray, keys: np.ndarray, times: np.ndarray, far: pa.Array) -> pa.RecordBatch:
+    """Rows of ``LINKS``; keys hold the row of a word above the code of its neighbour, in ascending order."""
+    packed = times.astype(np.int64) << BITS | keys & (1 << BITS) - 1
+    ends = np.searchsorted(keys >> BITS, np.arange(len(words) + 1)) * 8
+    near = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(packed)])
+    return pa.RecordBatch.from_arrays([pa.array(words), near, far], names=LINKS.names)
+
+
+def neighbours(texts: DataFrame, text: str, numbers: dict[bytes, int], frequent: int) -> DataFrame:
+    """(word, near, far): the neighbours of every word in all texts, one row for each word.
 
-    ``near`` has pairs of 32-bit integers for neighbours in the dictionary: twice the number, plus one
-    if it comes before, or -1 for the word itself; then how often. ``far`` has the number of each other
-    neighbour as often as it occurs, plus one if it comes before.
+    ``near`` packs neighbours in the dictionary, by twice their number, plus one if they come after the
+    word and two if before, or zero for the word itself. ``far`` has the number of each word after it, as often as it occurs,
+    where both are outside the dictionary. Of two words with numbers on both sides of ``frequent`` or of zero, only the
+    rarer one lists the other. So no word with more than a small share of all tokens has a long row.
     """
-    schema = StructType([StructField("word", LongType()), StructField("near", BinaryType()), StructField("far", ArrayType(LongType()))])
     shared = texts.sparkSession.sparkContext.broadcast(numbers)
-    end, width = numbers[END], 2 * len(numbers) + 1
+    end = numbers[END]
 
     def packed(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         left, right = np.concatenate([r[:-1] for r in rows]), np.concatenate([r[1:] for r in rows])
-        twice = left != right
-        other = np.concatenate([right, left[twice]])
-        before = np.arange(len(other)) >= len(left)
-        words, own = np.unique(np.concatenate([left, right[twice]]), return_inverse=True)
-        alone = np.append(~twice, np.zeros(len(other) - len(left), bool))
-        near = alone | (other >= 0)
-        code = np.where(alone, -1, 2 * other + before)
-        keys, times = np.unique(own[near] * width + code[near] + 1, return_counts=True)
-        row, code = np.divmod(keys, width)
-        pairs = np.stack([code - 1, times], 1).astype(np.int32)
-        ends = np.searchsorted(row, np.arange(len(words) + 1)) * 8
-        order = np.argsort(own[~near], kind="stable")
-        far = _lists((other + before)[~near][order], own[~near][order], len(words))
-        near = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(pairs)])
-        batch = pa.RecordBatch.from_arrays([pa.array(words), near, far], names=schema.names)
+        top_left, top_right = ((side >= 0) & (side < frequent) for side in (left, right))
+        alone = left == right
+        after = ((right >= 0) | alone) & (~top_left | top_right)
+        before = (left >= 0) & ~top_right & ~alone
+        distant = (left < 0) & (right < 0) & ~alone
+        codes = np.concatenate([np.where(alone & ~top_left, 0, 2 * right + 1)[after], 2 * left[before] + 2])
+        words, own = np.unique(np.concatenate([left[after], right[before], left[distant]]), return_inverse=True)
+        keys, times = np.unique(own[: len(codes)] << BITS | codes, return_counts=True)
+        order = np.argsort(own[len(codes) :], kind="stable")
+        batch = _links(words, keys, times, _lists(right[distant][order], own[len(codes) :][order], len(words)))
         yield from (batch.slice(i, 10_000) for i in range(0, len(words), 10_000))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,50 +221,15 @@ def neighbours(texts: DataFrame, text: str, numbers: dict[bytes, int]) -> DataFr
         if rows:
             yield from packed(rows)
 
-    return texts.select(text).mapInArrow(run, schema)
-
-
-def _table(entries: pa.Array) -> np.ndarray:
-    """Lists of (count * 256 + code) as rows of counts by code; entries below zero are left out."""
-    values = entries.flatten().to_numpy(zero_copy_only=False)
-    rows = np.repeat(np.arange(len(entries)), np.diff(entries.offsets.to_numpy()))[values >= 0]
-    values = values[values >= 0]
-    return np.bincount(rows * CODES + values % 256, values // 256, len(entries) * CODES).reshape(-1, CODES)
-
-
-def _entries(table: np.ndarray) -> pa.Array:
-    rows, codes = np.nonzero(table)
-    return _lists(table[rows, codes].astype(np.int64) * 256 + codes, rows, len(table))
-
-
-VECTOR = StructType([StructField("word", LongType()), StructField("state", LongType()), StructField("entries", ArrayType(LongType()))])
-STATE = StructType(VECTOR.fields[:2])
-
-
-def class_neighbours(near: DataFrame, far: DataFrame, states: DataFrame, class_of: np.ndarray) -> DataFrame:
-    """(word, state, entries): how often each class stands after and before each word.
-
-    A word's state is its class plus ``CLASSES`` times the number of its ending.
-    """
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = batch.column("near")
-            sizes = np.diff(np.frombuffer(pairs.buffers()[1], np.int32)[pairs.offset : pairs.offset + len(pairs) + 1]) // 8
-            code, times = np.frombuffer(b"".join(pairs.to_pylist()), np.int32).reshape(-1, 2).T
-            classes = np.where(code < 0, SELF, class_of[code >> 1] + CLASSES * (code & 1))
-            table = np.bincount(np.repeat(np.arange(len(pairs)), sizes) * CODES + classes, times, len(pairs) * CODES)
-            yield pa.RecordBatch.from_arrays([batch.column("word"), _entries(table.reshape(-1, CODES))], names=["word", "entries"])
-
     def merged(part: pa.Table) -> pa.RecordBatch:
-        words, entries = part.column("word").to_numpy(), part.column("entries").combine_chunks()
-        first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-        values = entries.flatten().to_numpy(zero_copy_only=False)
-        sizes = np.diff(entries.offsets.to_numpy())
-        rows = np.repeat(np.cumsum(np.append(False, words[1:] != words[:-1])), sizes)
-        states = np.zeros(len(first), np.int64)
-        states[rows[values < 0]] = -1 - values[values < 0]
-        return pa.RecordBatch.from_arrays([pa.array(words[first]), pa.array(states), _entries(_table(_lists(values, rows, len(first))))], names=VECTOR.names)
+        words, near, far = part.column("word").to_numpy(), part.column("near").combine_chunks(), part.column("far").combine_chunks()
+        starts = np.append(True, words[1:] != words[:-1])
+        own = np.cumsum(starts) - 1
+        row, values = unpacked(near)
+        keys, at = np.unique(own[row] << BITS | values & (1 << BITS) - 1, return_inverse=True)
+        far_rows = np.repeat(own, pc.list_value_length(far).to_numpy())
+        lists = _lists(far.flatten().to_numpy(zero_copy_only=False), far_rows, own[-1] + 1)
+        return _links(words[starts], keys, np.bincount(at, values >> BITS, len(keys)), lists)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -318,39 +246,45 @@ def class_neighbours(near: DataFrame, far: DataFrame, states: DataFrame, class_o
         if held:
             yield merged(pa.Table.from_batches(held))
 
-    schema = StructType([VECTOR["word"], VECTOR["entries"]])
-    code = F.col("state") % CLASSES + CLASSES * F.col("before")
-    distant = far.join(states.withColumnRenamed("word", "other"), "other").groupBy("word", code.alias("code")).agg(F.sum("times").alias("times"))
-    parts = near.select("word", "near").mapInArrow(project, schema)
-    parts = parts.union(distant.select("word", F.array(F.col("times") * 256 + F.col("code"))))
-    parts = parts.union(states.select("word", F.array(-1 - F.col("state"))))
-    return parts.repartition("word").sortWithinPartitions("word").mapInArrow(merge, VECTOR)
+    found = texts.select(text).mapInArrow(run, LINKS)
+    return found.repartition("word").sortWithinPartitions("word").mapInArrow(merge, LINKS)
 
 
-def class_pairs(vectors: DataFrame) -> np.ndarray:
-    """How often each class follows each other one."""
-    schema = StructType([StructField("pair", LongType()), StructField("count", LongType())])
+def unpacked(near: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each packed neighbour, and the neighbours."""
+    sizes = pc.binary_length(near).to_numpy(zero_copy_only=False) // 8
+    return np.repeat(np.arange(len(near)), sizes), np.frombuffer(b"".join(near.to_pylist()), np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        between = np.zeros((CLASSES, CLASSES))
-        for batch in batches:
-            own, table = batch.column("state").to_numpy() % CLASSES, _table(batch.column("entries"))
-            member = np.eye(CLASSES)[own]
-            between += member.T @ table[:, :CLASSES] + np.diag(table[:, SELF] @ member)
-        pairs = np.flatnonzero(between)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(between.ravel()[pairs].astype(np.int64))], names=schema.names)
 
-    between = np.zeros(CLASSES * CLASSES)
-    for row in vectors.mapInArrow(run, schema).groupBy("pair").agg(F.sum("count").alias("count")).collect():
-        between[row.pair] = row["count"]
-    return between.reshape(CLASSES, CLASSES)
+def class_table(near: pa.Array, class_of: np.ndarray) -> np.ndarray:
+    """How often each class stands after and before each word; neighbours without a class are left out."""
+    row, values = unpacked(near)
+    code = (values & (1 << BITS) - 1) - 1
+    found = np.where(code < 0, SELF, class_of[code >> 1] + CLASSES * (code & 1))
+    known = (code < 0) | (class_of[code >> 1] >= 0)
+    return np.bincount(row[known] * CODES + found[known], values[known] >> BITS, len(near) * CODES).reshape(-1, CODES)
+
+
+def class_pairs(near: pa.Array, own: np.ndarray, class_of: np.ndarray, twice: int) -> np.ndarray:
+    """How often each class follows each other one in the rows of words with the classes ``own``.
+
+    Neighbours from the number ``twice`` on list the words as well, so only those after a word count.
+    """
+    row, values = unpacked(near)
+    code = (values & (1 << BITS) - 1) - 1
+    number, before = code >> 1, (code >= 0) & (code & 1 == 1)
+    first = own[row].astype(np.int64)
+    other = np.where(code < 0, first, class_of[number])
+    once = ~(before & (number >= twice))
+    pairs = np.where(before, other * CLASSES + first, first * CLASSES + other)[once]
+    return np.bincount(pairs, values[once] >> BITS, CLASSES * CLASSES)
 
 
 def best_classes(table: np.ndarray, own: np.ndarray, between: np.ndarray) -> np.ndarray:
     """The class where each word makes the class sequence likeliest while all other words stay.
 
-    ``table`` has a row of neighbour counts for each word, ``own`` its class. The last class is kept
-    for the end of a text.
+    ``table`` has a row of neighbour counts for each word, ``own`` its class, -1 for none so far. The
+    last class is kept for the end of a text.
     """
     size, every = len(own), np.arange(len(own))
     after, before, alone = table[:, :CLASSES], table[:, CLASSES:SELF], table[:, SELF]
@@ -391,58 +325,126 @@ def takes_turn(words: np.ndarray, turn: int) -> np.ndarray:
     return mixed >> np.uint64(63) == 1
 
 
-def sweep(vectors: DataFrame, between: np.ndarray, turn: int) -> DataFrame:
-    """(word, state) with the best class of every second word; the end of a text stays.
-
-    If all words moved at once, those that attract each other would keep changing places.
-    """
+def likelihood(between: np.ndarray) -> float:
+    """Log-likelihood of all words under their classes, up to a constant."""
+    return float(_weight(between).sum() - _weight(between.sum(0)).sum() - _weight(between.sum(1)).sum())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
-                states = part.column("state").to_numpy()
-                own = states % CLASSES
-                new, moving = own.copy(), np.flatnonzero(takes_turn(part.column("word").to_numpy(), turn) & (own != CLASSES - 1))
-                new[moving] = best_classes(_table(part.column("entries"))[moving], own[moving], between)
-                yield pa.RecordBatch.from_arrays([part.column("word"), pa.array(states - own + new)], names=STATE.names)
 
-    return vectors.mapInArrow(run, STATE)
+def moved(words: np.ndarray, table: np.ndarray, own: np.ndarray, between: np.ndarray, turn: int) -> np.ndarray:
+    """The classes after a sweep that moves every second word, and each that has no class so far.
 
+    If all words moved at once, those that attract each other would keep changing places.
+    """
+    new, moving = own.copy(), np.flatnonzero((own < 0) | takes_turn(words, turn))
+    new[moving] = best_classes(table[moving], own[moving], between)
+    return new
 
-def likelihood(between: np.ndarray) -> float:
-    """Log-likelihood of all words under their classes, up to a constant."""
-    return float(_weight(between).sum() - _weight(between.sum(0)).sum() - _weight(between.sum(1)).sum())
 
+PAIRS = StructType([StructField("pair", LongType()), StructField("times", LongType())])
 
-def dictionary_classes(states: DataFrame, size: int) -> np.ndarray:
-    found = states.filter("word >= 0").select("word", (F.col("state") % CLASSES).alias("class")).toPandas()
-    class_of = np.full(size, CLASSES - 1)
-    class_of[found["word"].to_numpy(np.int64)] = found["class"].to_numpy(np.int64)
-    return class_of
 
+def summed_pairs(pairs: DataFrame) -> np.ndarray:
+    """(pair, times) as a matrix that tells how often each class follows each other one."""
+    between = np.zeros(CLASSES * CLASSES)
+    for row in pairs.groupBy("pair").agg(F.sum("times").alias("times")).collect():
+        between[row.pair] = row.times
+    return between.reshape(CLASSES, CLASSES)
 
-def cluster_all(texts: DataFrame, text: str, numbers: dict[bytes, int], states: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Move words in parallel, half of them in each sweep, until the likelihood hardly grows.
 
-    Returns the best states, the classes of the dictionary and how often each class follows each other one.
-    """
-    links = materialize(neighbours(texts, text, numbers), "neighbours")
-    before = F.pmod("far", F.lit(2))
-    distant = links.select("word", F.explode("far").alias("far")).select("word", (F.col("far") - before).alias("other"), before.alias("before"))
-    far = materialize(distant.groupBy("word", "other", "before").agg(F.count(F.lit(1)).alias("times")), "neighbours")
-    best = None
-    for k in range(2 * SWEEPS + 1):
-        class_of = dictionary_classes(states, len(numbers))
-        vectors = materialize(class_neighbours(links, far, states, class_of), "classes")
-        between = class_pairs(vectors)
+def until_settled(step: Callable[[object, np.ndarray, int], tuple[object, np.ndarray]], between: np.ndarray) -> tuple[object, np.ndarray]:
+    """Repeat a sweep until it gains little; the likeliest classes and how often each follows each other one."""
+    classes, best, turn = None, None, 0
+    while True:
+        classes, between = step(classes, between, turn)
         reached = likelihood(between)
         gain = reached - best[0] if best else np.inf
         if gain > 0:
-            best = reached, states, class_of, between
-        if k == 2 * SWEEPS or gain <= LEAST_GAIN * between.sum():
-            break
-        states = materialize(sweep(vectors, between, k), "classes")
-    return best[1:]
+            best = reached, classes, between
+        if gain <= LEAST_GAIN * between.sum():
+            return best[1:]
+        turn += 1
+
+
+def cluster_dictionary(links: DataFrame, size: int, frequent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of all words in the dictionary, and how often each class follows each other one there."""
+    pairs = np.zeros((frequent, frequent))
+    for row in links.filter((F.col("word") >= 0) & (F.col("word") < frequent)).select("word", "near").toLocalIterator():
+        values = np.frombuffer(row.near, np.int64)
+        pairs[row.word, (values & (1 << BITS) - 1) - 1 >> 1] = values >> BITS
+    # The end of a text has the first number, and comes last where words are exchanged.
+    start = np.full(size, -1, np.int16)
+    start[:frequent] = np.roll(exchange_clusters(np.roll(pairs, (-1, -1), (0, 1))), 1)
+    member = np.eye(CLASSES)[start[:frequent]]
+    fixed = member.T @ pairs @ member
+    others = links.filter(F.col("word") >= frequent).select("word", "near")
+    if size == frequent:
+        return start, fixed
+
+    def sweep(class_of: np.ndarray | None, between: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
+        old = start if class_of is None else class_of
+
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
+                    words = part.column("word").to_numpy()
+                    new = moved(words, class_table(part.column("near"), old), old[words], between, turn)
+                    yield pa.RecordBatch.from_arrays([part.column("word"), pa.array(new, pa.int64())], names=["word", "class"])
+
+        found, new = others.mapInArrow(move, "word long, class long").toPandas(), old.copy()
+        new[found["word"].to_numpy(np.int64)] = found["class"].to_numpy(np.int16)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(CLASSES * CLASSES)
+            for batch in batches:
+                total += class_pairs(batch.column("near"), new[batch.column("word").to_numpy()], new, frequent)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total.astype(np.int64))], names=PAIRS.names)
+
+        return new, fixed + summed_pairs(others.mapInArrow(count, PAIRS))
+
+    return until_settled(sweep, fixed)
+
+
+def cluster_rare(links: DataFrame, class_of: np.ndarray, fixed: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+    """(word, class) of all words outside the dictionary, and how often each class follows each other one in all texts."""
+    rare = links.filter("word < 0")
+    far = rare.select("word", F.explode("far").alias("other")).groupBy("word", "other").agg(F.count(F.lit(1)).alias("times"))
+    far = materialize(far, "neighbours")
+    schema = StructType([StructField("word", LongType()), StructField("class", LongType()), *PAIRS.fields])
+
+    def sweep(classes: DataFrame | None, between: np.ndarray, turn: int) -> tuple[DataFrame, np.ndarray]:
+        def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(CLASSES * CLASSES)
+            for batch in batches:
+                for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
+                    words, own, distant = part.column("word"), part.column("class").to_numpy(), part.column("distant")
+                    table = class_table(part.column("near"), class_of)
+                    rows = np.repeat(np.arange(len(own)), pc.list_value_length(distant).to_numpy())
+                    values = distant.flatten().to_numpy(zero_copy_only=False)
+                    np.add.at(table, (rows, values % 256), values // 256)
+                    new = moved(words.to_numpy(), table, own, between, turn)
+                    total += class_pairs(part.column("near"), new, class_of, len(class_of))
+                    nothing = pa.nulls(len(own), pa.int64())
+                    yield pa.RecordBatch.from_arrays([words, pa.array(new, pa.int64()), nothing, nothing], names=schema.names)
+            pairs = np.flatnonzero(total)
+            nothing = pa.nulls(len(pairs), pa.int64())
+            yield pa.RecordBatch.from_arrays([nothing, nothing, pa.array(pairs), pa.array(total[pairs].astype(np.int64))], names=schema.names)
+
+        none = F.array().cast("array<bigint>")
+        if classes is None:
+            rows = rare.select("word", "near", F.lit(-1).cast("long").alias("class"), none.alias("distant"))
+        else:
+            after = far.join(classes.withColumnRenamed("word", "other"), "other").select("word", "class", "times")
+            before = far.join(classes, "word").select(F.col("other").alias("word"), F.col("class") + CLASSES, "times")
+            distant = after.union(before).groupBy("word").agg(F.collect_list(F.col("times") * 256 + F.col("class")).alias("distant"))
+            rows = rare.select("word", "near").join(classes, "word").join(distant, "word", "left")
+            rows = rows.select("word", "near", "class", F.coalesce("distant", none).alias("distant"))
+        placed = materialize(rows.mapInArrow(move, schema), "classes")
+        classes = placed.filter("word is not null").select("word", "class")
+        both = far.join(classes, "word").join(classes.select(F.col("word").alias("other"), F.col("class").alias("next")), "other")
+        pairs = placed.filter("pair is not null").select("pair", "times").union(both.select(F.col("class") * CLASSES + F.col("next"), "times"))
+        return classes, fixed + summed_pairs(pairs)
+
+    return until_settled(sweep, fixed)
 
 
 @dataclass
@@ -464,41 +466,47 @@ def train(texts: DataFrame, text: str = "text") -> Model:
     """Learn counts and classes from all rows of ``texts``; null texts count as empty."""
     counts = materialize(word_counts(texts, text), "words")
     dictionary = most_frequent(counts, DICTIONARY_WORDS)
-    ranked = sorted(dictionary.items(), key=lambda x: (-x[1], x[0]))
-    symbols = Symbols(dict(ranked[:CLUSTERED_WORDS]))
-    start = exchange_clusters(symbol_pairs(texts, text, symbols))
-    numbers = {w: i for i, w in enumerate([*(w for w, _ in ranked), END])}
-    shared = counts.sparkSession.sparkContext.broadcast(numbers)
+    ranked = sorted(dictionary, key=lambda w: (-dictionary[w], w))
+    numbers = {w: i for i, w in enumerate([END, *ranked])}
+    frequent = min(CLUSTERED_WORDS + 1, len(numbers))
+    links = materialize(neighbours(texts, text, numbers, frequent), "neighbours")
+    class_of, between = cluster_dictionary(links, len(numbers), frequent)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = shared.value.get
         for batch in batches:
             words = batch.column("word").to_pylist()
-            own = [rare_number(w) if (n := find(w)) is None else n for w in words]
-            states = [int(start[symbols.of(w)]) + CLASSES * last_bytes(w) for w in words]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (own, states)] + [batch.column(c) for c in ("word", "count")], names=["number", "state", "bytes", "count"])
-
-    numbered = counts.mapInArrow(number, "number long, state long, bytes binary, count long")
+            columns = [pa.array([f(w) for w in words], pa.int64()) for f in (rare_number, last_bytes)]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column("word"), batch.column("count")], names=["number", "ending", "word", "count"])
+
+    # The dictionary has all words from its lowest count on.
+    rare = counts.filter((F.col("word") != F.lit(END)) & (F.col("count") < min(dictionary.values(), default=2**63 - 1)))
+    rare = rare.mapInArrow(number, "number long, ending long, word binary, count long")
+    if int(counts.count()) > len(numbers):
+        classes, between = cluster_rare(links, class_of, between)
+    else:
+        classes = texts.sparkSession.createDataFrame([], "word long, class long")
     # Words with equal numbers share a class.
-    states = materialize(numbered.groupBy(F.col("number").alias("word")).agg(F.min("state").alias("state")), "classes")
-    states, class_of, between = cluster_all(texts, text, numbers, states)
+    rare = rare.join(classes.withColumnRenamed("word", "number"), "number").select("word", "count", F.col("class").cast("int").alias("class"), "ending")
+    rare = materialize(rare, "words")
     transition = np.log10((between + ADDED) / (between.sum(1, keepdims=True) + ADDED * CLASSES))
-    classes = states.select("word", (F.col("state") % CLASSES).cast("int").alias("class"), F.expr(f"state div {CLASSES}").alias("ending"))
     # Each class leaves room for the words that it has and for one unseen word.
+    by_ending = Counter((last_bytes(w), int(c)) for w, c in zip(ranked, class_of[1:]))
+    known = texts.sparkSession.createDataFrame([(*k, n) for k, n in by_ending.items()], "ending long, class int, words long")
+    by_ending = rare.groupBy("ending", "class").agg(F.count(F.lit(1)).alias("words")).union(known)
+    by_ending = by_ending.groupBy("ending", "class").agg(F.sum("words").alias("words"))
     words = np.ones(CLASSES)
-    for row in classes.groupBy("class").agg(F.count(F.lit(1)).alias("words")).collect():
+    words[-1] += 1
+    for row in by_ending.groupBy("class").agg(F.sum("words").alias("words")).collect():
         words[row["class"]] += row.words
     ending_class = np.full(ENDS + 1, words[:-1].argmax())
-    by_ending = classes.filter(F.col("class") < CLASSES - 1).groupBy("ending", "class").agg(F.count(F.lit(1)).alias("words"))
     for row in by_ending.groupBy("ending").agg(F.max(F.struct("words", "class")).alias("most")).collect():
         ending_class[row.ending] = row.most["class"]
     class_total = np.log10(between.sum(0) + ADDED * words)
     total = counts.agg(F.sum("count").alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     ends = int(between[:, -1].sum())
-    rare = numbered.filter("number < 0").join(classes.withColumnRenamed("word", "number"), "number").select(F.col("bytes").alias("word"), "count", "class")
     known = dictionary | ({END: ends} if ends else {})
     order = [numbers[w] for w in known]
-    return Model(class_of[order], ending_class, transition, class_total, known, int(total.tokens or 0), int(total.words), materialize(rare, "words"))
+    return Model(class_of[order].astype(np.int64), ending_class, transition, class_total, known, int(total.tokens or 0), int(total.words), rare.drop("ending"))
 
 
 class Scorer:
@@ -571,8 +579,11 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     fields = [StructField(n, LongType()) for n in ("n_tokens", "n_known")] + [StructField(n, DoubleType()) for n in ("logs", "path")]
     fields += [StructField("rare", ArrayType(BinaryType())), StructField("numbers", ArrayType(LongType())), StructField("steps", ArrayType(IntegerType()))]
-    own = docs.drop("train_tokens", "base_score", "score", "row")
-    scored = with_columns(own, text, fields, compute).drop(text).withColumn("row", F.monotonically_increasing_id())
+    own = [c for c in docs.columns if c not in {text, "n_tokens", "n_known", "train_tokens", "base_score", "score"}]
+    # The caller's columns travel as one, so that none of their names can clash.
+    given = F.struct(*(F.col(f"`{c}`") for c in own)) if own else F.lit(0)
+    texts = docs.select(given.alias("given"), F.col(f"`{text}`").alias("text"))
+    scored = with_columns(texts, "text", fields, compute).drop("text").withColumn("row", F.monotonically_increasing_id())
     scored = materialize(scored, "scores")
     rare = scored.select("row", F.posexplode(F.arrays_zip(F.col("rare").alias("word"), F.col("numbers").alias("number"))).alias("place", "rare"))
     rare = rare.select("row", "place", "rare.*")
@@ -595,7 +606,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     logs = F.col("logs") + F.col("found_logs") + (F.col("n_tokens") - n_known) * float(np.log10(ADDED))
     denominator = float(np.log10(model.train_tokens + ADDED * (model.train_words + 1)))
     return joined.select(
-        *[c for c in own.columns if c not in {text, "n_tokens", "n_known"}],
+        *(F.col("given")[c].alias(c) for c in own),
         "n_tokens",
         n_known.alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
