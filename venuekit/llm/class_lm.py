@@ -9,8 +9,8 @@ texts. Clustering goes from frequent to rare words:
    half of them may move in each sweep until the likelihood hardly grows.
 3. All words outside the dictionary do the same with all of their neighbours.
 
-So every word, however rare, is placed by its own neighbours. A word that training never saw takes the
-class most common for its ending.
+So words are placed by their own neighbours, however rare they are. A word that training never saw, or one of the
+dictionary that only stands between words outside it, takes the class most common for its ending.
 """
 
 from __future__ import annotations
@@ -447,6 +447,14 @@ def cluster_rare(links: DataFrame, class_of: np.ndarray, fixed: np.ndarray) -> t
     return until_settled(sweep, fixed)
 
 
+def fill_by_ending(words: list[bytes], classes: np.ndarray) -> np.ndarray:
+    """Give words without a class the one most common for their ending, or else the most common of all."""
+    counts = Counter((last_bytes(w), c) for w, c in zip(words, classes.tolist()) if c >= 0)
+    common = {end: c for (end, c), _ in sorted(counts.items(), key=lambda x: (x[1], x[0]))}
+    other = int(np.bincount(classes[classes >= 0], minlength=1).argmax())
+    return np.array([common.get(last_bytes(w), other) if c < 0 else c for w, c in zip(words, classes.tolist())], np.int16)
+
+
 @dataclass
 class Model:
     """What scoring needs besides the counts and classes of rare words."""
@@ -471,6 +479,8 @@ def train(texts: DataFrame, text: str = "text") -> Model:
     frequent = min(CLUSTERED_WORDS + 1, len(numbers))
     links = materialize(neighbours(texts, text, numbers, frequent), "neighbours")
     class_of, between = cluster_dictionary(links, len(numbers), frequent)
+    # Those that only ever stand between rare words have no neighbour in the dictionary.
+    class_of[1:] = fill_by_ending(ranked, class_of[1:])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
