@@ -41,9 +41,9 @@ SWEEPS = 8
 #: The most frequent words, whose counts each Python worker keeps at hand; others are looked up by a join.
 DICTIONARY_WORDS = 200_000
 #: Distinct words that a task gathers before it passes their counts on.
-GATHERED_WORDS = 400_000
+GATHERED_WORDS = 200_000
 #: Tokens whose neighbours a task gathers before it passes them on.
-GATHERED_TOKENS = 2_000_000
+GATHERED_TOKENS = 1_000_000
 #: Sweeps end when one gains less log-likelihood a token.
 LEAST_GAIN = 0.001
 #: Codes of a word's neighbours: the class after it, the class before it, the word itself.
@@ -307,14 +307,18 @@ def best_classes(table: np.ndarray, own: np.ndarray, between: np.ndarray) -> np.
         steps[inner] = _weight(base + n[inner, None]) - _weight(base)
         first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
         gain[word[first]] += np.add.reduceat(steps, first)
-    corner = np.tile(np.diag(between), (size, 1))
-    corner[every, own] -= after[every, own] + before[every, own] + alone
-    gain += _weight(corner + after + before + alone[:, None]) - _weight(corner + after) - _weight(corner + before) + _weight(corner)
+    # Pairs within a class only change for classes next to the word, or for all if it stands next to itself.
+    word, near = np.nonzero((after > 0) | (before > 0) | (alone > 0)[:, None])
+    n, m, twice = after[word, near], before[word, near], alone[word]
+    corner = between[near, near] - (near == own[word]) * (n + m + twice)
+    gain[word, near] += _weight(corner + n + m + twice) - _weight(corner + n) - _weight(corner + m) + _weight(corner)
     for counts, totals in ((after, between.sum(1)), (before, between.sum(0))):
         n = counts.sum(1) + alone
-        rest = np.tile(totals, (size, 1))
-        rest[every, own] -= n
-        gain -= _weight(rest + n[:, None]) - _weight(rest)
+        kinds, at = np.unique(n, return_inverse=True)
+        gain -= (_weight(totals + kinds[:, None]) - _weight(totals))[at]
+        # Its own class has fewer words without it.
+        total = totals[own]
+        gain[every, own] += _weight(total + n) - 2 * _weight(total) + _weight(total - n)
     return gain[:, :-1].argmax(1)
 
 
@@ -330,13 +334,14 @@ def likelihood(between: np.ndarray) -> float:
     return float(_weight(between).sum() - _weight(between.sum(0)).sum() - _weight(between.sum(1)).sum())
 
 
-def moved(words: np.ndarray, table: np.ndarray, own: np.ndarray, between: np.ndarray, turn: int) -> np.ndarray:
+def moved(words: np.ndarray, own: np.ndarray, between: np.ndarray, turn: int, table: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """The classes after a sweep that moves every second word, and each that has no class so far.
 
-    If all words moved at once, those that attract each other would keep changing places.
+    ``table`` gives the neighbour counts of the rows that move. If all words moved at once, those that attract each other
+    would keep changing places.
     """
     new, moving = own.copy(), np.flatnonzero((own < 0) | takes_turn(words, turn))
-    new[moving] = best_classes(table[moving], own[moving], between)
+    new[moving] = best_classes(table(moving), own[moving], between)
     return new
 
 
@@ -386,8 +391,8 @@ def cluster_dictionary(links: DataFrame, size: int, frequent: int) -> tuple[np.n
         def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
-                    words = part.column("word").to_numpy()
-                    new = moved(words, class_table(part.column("near"), old), old[words], between, turn)
+                    words, near = part.column("word").to_numpy(), part.column("near")
+                    new = moved(words, old[words], between, turn, lambda rows: class_table(near.take(pa.array(rows)), old))
                     yield pa.RecordBatch.from_arrays([part.column("word"), pa.array(new, pa.int64())], names=["word", "class"])
 
         found, new = others.mapInArrow(move, "word long, class long").toPandas(), old.copy()
@@ -412,16 +417,18 @@ def cluster_rare(links: DataFrame, class_of: np.ndarray, fixed: np.ndarray) -> t
     schema = StructType([StructField("word", LongType()), StructField("class", LongType()), *PAIRS.fields])
 
     def sweep(classes: DataFrame | None, between: np.ndarray, turn: int) -> tuple[DataFrame, np.ndarray]:
+        def table(part: pa.RecordBatch) -> np.ndarray:
+            counts, distant = class_table(part.column("near"), class_of), part.column("distant")
+            values = distant.flatten().to_numpy(zero_copy_only=False)
+            np.add.at(counts, (np.repeat(np.arange(len(distant)), pc.list_value_length(distant).to_numpy()), values % 256), values // 256)
+            return counts
+
         def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(CLASSES * CLASSES)
             for batch in batches:
                 for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
-                    words, own, distant = part.column("word"), part.column("class").to_numpy(), part.column("distant")
-                    table = class_table(part.column("near"), class_of)
-                    rows = np.repeat(np.arange(len(own)), pc.list_value_length(distant).to_numpy())
-                    values = distant.flatten().to_numpy(zero_copy_only=False)
-                    np.add.at(table, (rows, values % 256), values // 256)
-                    new = moved(words.to_numpy(), table, own, between, turn)
+                    words, own = part.column("word"), part.column("class").to_numpy()
+                    new = moved(words.to_numpy(), own, between, turn, lambda rows: table(part.take(pa.array(rows))))
                     total += class_pairs(part.column("near"), new, class_of, len(class_of))
                     nothing = pa.nulls(len(own), pa.int64())
                     yield pa.RecordBatch.from_arrays([words, pa.array(new, pa.int64()), nothing, nothing], names=schema.names)
