@@ -27,3 +27,9 @@ def test_odd_rows(spark):
     rows = spark.createDataFrame([(None, "a b " * 100, "x"), (1, "c" * 150, None), (1, None, None)], "doc_id long, text string, kept string")
     assert {len(r.kept) for r in remove_repeats(rows).collect()} == {0, 150}
     assert remove_repeats(rows.limit(0)).count() == 0
+
+
+def test_columns_of_any_name_are_kept(spark):
+    docs = spark.createDataFrame([(1, "short", "a", "b")], "doc_id long, text string, row string, ranges string")
+    (found,) = remove_repeats(docs).collect()
+    assert (found.row, found.ranges, bytes(found.kept)) == ("a", "b", b"short")

@@ -158,6 +158,10 @@ def shared_strings(contexts: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, schema)
 
 
+#: Columns that travel with the caller's own, under names that no table has.
+ROW, RANGES = "_repeated_text_row", "_repeated_text_ranges"
+
+
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Add ``removed``, the maximal removed byte ranges, and ``kept``, the other bytes of each whole text.
 
@@ -165,8 +169,8 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     that occurs twice repeats itself, so all its strings go. Null texts count as empty; texts under
     200 bytes stay whole. What is kept may start or end inside a character, so it is binary.
     """
-    keyed = docs.withColumn("row", F.xxhash64(id, text))
-    texts = keyed.select("row", text)
+    keyed = docs.withColumn(ROW, F.xxhash64(id, text))
+    texts = keyed.select(F.col(ROW).alias("row"), text)
 
     def file(column: pa.Array) -> list[pa.Array]:
         return [_lists([blocks(_octets(t)) for t in column.to_pylist()], BLOCK.names)]
@@ -201,7 +205,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
     def clear(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             removed, kept = [], []
-            for content, found in zip(batch.column(text).to_pylist(), batch.column("ranges").to_pylist()):
+            for content, found in zip(batch.column(text).to_pylist(), batch.column(RANGES).to_pylist()):
                 octets = _octets(content)
                 depth = np.zeros(len(octets) + 1, np.int64)
                 if found:
@@ -213,7 +217,7 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
             columns = [batch.column(c) for c in others] + [_lists(removed, RANGE.names), pa.array(kept, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=[*others, "removed", "kept"])
 
-    others = [c for c in docs.columns if c not in ("removed", "kept", "row")]
-    joined = keyed.join(ranges, "row", "left").select(*others, "ranges")
+    others = [c for c in docs.columns if c not in ("removed", "kept")]
+    joined = keyed.join(ranges.toDF(ROW, RANGES), ROW, "left").select(*others, RANGES)
     schema = StructType([*[docs.schema[c] for c in others], StructField("removed", ArrayType(RANGE)), StructField("kept", BinaryType())])
     return joined.mapInArrow(clear, schema)
