@@ -1,5 +1,8 @@
 """Plain pages give the same tree whichever way they are read. The pages are made up for the tests."""
 
+import gc
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -35,3 +38,15 @@ def test_plain_pages_are_read_alike(start, page):
 @given(st.lists(PIECES | ODD, max_size=8).map("".join))
 def test_any_page_gives_the_tree_of_the_full_parser(page):
     assert outline(html.parse(page)) == outline(html._parse_any(page))
+
+
+@pytest.mark.parametrize("page", ["<div><p>a<b>b</b></p></div>", "<!-- note --><div><p>a<b>b</b></p></div>"])
+def test_a_tree_is_freed_without_the_cycle_collector(page):
+    html.parse(page)
+    gc.collect()
+    gc.disable()
+    try:
+        html.parse(page)
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
