@@ -93,7 +93,11 @@ def golay_keys(fingerprints: np.ndarray) -> list[np.ndarray]:
 
 
 def add_keys(fingerprints: DataFrame) -> DataFrame:
-    """One row per fingerprint and join key, with the fingerprint's other columns."""
+    """One row per fingerprint and join key, with the fingerprint's other columns.
+
+    A fingerprint has up to some hundred keys, which the optimizer's estimate of the size leaves out. It would take the
+    result for a small table and send it through the driver, so joins with it are sort-merge joins.
+    """
 
     def compute(column: pa.Array) -> list[pa.Array]:
         keys = golay_keys(column.to_numpy(zero_copy_only=False).astype(np.int64))
@@ -101,7 +105,7 @@ def add_keys(fingerprints: DataFrame) -> DataFrame:
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys)))]
 
     keyed = with_columns(fingerprints, "fingerprint", [StructField("keys", ArrayType(LongType(), False))], compute)
-    return keyed.withColumn("key", F.explode("keys")).drop("keys")
+    return keyed.withColumn("key", F.explode("keys")).drop("keys").hint("merge")
 
 
 def _near(a: str, b: str, max_bits: int):
