@@ -37,9 +37,9 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 
 
 def with_columns(
-    df: DataFrame, source: str, fields: list[StructField], compute: Callable[[pa.Array], list[pa.Array]]
+    df: DataFrame, source: str, fields: list[StructField], compute: Callable[[pa.Array], list[pa.Array]], limit: int = SLICE_BYTES
 ) -> DataFrame:
-    """Add columns computed from ``source`` in Python, one bounded slice at a time.
+    """Add columns computed from ``source`` in Python, one slice of about ``limit`` bytes at a time.
 
     An input column that has the name of a new one is replaced.
     """
@@ -49,7 +49,7 @@ def with_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, source):
+            for part in slices(batch, source, limit):
                 columns = [part.column(f.name) for f in kept] + compute(part.column(source))
                 yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in [*kept, *fields]])
 

@@ -40,10 +40,8 @@ CLASSES = 64
 SWEEPS = 8
 #: The most frequent words, whose counts each Python worker keeps at hand; others are looked up by a join.
 DICTIONARY_WORDS = 200_000
-#: Distinct words that a task gathers before it passes their counts on.
-GATHERED_WORDS = 200_000
-#: Tokens whose neighbours a task gathers before it passes them on.
-GATHERED_TOKENS = 1_000_000
+#: Bytes of text that a task gathers before it counts words or neighbours and passes them on.
+GATHERED_BYTES = 4 << 20
 #: Sweeps end when one gains less log-likelihood a token.
 LEAST_GAIN = 0.001
 #: Codes of a word's neighbours: the class after it, the class before it, the word itself.
@@ -53,11 +51,39 @@ CODES = SELF + 1
 BITS = 20
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words split at ASCII white space with A-Z in lower case, then the end."""
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    words.append(END)
-    return words
+def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """(tokens of all texts, where each text starts among them).
+
+    Words are split at ASCII white space, with A-Z in lower case; the end follows the last one. Null texts are empty.
+    """
+    # The space after a text leaves one empty string behind its last word: the end.
+    spaced = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(pc.fill_null(texts, ""), "", " "))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(spaced))
+    return split.flatten().cast(pa.binary()), np.cumsum(np.append(0, pc.list_value_length(split).to_numpy()))
+
+
+def places(words: pa.Array, dictionary: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The place of each word in the dictionary, or behind it among the distinct other words, which come second."""
+    found = pc.index_in(words, value_set=dictionary)
+    others = words.filter(found.is_null()).dictionary_encode()
+    place = found.fill_null(-1).to_numpy().astype(np.int64)
+    place[place < 0] = others.indices.to_numpy() + len(dictionary)
+    return place, others.dictionary
+
+
+def gathered(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.Array]:
+    """All texts, in arrays of about ``GATHERED_BYTES``."""
+    held: list[pa.Array] = []
+    for batch in batches:
+        for part in slices(batch, text):
+            held.append(part.column(text))
+            if sum(texts.nbytes for texts in held) > GATHERED_BYTES:
+                yield pa.concat_arrays(held)
+                held = []
+                # Else a worker would keep this memory for all steps that follow.
+                pa.default_memory_pool().release_unused()
+    if held:
+        yield pa.concat_arrays(held)
 
 
 def word_counts(texts: DataFrame, text: str) -> DataFrame:
@@ -66,20 +92,8 @@ def word_counts(texts: DataFrame, text: str) -> DataFrame:
     schema = StructType([StructField("word", BinaryType()), StructField("count", LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-
-        def gathered() -> pa.RecordBatch:
-            columns = [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, names=schema.names)
-
-        for batch in batches:
-            for part in slices(batch, text):
-                for value in part.column(text).to_pylist():
-                    counts.update(tokens(value))
-                if len(counts) > GATHERED_WORDS:
-                    yield gathered()
-                    counts.clear()
-        yield gathered()
+        for values in gathered(batches, text):
+            yield pa.RecordBatch.from_arrays(tokens(values)[0].value_counts().flatten(), names=schema.names)
 
     return texts.select(text).mapInArrow(run, schema).groupBy("word").agg(F.sum("count").alias("count"))
 
@@ -97,7 +111,8 @@ def most_frequent(counts: DataFrame, size: int) -> dict[bytes, int]:
     if least is None:
         return {}
     chosen = counts.filter((F.col("count") >= least) & (F.col("word") != F.lit(END)))
-    return {bytes(r.word): r["count"] for r in chosen.toLocalIterator()}
+    found = chosen.select("word", "count").toArrow()
+    return dict(zip(found["word"].to_pylist(), found["count"].to_pylist()))
 
 
 def _weight(n: np.ndarray) -> np.ndarray:
@@ -175,51 +190,44 @@ def _links(words: np.ndarray, keys: np.ndarray, times: np.ndarray, far: pa.Array
     return pa.RecordBatch.from_arrays([pa.array(words), near, far], names=LINKS.names)
 
 
-def neighbours(texts: DataFrame, text: str, numbers: dict[bytes, int], frequent: int) -> DataFrame:
+def neighbours(texts: DataFrame, text: str, dictionary: list[bytes], frequent: int) -> DataFrame:
     """(word, near, far): the neighbours of every word in all texts, one row for each word.
 
     ``near`` packs neighbours in the dictionary, by twice their number, plus one if they come after the
-    word and two if before, or zero for the word itself. ``far`` has the number of each word after it, as often as it occurs,
-    where both are outside the dictionary. Of two words with numbers on both sides of ``frequent`` or of zero, only the
+    word and two if before, or zero for the word itself. ``far`` has the number of each word next to it, as often as it
+    occurs, plus one if that word comes before, where both are outside the dictionary. Of two words with numbers on both sides of ``frequent`` or of zero, only the
     rarer one lists the other. So no word with more than a small share of all tokens has a long row.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(numbers)
-    end = numbers[END]
-
-    def packed(rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        left, right = np.concatenate([r[:-1] for r in rows]), np.concatenate([r[1:] for r in rows])
+    shared = texts.sparkSession.sparkContext.broadcast(pa.array(dictionary, pa.binary()))
+
+    def packed(values: pa.Array) -> Iterator[pa.RecordBatch]:
+        place, rare = places(tokens(values)[0], shared.value)
+        number = np.append(np.arange(len(shared.value)), np.array([rare_number(w) for w in rare.to_pylist()], np.int64))
+        # The last token is an end, and an end comes before each text.
+        steps, times = np.unique(np.append(place[-1], place[:-1]) * len(number) + place, return_counts=True)
+        first, second = np.divmod(steps, len(number))
+        left, right = number[first], number[second]
         top_left, top_right = ((side >= 0) & (side < frequent) for side in (left, right))
         alone = left == right
         after = ((right >= 0) | alone) & (~top_left | top_right)
         before = (left >= 0) & ~top_right & ~alone
-        distant = (left < 0) & (right < 0) & ~alone
         codes = np.concatenate([np.where(alone & ~top_left, 0, 2 * right + 1)[after], 2 * left[before] + 2])
-        words, own = np.unique(np.concatenate([left[after], right[before], left[distant]]), return_inverse=True)
-        keys, times = np.unique(own[: len(codes)] << BITS | codes, return_counts=True)
-        order = np.argsort(own[len(codes) :], kind="stable")
-        batch = _links(words, keys, times, _lists(right[distant][order], own[len(codes) :][order], len(words)))
-        yield from (batch.slice(i, 10_000) for i in range(0, len(words), 10_000))
+        near_rows, times_near = np.concatenate([first[after], second[before]]), np.concatenate([times[after], times[before]])
+        distant = np.flatnonzero((left < 0) & (right < 0) & ~alone)
+        distant = np.repeat(distant, times[distant])
+        far_rows, far = np.concatenate([first[distant], second[distant]]), np.concatenate([right[distant], left[distant] + 1])
+        used = np.zeros(len(number), bool)
+        used[near_rows] = used[far_rows] = True
+        row = np.cumsum(used) - 1
+        keys = row[near_rows] << BITS | codes
+        order, far_order = np.argsort(keys), np.argsort(far_rows, kind="stable")
+        lists = _lists(far[far_order], row[far_rows][far_order], int(used.sum()))
+        batch = _links(number[used], keys[order], times_near[order], lists)
+        yield from (batch.slice(i, 10_000) for i in range(0, batch.num_rows, 10_000))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, rows, size = dict(shared.value), [], 0
-        for batch in batches:
-            for part in slices(batch, text):
-                if len(known) > len(shared.value) + GATHERED_WORDS:
-                    known = dict(shared.value)
-                row = [end]
-                for value in part.column(text).to_pylist():
-                    words = tokens(value)
-                    for w in words:
-                        if w not in known:
-                            known[w] = rare_number(w)
-                    row.extend(map(known.__getitem__, words))
-                rows.append(np.array(row, np.int64))
-                size += len(row)
-                if size > GATHERED_TOKENS:
-                    yield from packed(rows)
-                    rows, size = [], 0
-        if rows:
-            yield from packed(rows)
+        for values in gathered(batches, text):
+            yield from packed(values)
 
     def merged(part: pa.Table) -> pa.RecordBatch:
         words, near, far = part.column("word").to_numpy(), part.column("near").combine_chunks(), part.column("far").combine_chunks()
@@ -294,19 +302,29 @@ def best_classes(table: np.ndarray, own: np.ndarray, between: np.ndarray) -> np.
         if not len(word):
             continue
         n, old = counts[word, near], own[word]
-        # Most words share few different counts, so each step is worked out once for all of them.
-        kinds, at = np.unique(n.astype(np.int64) * CLASSES + near, return_inverse=True)
-        base, more = pairs[kinds % CLASSES], (kinds // CLASSES)[:, None]
-        steps = (_weight(base + more) - _weight(base))[at]
+        # Classes next to a word as often as to many others are summed up for all of these words at once.
+        outer, many = near != old, np.zeros(len(word), bool)
+        for common in np.flatnonzero(np.bincount(np.minimum(n, 99).astype(np.int64))[:99] > size / 2):
+            hits = outer & (n == common)
+            chosen = np.zeros((size, CLASSES))
+            chosen[word[hits], near[hits]] = 1
+            gain += chosen @ (_weight(pairs + common) - _weight(pairs))
+            many |= hits
+        rest = np.flatnonzero(outer & ~many)
+        if len(rest):
+            # The others share few different counts, so each step is worked out once for all of them.
+            kinds, at = np.unique(n[rest].astype(np.int64) * CLASSES + near[rest], return_inverse=True)
+            base, more = pairs[kinds % CLASSES], (kinds // CLASSES)[:, None]
+            first = np.flatnonzero(np.append(True, np.diff(word[rest]) != 0))
+            gain[word[rest][first]] += np.add.reduceat((_weight(base + more) - _weight(base))[at], first)
         # Without the word itself, its own class has fewer pairs.
-        left = pairs[near, old] - n
-        steps[np.arange(len(word)), old] = _weight(left + n) - _weight(left)
-        inner = np.flatnonzero(near == old)
+        total = pairs[near, old]
+        own_steps = np.where(outer, 2 * _weight(total) - _weight(total - n) - _weight(total + n), 0)
+        gain[every, own] += np.bincount(word, own_steps, size)
+        inner = np.flatnonzero(~outer)
         base = pairs[old[inner]] - others[word[inner]]
         base[np.arange(len(inner)), old[inner]] -= n[inner] + alone[word[inner]]
-        steps[inner] = _weight(base + n[inner, None]) - _weight(base)
-        first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-        gain[word[first]] += np.add.reduceat(steps, first)
+        gain[word[inner]] += _weight(base + n[inner, None]) - _weight(base)
     # Pairs within a class only change for classes next to the word, or for all if it stands next to itself.
     word, near = np.nonzero((after > 0) | (before > 0) | (alone > 0)[:, None])
     n, m, twice = after[word, near], before[word, near], alone[word]
@@ -322,11 +340,15 @@ def best_classes(table: np.ndarray, own: np.ndarray, between: np.ndarray) -> np.
     return gain[:, :-1].argmax(1)
 
 
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """Numbers that look random, equal for equal ones."""
+    numbers = numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return (numbers ^ (numbers >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
 def takes_turn(words: np.ndarray, turn: int) -> np.ndarray:
     """Which words may move in a sweep: another half each time."""
-    mixed = (words.view(np.uint64) + np.uint64(turn << 32)) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return mixed >> np.uint64(63) == 1
+    return mixed(words.view(np.uint64) + np.uint64(turn << 32)) >> np.uint64(63) == 1
 
 
 def likelihood(between: np.ndarray) -> float:
@@ -401,7 +423,8 @@ def cluster_dictionary(links: DataFrame, size: int, frequent: int) -> tuple[np.n
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(CLASSES * CLASSES)
             for batch in batches:
-                total += class_pairs(batch.column("near"), new[batch.column("word").to_numpy()], new, frequent)
+                for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
+                    total += class_pairs(part.column("near"), new[part.column("word").to_numpy()], new, frequent)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total.astype(np.int64))], names=PAIRS.names)
 
         return new, fixed + summed_pairs(others.mapInArrow(count, PAIRS))
@@ -411,47 +434,90 @@ def cluster_dictionary(links: DataFrame, size: int, frequent: int) -> tuple[np.n
 
 def cluster_rare(links: DataFrame, class_of: np.ndarray, fixed: np.ndarray) -> tuple[DataFrame, np.ndarray]:
     """(word, class) of all words outside the dictionary, and how often each class follows each other one in all texts."""
-    rare = links.filter("word < 0")
-    far = rare.select("word", F.explode("far").alias("other")).groupBy("word", "other").agg(F.count(F.lit(1)).alias("times"))
-    far = materialize(far, "neighbours")
-    schema = StructType([StructField("word", LongType()), StructField("class", LongType()), *PAIRS.fields])
+    codes = ArrayType(LongType())
+    # Codes of neighbours have how often they occur above the lowest byte. Those in the dictionary keep theirs.
+    state = StructType([StructField("word", LongType()), StructField("codes", codes), StructField("far", codes), StructField("class", LongType())])
+    schema = StructType([*state.fields, *PAIRS.fields])
 
-    def sweep(classes: DataFrame | None, between: np.ndarray, turn: int) -> tuple[DataFrame, np.ndarray]:
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, values = unpacked(batch.column("near"))
+            number = (values & (1 << BITS) - 1) - 1
+            found = np.where(number < 0, SELF, class_of[number >> 1] + CLASSES * (number & 1))
+            lists = _lists((values >> BITS) * 256 + found, row, batch.num_rows)
+            unplaced, none = pa.array(np.full(batch.num_rows, -1)), _lists(values[:0], row[:0], batch.num_rows)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), lists, batch.column("far"), unplaced, none], names=[*state.names, "distant"])
+
+    def sweep(placed: DataFrame | None, between: np.ndarray, turn: int) -> tuple[DataFrame, np.ndarray]:
         def table(part: pa.RecordBatch) -> np.ndarray:
-            counts, distant = class_table(part.column("near"), class_of), part.column("distant")
-            values = distant.flatten().to_numpy(zero_copy_only=False)
-            np.add.at(counts, (np.repeat(np.arange(len(distant)), pc.list_value_length(distant).to_numpy()), values % 256), values // 256)
-            return counts
+            counts = np.zeros(part.num_rows * CODES)
+            for name in ("codes", "distant"):
+                row, values = listed(part.column(name))
+                counts += np.bincount(row * CODES + values % 256, values // 256, len(counts))
+            return counts.reshape(-1, CODES)
 
         def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(CLASSES * CLASSES)
             for batch in batches:
-                for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
-                    words, own = part.column("word"), part.column("class").to_numpy()
-                    new = moved(words.to_numpy(), own, between, turn, lambda rows: table(part.take(pa.array(rows))))
-                    total += class_pairs(part.column("near"), new, class_of, len(class_of))
-                    nothing = pa.nulls(len(own), pa.int64())
-                    yield pa.RecordBatch.from_arrays([words, pa.array(new, pa.int64()), nothing, nothing], names=schema.names)
+                new = batch.column("class").to_numpy().copy()
+                moving = np.flatnonzero((new < 0) | takes_turn(batch.column("word").to_numpy(), turn))
+                # Many rare words have the same class and neighbours, so they move to the same class.
+                _, alike, at = np.unique(marks(batch)[moving], return_index=True, return_inverse=True)
+                chosen = [moving[alike[i : i + 2000]] for i in range(0, len(alike), 2000)]
+                if chosen:
+                    new[moving] = np.concatenate([best_classes(table(batch.take(pa.array(rows))), new[rows], between) for rows in chosen])[at]
+                row, values = listed(batch.column("codes"))
+                first, other = new[row], values % 256
+                pairs = np.where(other < CLASSES, first * CLASSES + other, (other - CLASSES) * CLASSES + first)
+                total += np.bincount(np.where(other == SELF, first * CLASSES + first, pairs), values // 256, len(total))
+                nothing = pa.nulls(len(new), pa.int64())
+                columns = [batch.column("word"), batch.column("codes"), batch.column("far"), pa.array(new, pa.int64()), nothing, nothing]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
             pairs = np.flatnonzero(total)
-            nothing = pa.nulls(len(pairs), pa.int64())
-            yield pa.RecordBatch.from_arrays([nothing, nothing, pa.array(pairs), pa.array(total[pairs].astype(np.int64))], names=schema.names)
+            nothing = [pa.nulls(len(pairs), kind) for kind in (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*nothing, pa.array(pairs), pa.array(total[pairs].astype(np.int64))], names=schema.names)
 
-        none = F.array().cast("array<bigint>")
-        if classes is None:
-            rows = rare.select("word", "near", F.lit(-1).cast("long").alias("class"), none.alias("distant"))
+        if placed is None:
+            # One function does both, as each Python step has workers of its own.
+            moves = links.filter("word < 0").mapInArrow(lambda batches: move(code(batches)), schema)
         else:
-            after = far.join(classes.withColumnRenamed("word", "other"), "other").select("word", "class", "times")
-            before = far.join(classes, "word").select(F.col("other").alias("word"), F.col("class") + CLASSES, "times")
-            distant = after.union(before).groupBy("word").agg(F.collect_list(F.col("times") * 256 + F.col("class")).alias("distant"))
-            rows = rare.select("word", "near").join(classes, "word").join(distant, "word", "left")
-            rows = rows.select("word", "near", "class", F.coalesce("distant", none).alias("distant"))
-        placed = materialize(rows.mapInArrow(move, schema), "classes")
-        classes = placed.filter("word is not null").select("word", "class")
-        both = far.join(classes, "word").join(classes.select(F.col("word").alias("other"), F.col("class").alias("next")), "other")
-        pairs = placed.filter("pair is not null").select("pair", "times").union(both.select(F.col("class") * CLASSES + F.col("next"), "times"))
-        return classes, fixed + summed_pairs(pairs)
+            none = F.array().cast(codes).alias("distant")
+            # Only words next to others outside the dictionary have to learn the classes of these.
+            distant = told(placed).groupBy("word").agg(F.collect_list(F.col("code") + 256).alias("distant"))
+            rows = placed.filter(F.size("far") > 0).select(*state.names).join(distant, "word")
+            rows = placed.filter(F.size("far") == 0).select(*state.names, none).union(rows)
+            moves = rows.mapInArrow(move, schema)
+        placed = materialize(moves, "classes")
+        before = told(placed).filter(F.col("code") >= CLASSES)
+        both = before.join(placed.filter(F.size("far") > 0).select("word", "class"), "word")
+        both = both.select(((F.col("code") - CLASSES) * CLASSES + F.col("class")).alias("pair"), F.lit(1).cast("long").alias("times"))
+        return placed, fixed + summed_pairs(placed.filter("pair is not null").select("pair", "times").union(both))
 
-    return until_settled(sweep, fixed)
+    placed, between = until_settled(sweep, fixed)
+    return placed.filter("word is not null").select("word", "class"), between
+
+
+def listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each value in lists, and the values."""
+    return np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()), lists.flatten().to_numpy()
+
+
+def marks(rows: pa.RecordBatch) -> np.ndarray:
+    """A number for each word, equal for words with the same class and the same neighbours."""
+    found = mixed(rows.column("class").to_numpy() + (1 << 62))
+    for name in ("codes", "distant"):
+        row, values = listed(rows.column(name))
+        sums = np.append(np.uint64(0), np.cumsum(mixed(mixed(values + 1)), dtype=np.uint64))
+        ends = np.searchsorted(row, np.arange(len(found) + 1))
+        found += sums[ends[1:]] - sums[ends[:-1]]
+    return found
+
+
+def told(placed: DataFrame) -> DataFrame:
+    """(word, code): every word outside the dictionary tells its class to each such word next to it."""
+    far = placed.select(F.explode("far").alias("far"), "class")
+    before = (F.col("far").bitwiseAND(F.lit(1)) == 0).cast("long")
+    return far.select(F.col("far").bitwiseAND(F.lit(-2).cast("long")).alias("word"), (F.col("class") + before * CLASSES).alias("code"))
 
 
 def fill_by_ending(words: list[bytes], classes: np.ndarray) -> np.ndarray:
@@ -484,7 +550,7 @@ def train(texts: DataFrame, text: str = "text") -> Model:
     ranked = sorted(dictionary, key=lambda w: (-dictionary[w], w))
     numbers = {w: i for i, w in enumerate([END, *ranked])}
     frequent = min(CLUSTERED_WORDS + 1, len(numbers))
-    links = materialize(neighbours(texts, text, numbers, frequent), "neighbours")
+    links = materialize(neighbours(texts, text, [END, *ranked], frequent), "neighbours")
     class_of, between = cluster_dictionary(links, len(numbers), frequent)
     # Those that only ever stand between rare words have no neighbour in the dictionary.
     class_of[1:] = fill_by_ending(ranked, class_of[1:])
@@ -531,32 +597,41 @@ class Scorer:
 
     def __init__(self, model: Model):
         self.model = model
-        self.place = {w: i for i, w in enumerate(model.dictionary)}
+        self.words = pa.array(list(model.dictionary), pa.binary())
         self.logs = np.log10(np.array(list(model.dictionary.values()), float) + ADDED)
 
-    def score(self, text: str | None) -> tuple[int, int, float, float, list[bytes], list[int], np.ndarray]:
-        """(tokens, known tokens, log counts, log of the class part, rare words, their numbers, open steps).
+    def score(self, texts: pa.Array) -> list[pa.Array]:
+        """Tokens, known tokens, log counts, log of the class part, rare words, their numbers, classes if unseen, open steps.
 
-        Steps from class to class that involve a rare word stay open: first come the number of rare words and
-        the class of each if it is unseen, then both sides of each step, a rare word as ``CLASSES`` plus its place.
+        Steps from class to class that involve a rare word stay open. They are listed by both sides, a rare word as
+        ``CLASSES`` plus its place among those of the text.
         """
-        model, words = self.model, tokens(text)
-        find = self.place.get
-        places = np.fromiter((find(w, -1) for w in words), np.int64, len(words))
-        known = places >= 0
-        sides = np.empty(len(words) + 1, np.int64)
-        sides[0] = CLASSES - 1
-        sides[1:][known] = model.class_of[places[known]]
-        rare = [words[i] for i in np.flatnonzero(~known).tolist()]
-        numbers = Counter(rare)
-        at = {w: CLASSES + i for i, w in enumerate(numbers)}
-        sides[1:][~known] = [at[w] for w in rare]
-        before, classes = sides[:-1], sides[1:]
-        closed = (before < CLASSES) & known
-        path = model.transition[before[closed], classes[closed]].sum() - model.class_total[classes[known]].sum()
-        unseen = [model.ending_class[last_bytes(w)] for w in numbers]
-        steps = np.concatenate([[len(numbers)], unseen, np.stack([before, classes], 1)[~closed].ravel()]).astype(np.int32)
-        return len(words), int(known.sum()), float(self.logs[places[known]].sum()), float(path), list(numbers), list(numbers.values()), steps
+        model, (words, starts) = self.model, tokens(texts)
+        codes, others = places(words, self.words)
+        size, begins = len(self.words), starts[:-1]
+        class_of = np.append(model.class_of, np.full(len(others), -1))
+        known, logs = class_of >= 0, np.append(self.logs, np.zeros(len(others)))
+        after, text = class_of[codes], np.repeat(np.arange(len(texts)), np.diff(starts))
+        rare = np.flatnonzero(after < 0)
+        kinds, at, numbers = np.unique(text[rare] * len(class_of) + codes[rare], return_inverse=True, return_counts=True)
+        firsts = np.searchsorted(kinds, np.arange(len(texts) + 1) * len(class_of))
+        after[rare] = CLASSES + at - firsts[text[rare]]
+        before = np.append(0, after[:-1])
+        before[begins] = CLASSES - 1
+        closed, inner = (before < CLASSES) & (after < CLASSES), after < CLASSES
+        path = np.zeros(len(codes))
+        path[closed] = model.transition[before[closed], after[closed]]
+        path[inner] -= model.class_total[after[inner]]
+        ending = np.array([model.ending_class[last_bytes(w)] for w in others.to_pylist()], np.int32)
+        steps = np.stack([before, after], 1)[~closed].ravel().astype(np.int32)
+        step_ends = 2 * np.append(0, np.cumsum(~closed))[starts]
+        offsets, kinds = pa.array(firsts, pa.int32()), kinds % len(class_of) - size
+        return [
+            pa.array(np.diff(starts)),
+            *(pa.array(np.add.reduceat(values, begins)) for values in (known[codes].astype(np.int64), logs[codes], path)),
+            *(pa.ListArray.from_arrays(offsets, values) for values in (others.take(pa.array(kinds)), pa.array(numbers), pa.array(ending[kinds]))),
+            pa.ListArray.from_arrays(pa.array(step_ends, pa.int32()), pa.array(steps)),
+        ]
 
 
 def open_steps(found: np.ndarray, steps: np.ndarray, transition: np.ndarray, class_total: np.ndarray) -> float:
@@ -590,17 +665,16 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         if key not in _SCORERS:
             _SCORERS.clear()
             _SCORERS[key] = Scorer(shared.value)
-        scored = zip(*map(_SCORERS[key].score, texts.to_pylist()))
-        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64()), pa.list_(pa.int32())]
-        return [pa.array(column, kind) for column, kind in zip(scored, kinds)]
+        return _SCORERS[key].score(texts)
 
     fields = [StructField(n, LongType()) for n in ("n_tokens", "n_known")] + [StructField(n, DoubleType()) for n in ("logs", "path")]
-    fields += [StructField("rare", ArrayType(BinaryType())), StructField("numbers", ArrayType(LongType())), StructField("steps", ArrayType(IntegerType()))]
+    fields += [StructField("rare", ArrayType(BinaryType())), StructField("numbers", ArrayType(LongType()))]
+    fields += [StructField(n, ArrayType(IntegerType())) for n in ("unseen", "steps")]
     own = [c for c in docs.columns if c not in {text, "n_tokens", "n_known", "train_tokens", "base_score", "score"}]
     # The caller's columns travel as one, so that none of their names can clash.
     given = F.struct(*(F.col(f"`{c}`") for c in own)) if own else F.lit(0)
     texts = docs.select(given.alias("given"), F.col(f"`{text}`").alias("text"))
-    scored = with_columns(texts, "text", fields, compute).drop("text").withColumn("row", F.monotonically_increasing_id())
+    scored = with_columns(texts, "text", fields, compute, GATHERED_BYTES).drop("text").withColumn("row", F.monotonically_increasing_id())
     scored = materialize(scored, "scores")
     rare = scored.select("row", F.posexplode(F.arrays_zip(F.col("rare").alias("word"), F.col("numbers").alias("number"))).alias("place", "rare"))
     rare = rare.select("row", "place", "rare.*")
@@ -611,7 +685,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     )
     joined = scored.drop("rare", "numbers").join(found, "row", "left").fillna(0, ["found", "found_logs"])
     classes = F.coalesce("classes", F.array().cast("array<int>"))
-    joined = joined.withColumn("steps", F.concat(F.array(F.size(classes)), classes, "steps")).drop("classes")
+    joined = joined.withColumn("steps", F.concat(F.array(F.size(classes)), classes, F.array(F.size("unseen")), "unseen", "steps")).drop("classes", "unseen")
     transition, class_total = model.transition, model.class_total
 
     def close(column: pa.Array) -> list[pa.Array]:
